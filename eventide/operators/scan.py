@@ -90,7 +90,7 @@ def with_range(df: DataFrame, order_col: str, splits: list[float], name: str = B
     )
 
 
-def _summary_agg(m: Measure, order: list[str]) -> Column:
+def _summary_agg(m: Measure, order: list) -> Column:
     alias = f"_s_{m.name}"
     if m.kind == "count":
         return F.count(F.lit(1)).alias(alias)
@@ -101,7 +101,7 @@ def _summary_agg(m: Measure, order: list[str]) -> Column:
     if m.kind == "min":
         return F.min(m.column).alias(alias)
     if m.kind == "prev":
-        return F.max_by(F.col(m.column), F.struct(*order)).alias(alias)
+        return F.max_by(F.col(m.column), F.struct(*[o for o in order if isinstance(o, str)])).alias(alias)
     raise ValueError(f"unknown running kind: {m.kind}")
 
 
@@ -120,7 +120,7 @@ def _prefix(m: Measure, keys: list[str]) -> Column:
     return out.alias(f"_p_{m.name}")
 
 
-def _finish(m: Measure, keys: list[str], order: list[str]) -> Column:
+def _finish(m: Measure, keys: list[str], order: list) -> Column:
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if m.inclusive else -1)
     pre = F.col(f"_p_{m.name}")
@@ -143,15 +143,16 @@ def _finish(m: Measure, keys: list[str], order: list[str]) -> Column:
 def running(
     df: DataFrame,
     keys: list[str],
-    order: list[str],
+    order: list,
     measures: list[Measure],
     n_buckets: int | None = None,
 ) -> DataFrame:
     """Add running values per key in ``order`` (ties must not occur).
 
-    ``order[0]`` must be numeric; it decides the ranges, the full ``order``
-    list decides the order inside a range.  Keys may be null; null keys form
-    one group, as in ``groupBy``.
+    ``order[0]`` must name a numeric column; it decides the ranges, and the
+    full ``order`` list (names, or sort expressions after the first) decides
+    the order inside a range.  Rows with equal ``order[0]`` always share a
+    range.  Keys may be null; null keys form one group, as in ``groupBy``.
     """
     n = n_buckets or default_buckets(df)
     splits = order_splits(df, order[0], n)
