@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters up to U+0020 (controls and space), stripped by a classic trim().
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_SIGNED_DIGITS = r"^-?[0-9]+$"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_SIGNED_DIGITS = r"^-?[0-9]+\z"
 
 
 def _c(c: str | Column) -> Column:
@@ -36,7 +36,8 @@ def split_tokens(s: str | Column, separator: str = " ", regex: bool = False) ->
     """
     pattern = separator if regex else re.escape(separator)
     col = _c(s)
-    stripped = F.regexp_replace(col, f"(?:{pattern})+$", "")
+    # \z, not $: Java's $ also matches before a final line terminator.
+    stripped = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
     pieces = F.split(stripped, pattern, -1)
     return (
         F.when(col.isNull(), F.lit(None))
