@@ -9,13 +9,11 @@ many tasks; the state carried across range borders is a small summary per
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.operators.ordered import walk_groups
 from eventide.operators.scan import BUCKET, Measure, default_buckets, order_splits, running, with_range
 
 
@@ -45,10 +43,9 @@ def running_top_n(df: DataFrame, key: str, seq: str, value: str, n: int,
     """After each row, the key's ``n`` largest values so far, descending, repeats kept.
 
     A range's own top ``n`` comes from a per-(key, range) group limit; the top
-    ``n`` carried into each range is folded over at most ``n_buckets`` small
-    lists per key; inside a range the rows are folded in order by a pandas
-    function holding ``n`` values, so no per-row list is ever rebuilt from
-    the key's whole history.
+    ``n`` carried into each range is folded over the key's at most
+    ``n_buckets`` small lists; inside a range the rows are folded in order
+    holding ``n`` values, so no per-row list is rebuilt from the key's history.
     """
     ranged = _ranged(df.select(key, seq, value), seq, n_buckets)
     part = [key, BUCKET]
@@ -67,16 +64,11 @@ def running_top_n(df: DataFrame, key: str, seq: str, value: str, n: int,
         ]
     )
 
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET)
-        acc: list[int] = []
-        carried = []
-        for top in pdf["_range_top"]:
-            carried.append(list(acc))
-            acc = sorted(acc + [int(v) for v in top], reverse=True)[:n]
-        return pd.DataFrame({key: pdf[key].values, BUCKET: pdf[BUCKET].values, "_carried": carried})
+    def carry_step(acc, row):
+        emitted = [(getattr(row, key), int(getattr(row, BUCKET)), list(acc))]
+        return sorted(acc + [int(v) for v in row._range_top], reverse=True)[:n], emitted
 
-    carried = range_top.groupBy(key).applyInPandas(carry, carry_schema)
+    carried = walk_groups(range_top, [key], [BUCKET], lambda k: [], carry_step, lambda k, acc: [], carry_schema)
     joined = _join_summary(ranged, carried, [key], ["_carried"])
     out_schema = T.StructType(
         [
@@ -86,19 +78,16 @@ def running_top_n(df: DataFrame, key: str, seq: str, value: str, n: int,
         ]
     )
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(seq)
-        start = pdf["_carried"].iloc[0]
-        acc = [int(v) for v in start] if start is not None else []
-        tops = []
-        for v in pdf[value]:
-            acc.append(int(v))
-            acc.sort(reverse=True)
-            del acc[n:]
-            tops.append(list(acc))
-        return pd.DataFrame({seq: pdf[seq].values, key: pdf[key].values, "top": tops})
+    def fold_step(acc, row):
+        if acc is None:
+            start = row._carried
+            acc = [int(v) for v in start] if start is not None else []
+        acc.append(int(getattr(row, value)))
+        acc.sort(reverse=True)
+        del acc[n:]
+        return acc, [(int(getattr(row, seq)), getattr(row, key), list(acc))]
 
-    return joined.groupBy(*part).applyInPandas(fold, out_schema)
+    return walk_groups(joined, part, [seq], lambda k: None, fold_step, lambda k, acc: [], out_schema)
 
 
 def running_distinct(df: DataFrame, key: str, seq: str, value: str,
@@ -157,43 +146,3 @@ def recent_history(df: DataFrame, key: str, seq: str, value: str, cap: int,
     merged = F.concat(F.coalesce(F.array_sort("_carried"), empty), inner)
     tail = F.slice(merged, F.greatest(F.size(merged) - F.lit(cap) + 1, F.lit(1)), cap)
     return joined.select(seq, key, F.transform(tail, lambda x: x["v"]).alias("history"))
-
-
-def fold_sorted_partitions(df: DataFrame, key: str, seq: str, step, schema: T.StructType | str) -> DataFrame:
-    """Fold each key's rows in ``seq`` order, streaming through sorted partitions.
-
-    The rows are hash-partitioned by key and sorted within partitions, then a
-    ``mapInPandas`` function walks them batch by batch, keeping only the state
-    of the key it is on; ``step(key, rows_iter)`` yields output records for
-    one key.  Memory is bounded by the state, not by the key's row count.
-    """
-    arranged = df.repartition(key).sortWithinPartitions(key, seq)
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        gen = None
-        out: list = []
-        for pdf in batches:
-            for rec in pdf.itertuples(index=False):
-                k = getattr(rec, key)
-                if gen is None or k != current:
-                    if gen is not None:
-                        out.extend(gen.finish())
-                    current = k
-                    gen = step(k)
-                out.extend(gen.feed(rec))
-            if out:
-                yield pd.DataFrame.from_records(out, columns=_names(schema))
-                out = []
-        if gen is not None:
-            out.extend(gen.finish())
-        if out:
-            yield pd.DataFrame.from_records(out, columns=_names(schema))
-
-    return arranged.mapInPandas(walk, schema)
-
-
-def _names(schema) -> list[str]:
-    if isinstance(schema, T.StructType):
-        return schema.names
-    return [f.strip().split(" ")[0] for f in schema.split(",")]

@@ -16,9 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.operators.ordered import walk_groups
 from eventide.operators.scan import BUCKET, default_buckets, order_splits, with_range
 
 FOLD_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("result", T.StringType())])
+PARTIAL_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField(BUCKET, T.IntegerType()),
+        T.StructField("_acc", T.BinaryType()),
+    ]
+)
 
 
 def keyed_fold(
@@ -37,59 +45,32 @@ def keyed_fold(
     being its identity) each key is cut into arrival-order ranges folded in
     parallel, and the partial accumulators -- at most ``n_buckets`` per key --
     are merged in range order, so a hot key costs no single long task.
-    Without ``merge`` the fold is sequential per key: rows are sorted within
-    hash partitions and walked batch by batch, keeping one accumulator.
+    Without ``merge`` the fold is sequential per key.  Both walk sorted
+    partitions holding one accumulator at a time.
     """
-    if merge is None:
-        arranged = df.repartition(key).sortWithinPartitions(key, seq)
+    def fold_step(acc, row):
+        return step(acc, row), []
 
-        def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            current, acc, keys, results = None, None, [], []
-            for pdf in batches:
-                for row in pdf.itertuples(index=False):
-                    k = getattr(row, key)
-                    if current is None or k != current:
-                        if current is not None:
-                            keys.append(current)
-                            results.append(finish(acc))
-                        current, acc = k, init()
-                    acc = step(acc, row)
-                if keys:
-                    yield pd.DataFrame({"key": keys, "result": results})
-                    keys, results = [], []
-            if current is not None:
-                yield pd.DataFrame({"key": [current], "result": [finish(acc)]})
-
-        return arranged.mapInPandas(walk, FOLD_SCHEMA)
+    if merge is None:
+        return walk_groups(
+            df, [key], [seq], lambda k: init(), fold_step,
+            lambda k, acc: [(k[0], finish(acc))], FOLD_SCHEMA,
+        )
 
     n = n_buckets or default_buckets(df)
     ranged = with_range(df, seq, order_splits(df, seq, n))
-    partial_schema = T.StructType(
-        [
-            T.StructField("key", T.StringType()),
-            T.StructField(BUCKET, T.IntegerType()),
-            T.StructField("_acc", T.BinaryType()),
-        ]
+    partials = walk_groups(
+        ranged, [key, BUCKET], [seq], lambda k: init(), fold_step,
+        lambda k, acc: [(k[0], int(k[1]), pickle.dumps(acc))], PARTIAL_SCHEMA,
     )
 
-    def fold_range(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(seq)
-        acc = init()
-        for row in pdf.itertuples(index=False):
-            acc = step(acc, row)
-        return pd.DataFrame(
-            {"key": [pdf[key].iloc[0]], BUCKET: [int(pdf[BUCKET].iloc[0])], "_acc": [pickle.dumps(acc)]}
-        )
-
-    def merge_ranges(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET)
-        acc = init()
-        for blob in pdf["_acc"]:
-            acc = merge(acc, pickle.loads(blob))
-        return pd.DataFrame({"key": [pdf["key"].iloc[0]], "result": [finish(acc)]})
+    def merge_step(acc, row):
+        return merge(acc, pickle.loads(row._acc)), []
 
-    partials = ranged.groupBy(key, BUCKET).applyInPandas(fold_range, partial_schema)
-    return partials.groupBy("key").applyInPandas(merge_ranges, FOLD_SCHEMA)
+    return walk_groups(
+        partials, ["key"], [BUCKET], lambda k: init(), merge_step,
+        lambda k, acc: [(k[0], finish(acc))], FOLD_SCHEMA,
+    )
 
 
 def window_rows_apply(
