@@ -8,7 +8,7 @@ millisecond, with negative times floored correctly (``pmod``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -48,3 +48,11 @@ def millis(ts: str | Column) -> Column:
 def micros(ts: str | Column) -> Column:
     """A ``TIMESTAMP`` as epoch microseconds."""
     return F.unix_micros(_c(ts))
+
+
+def with_event_time(df: DataFrame, ts_ms: str = "ts", delay: str = "0 seconds", name: str = "event_time") -> DataFrame:
+    """Add ``event_time`` from a millisecond column and a watermark tolerating ``delay`` of disorder.
+
+    ``delay`` of ``"0 seconds"`` is the form for ordered input.
+    """
+    return df.withColumn(name, event_time(ts_ms)).withWatermark(name, delay)

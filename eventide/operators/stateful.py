@@ -141,8 +141,10 @@ def recent_history(df: DataFrame, key: str, seq: str, value: str, cap: int,
     carried = tails.select(*part, F.flatten(F.collect_list("_tail").over(before)).alias("_carried"))
     joined = _join_summary(ranged, carried, [key], ["_carried"])
     w = Window.partitionBy(*part).orderBy(seq).rowsBetween(1 - cap, 0)
-    inner = F.collect_list(boxed).over(w)
     empty = F.array().cast("array<struct<s:bigint,v:string>>")
-    merged = F.concat(F.coalesce(F.array_sort("_carried"), empty), inner)
+    with_inner = joined.withColumn("_inner", F.collect_list(boxed).over(w)).withColumn(
+        "_merged", F.concat(F.coalesce(F.array_sort("_carried"), empty), F.col("_inner"))
+    )
+    merged = F.col("_merged")
     tail = F.slice(merged, F.greatest(F.size(merged) - F.lit(cap) + 1, F.lit(1)), cap)
-    return joined.select(seq, key, F.transform(tail, lambda x: x["v"]).alias("history"))
+    return with_inner.select(seq, key, F.transform(tail, lambda x: x["v"]).alias("history"))

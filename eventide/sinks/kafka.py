@@ -26,10 +26,24 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str, checkpoint: s
                 options: dict[str, str] | None = None):
     """Write ``key``/``value`` records to a topic, as a batch or as a stream (returns the query)."""
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, **(options or {})}
+    mode = opts.pop("outputMode", "append")
     if df.isStreaming:
-        w = df.writeStream.format("kafka").options(**opts)
+        w = df.writeStream.format("kafka").outputMode(mode).options(**opts)
         if checkpoint:
             w = w.option("checkpointLocation", checkpoint)
         return w.start()
     df.write.format("kafka").options(**opts).save()
     return None
+
+
+def drop_redelivered(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Reader side of at-least-once publishing: keep each record id once.
+
+    The id is read from the ``id`` header; ids are remembered for ``delay``
+    of broker time, which bounds the state.
+    """
+    rid = F.filter(F.col("headers"), lambda h: h["key"] == "id")[0]["value"]
+    with_id = records.withColumn("record_id", F.decode(rid, "UTF-8"))
+    if records.isStreaming:
+        return with_id.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["record_id"])
+    return with_id.dropDuplicates(["record_id"])

@@ -49,3 +49,11 @@ def generate_sequence(spark: SparkSession, n: int, repeatable: bool = True) -> D
     """``n`` rows of ``<token>--<index>``; the token is an md5 of the index, or a random UUID."""
     token = F.md5(F.col("id").cast("string")) if repeatable else F.expr("uuid()")
     return spark.range(n).select(F.concat_ws("--", token, F.col("id").cast("string")).alias("value"))
+
+
+def stream_sequence(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
+    """``<md5>--<index>`` rows at ``rows_per_second`` from the rate source."""
+    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+    return rate.select(
+        F.concat_ws("--", F.md5(F.col("value").cast("string")), F.col("value").cast("string")).alias("value")
+    )

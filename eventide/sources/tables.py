@@ -30,3 +30,8 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def from_values(spark: SparkSession, rows: list, schema) -> DataFrame:
+    """A small literal table (tests, lookups, parameters); the schema is always explicit."""
+    return spark.createDataFrame(rows, schema)

@@ -149,11 +149,14 @@ class Followups(StatefulProcessor):
     ``T`` fires once some click later than ``T`` has been seen, so the timer
     is registered at ``T + 1`` (a timer fires when the watermark reaches it)
     and reported as ``T``.  Pending timers live in the state store and
-    survive restarts.  Run with a zero-delay watermark on the event time.
+    survive restarts.  Run with a zero-delay watermark on the event time, or
+    with ``processing_time=True`` in ``ProcessingTime`` mode, where the
+    follow-up is due ``delay_ms`` after the batch's clock.
     """
 
-    def __init__(self, delay_ms: int = 5000):
+    def __init__(self, delay_ms: int = 5000, processing_time: bool = False):
         self.delay_ms = delay_ms
+        self.processing_time = processing_time
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -161,10 +164,11 @@ class Followups(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = _gather(rows, ["seq"])
         pending = set(self.handle.listTimers())
+        now = timerValues.getCurrentProcessingTimeInMs()
         out = []
         for ts, payload in zip(batch["ts"], batch["json"]):
             out.append(("click", key[0], None, payload))
-            due = int(ts) + self.delay_ms
+            due = (now if self.processing_time else int(ts)) + self.delay_ms
             if due + 1 not in pending:
                 self.handle.registerTimer(due + 1)
                 pending.add(due + 1)

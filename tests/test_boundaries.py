@@ -111,3 +111,14 @@ def test_parse_and_encode_click(spark):
     assert all(r["error"] is not None and r["ts"] is None for r in parsed[1:])
     js = spark.createDataFrame([("a", "/x", 7), (None, "/é", 8)], "user string, url string, ts long").select(click_json()).collect()
     assert [r[0] for r in js] == ['{"ts":7,"url":"/x","user":"a"}', '{"ts":8,"url":"/é"}']
+
+
+def test_token_table_function(spark):
+    from eventide.functions.udf import Tokens
+
+    lines = spark.createDataFrame([(1, " a  b  "), (2, ""), (3, "  ")], "line_id long, value string")
+    got = sorted(
+        (r["line_id"], r["position"], r["token"])
+        for r in lines.lateralJoin(Tokens(F.col("value").outer(), F.lit(" "))).collect()
+    )
+    assert got == [(1, 0, ""), (1, 1, "a"), (1, 2, ""), (1, 3, "b"), (2, 0, "")]

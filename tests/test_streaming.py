@@ -132,3 +132,20 @@ def test_guarded_sink_stops_and_resumes(spark):
     assert sorted(r[0] for r in spark.read.parquet(sink).collect()) == [0, 1]
     run("forbidden-text-not-present").awaitTermination()
     assert sorted(r[0] for r in spark.read.parquet(sink).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_interval_join_stream_matches_batch(spark):
+    from eventide.plans import orders as o
+
+    d = os.path.join(data_root(), "odd")
+    root = scratch()
+    drop_files(f"{root}/o", chunks(pq.read_table(os.path.join(d, "order_events.parquet")), "seq", 2))
+    drop_files(f"{root}/d", chunks(pq.read_table(os.path.join(d, "order_details.parquet")), "seq", 2))
+    orders = _stream(spark, f"{root}/o", "order_events").select(
+        "order_id", F.col("seq").alias("order_seq"), F.col("ts").alias("order_ts"))
+    details = _stream(spark, f"{root}/d", "order_details").select(
+        "order_id", F.col("seq").alias("detail_seq"), "detail_id", F.col("ts").alias("detail_ts"))
+    run_available_now(jobs.interval_join_stream(orders, details, delay="1 day"), f"{root}/out", f"{root}/ck")
+    got = sorted(rows_of_spark(spark.read.parquet(f"{root}/out")))
+    want = sorted(rows_of_spark(o.order_interval_join(spark, d)))
+    assert got == want
