@@ -14,6 +14,7 @@ from eventide.functions.time import micros
 from eventide.operators import parsing as P
 from eventide.operators.scan import Measure, running
 from eventide.operators.windows import assign_tumbling
+from eventide.session import cut_lineage
 from eventide.sources.broker import topic_records
 from eventide.sources.tables import read_table
 
@@ -123,9 +124,10 @@ def broker_user_window_counts(spark: SparkSession, data_dir: str, size_ms: int =
     """Comma-separated clicks from the broker counted per user per window, late ones dropped."""
     recs = topic_records(_feed(spark, data_dir), CLICKS_CSV)
     parsed = P.parse_delimited(recs, "msg_value", CLICK_FIELDS).where(F.col("error").isNull())
-    clicks = parsed.select(
+    # The parsed clicks feed three passes of the delivery-order scan.
+    clicks = cut_lineage(parsed.select(
         micros("msg_time").alias("_t"), "msg_partition", "msg_offset", "user", "ts"
-    )
+    ))
     return user_windows_dropping_late(clicks, ["_t", "msg_partition", "msg_offset"], size_ms).select(
         "user", "window_start", "window_end", "count"
     )

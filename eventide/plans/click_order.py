@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import millis
 from eventide.operators import lateness as L
 from eventide.operators import stateful as S
+from eventide.operators import windows as W
 from eventide.operators.scan import Measure, running
 from eventide.sources.tables import read_table
 
@@ -234,3 +235,44 @@ SELECT seq, "user",
        list(url ORDER BY seq) OVER (PARTITION BY "user" ORDER BY seq ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS history
 FROM click_log WHERE "user" IS NOT NULL
 """
+
+
+def watermark_delay_report(spark: SparkSession, data_dir: str, delay_ms: int = 2000,
+                           size_ms: int = 3_600_000) -> DataFrame:
+    """Per hour of event time, how late clicks arrive: counts late under ``delay_ms`` and lateness quantiles.
+
+    Lateness is the largest event time seen so far minus the click's own, as
+    in ``lateness_audit``; the quantiles (``percentile_approx``, mergeable
+    sketches) show which delay would have kept 50, 95 or 99 percent of the
+    clicks on time.
+    """
+    audit = L.lateness_audit(_clicks(spark, data_dir).select("seq", "ts"), "ts", "seq", delay_ms)
+    hourly = W.assign_tumbling(audit, "ts", size_ms)
+    q = F.percentile_approx("lateness_ms", [0.5, 0.95, 0.99], 10000)
+    return (
+        hourly.groupBy("window_start", "window_end")
+        .agg(
+            F.count(F.lit(1)).alias("clicks"),
+            F.count(F.when(F.col("is_late"), 1)).alias("late"),
+            F.max("lateness_ms").alias("max_lateness_ms"),
+            q.alias("_q"),
+        )
+        .select(
+            "window_start", "window_end", "clicks", "late", "max_lateness_ms",
+            F.col("_q")[0].alias("p50_lateness_ms"),
+            F.col("_q")[1].alias("p95_lateness_ms"),
+            F.col("_q")[2].alias("p99_lateness_ms"),
+        )
+    )
+
+
+WATERMARK_DELAY_REPORT_SQL = """
+WITH a AS (""" + LATENESS_AUDIT_SQL + """)
+SELECT ts - ((ts % 3600000) + 3600000) % 3600000 AS window_start,
+       ts - ((ts % 3600000) + 3600000) % 3600000 + 3600000 AS window_end,
+       count(*) AS clicks, count(*) FILTER (WHERE is_late) AS late, max(lateness_ms) AS max_lateness_ms,
+       quantile_disc(lateness_ms, 0.5) AS p50_lateness_ms,
+       quantile_disc(lateness_ms, 0.95) AS p95_lateness_ms,
+       quantile_disc(lateness_ms, 0.99) AS p99_lateness_ms
+FROM a GROUP BY 1, 2
+"""

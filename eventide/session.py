@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -53,3 +53,14 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of one parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from the files.
+
+    For an expensive input read several times (parsing, deduplication), the
+    later passes read the written files instead of recomputing it, and a lost
+    executor costs a re-read, not a recomputation of the whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -33,3 +33,18 @@ CASES = [
 def test_matches_sql(spark, query, sql, folder):
     data_dir = os.path.join(data_root(), folder)
     assert_same(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_watermark_delay_report(spark, folder):
+    from tests.oracle import rows_of_spark, rows_of_sql
+
+    d = os.path.join(data_root(), folder)
+    got = {r[0]: r for r in rows_of_spark(c.watermark_delay_report(spark, d))}
+    _, exp = rows_of_sql(d, c.WATERMARK_DELAY_REPORT_SQL)
+    assert len(got) == len(exp)
+    for e in exp:
+        g = got[e[0]]
+        assert g[:5] == e[:5]
+        # Approximate quantiles: within the exact distribution's range.
+        assert all(0 <= g[i] <= e[4] for i in (5, 6, 7))
