@@ -74,6 +74,20 @@ def _regex_literal(s: str) -> str:
     return re.escape(s)
 
 
+def _json_object(df: DataFrame, value: str) -> DataFrame:
+    """Add ``_text`` (valid UTF-8 or null), ``_doc`` (parsed VARIANT or null) and ``_is_object``."""
+    staged = df.withColumn("_text", utf8_text(value))
+    staged = staged.withColumn("_doc", F.try_parse_json(F.col("_text")))
+    return staged.withColumn(
+        "_is_object", F.col("_doc").isNotNull() & F.col("_text").rlike(r"^[ \t\n\r]*\{")
+    )
+
+
+def _field_type(name: str) -> Column:
+    """JSON type of a top-level field: null when absent, ``VOID`` for JSON null."""
+    return F.schema_of_variant(F.try_variant_get(F.col("_doc"), f"$.{name}", "variant"))
+
+
 def decode_json_clicks(df: DataFrame, value: str) -> DataFrame:
     """Decode JSON click objects; adds ``user``, ``url``, ``ts`` and ``error``.
 
@@ -81,36 +95,33 @@ def decode_json_clicks(df: DataFrame, value: str) -> DataFrame:
     space and extra keys do not matter.  ``user`` and ``url`` must be strings
     or null/absent; ``ts`` an integral JSON number that fits 64 bits, or
     null/absent.  Quoted or fractional numbers are errors.  Parsing goes
-    through Spark's ``VARIANT`` so each field's JSON type is visible.
+    through Spark's ``VARIANT`` once per record, so each field's JSON type is
+    visible.
     """
-    text = utf8_text(value)
-    doc = F.try_parse_json(text)
-    kind = F.schema_of_variant(doc)
-
-    def field(name: str) -> Column:
-        return F.try_variant_get(doc, f"$.{name}", "variant")
-
-    def is_null_or_absent(v: Column) -> Column:
-        return v.isNull() | F.is_variant_null(v)
+    staged = _json_object(df, value).select(
+        "*", _field_type("user").alias("_user_t"), _field_type("url").alias("_url_t"),
+        _field_type("ts").alias("_ts_t"),
+    )
 
-    def type_of(v: Column) -> Column:
-        return F.schema_of_variant(v)
+    def string_or_null(t: str) -> Column:
+        return F.col(t).isNull() | F.col(t).isin("VOID", "STRING")
 
-    user_v, url_v, ts_v = field("user"), field("url"), field("ts")
     problems = [
         F.when(F.col(value).isNull(), F.lit("null value")),
-        F.when(text.isNull(), F.lit("not UTF-8")),
-        F.when(doc.isNull(), F.lit("not JSON")),
-        F.when(~kind.startswith("OBJECT"), F.lit("not a JSON object")),
-        F.when(~is_null_or_absent(user_v) & (type_of(user_v) != "STRING"), F.lit("user is not a string")),
-        F.when(~is_null_or_absent(url_v) & (type_of(url_v) != "STRING"), F.lit("url is not a string")),
+        F.when(F.col("_text").isNull(), F.lit("not UTF-8")),
+        F.when(F.col("_doc").isNull(), F.lit("not JSON")),
+        F.when(~F.col("_is_object"), F.lit("not a JSON object")),
+        F.when(~string_or_null("_user_t"), F.lit("user is not a string")),
+        F.when(~string_or_null("_url_t"), F.lit("url is not a string")),
         F.when(
-            ~is_null_or_absent(ts_v) & ~type_of(ts_v).isin(*_INTEGRAL), F.lit("ts is not a 64-bit integer")
+            ~(F.col("_ts_t").isNull() | F.col("_ts_t").isin("VOID", *_INTEGRAL)),
+            F.lit("ts is not a 64-bit integer"),
         ),
     ]
-    staged = df.withColumn("error", F.coalesce(*problems))
+    checked = staged.withColumn("error", F.coalesce(*problems))
     ok = F.col("error").isNull()
-    return staged.select(
+    doc = F.col("_doc")
+    return checked.select(
         *df.columns,
         F.when(ok, F.try_variant_get(doc, "$.user", "string")).alias("user"),
         F.when(ok, F.try_variant_get(doc, "$.url", "string")).alias("url"),
@@ -126,15 +137,13 @@ def json_url(df: DataFrame, value: str) -> DataFrame:
     not accepted; for accepted ones ``url`` is the string under "url", or
     null when the key is absent or null.
     """
-    text = utf8_text(value)
-    doc = F.try_parse_json(text)
-    accepted = doc.isNotNull() & F.schema_of_variant(doc).startswith("OBJECT")
-    url_v = F.try_variant_get(doc, "$.url", "variant")
-    url_ok = url_v.isNull() | F.is_variant_null(url_v) | (F.schema_of_variant(url_v) == "STRING")
-    return df.select(
+    staged = _json_object(df, value).withColumn("_url_t", _field_type("url"))
+    url_ok = F.col("_url_t").isNull() | F.col("_url_t").isin("VOID", "STRING")
+    accepted = F.coalesce(F.col("_is_object") & url_ok, F.lit(False))
+    return staged.select(
         *df.columns,
-        F.when(accepted & url_ok, F.try_variant_get(doc, "$.url", "string")).alias("url"),
-        F.coalesce(accepted & url_ok, F.lit(False)).alias("accepted"),
+        F.when(accepted, F.try_variant_get(F.col("_doc"), "$.url", "string")).alias("url"),
+        accepted.alias("accepted"),
     )
 
 

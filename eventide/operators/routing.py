@@ -50,11 +50,16 @@ def replicate(df: DataFrame, n: int, name: str = "replica") -> DataFrame:
 
 
 def redistribute(df: DataFrame, mode: str, n: int, seed: int = 7) -> DataFrame:
-    """Round-robin, random, or single-partition placement of the rows."""
+    """Round-robin, random, or single-partition placement of the rows.
+
+    "random" places rows by a seeded hash of their content rather than
+    ``rand()``, so a retried task sends every row where the first attempt
+    did and no row is lost or doubled after an executor loss.
+    """
     if mode == "round_robin":
         return df.repartition(n)
     if mode == "random":
-        return df.repartition(n, F.rand(seed))
+        return df.repartition(n, F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]))
     if mode == "single":
         return df.repartition(1)
     raise ValueError(f"unknown mode: {mode}")

@@ -17,14 +17,16 @@ IDENTITY = ["topic", "msg_partition", "msg_offset"]
 def topic_records(feed: DataFrame, topic: str | None = None) -> DataFrame:
     """Records of one topic (or all), each redelivered copy kept once.
 
-    Copies repeat every column, so keeping any one per identity is exact.
-    On a stream, bound the dedupe state with a watermark on ``msg_time``
-    first and this becomes ``dropDuplicatesWithinWatermark``.
+    A redelivered copy repeats every column of its record, including
+    partition and offset, so ``distinct`` removes exactly the copies -- as a
+    hash aggregation, where a dedupe on the identity alone would have to
+    sort to carry the binary payloads.  On a stream the identity is
+    deduplicated within a watermark on ``msg_time``, which bounds the state.
     """
     recs = feed.where(F.col("topic") == topic) if topic is not None else feed
     if recs.isStreaming:
         return recs.dropDuplicatesWithinWatermark(IDENTITY)
-    return recs.dropDuplicates(IDENTITY)
+    return recs.distinct()
 
 
 def read_kafka(
