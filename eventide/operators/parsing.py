@@ -155,3 +155,10 @@ def fail_on_error(df: DataFrame, error: str = "error", ident: list[str] | None =
         F.lit(":"), F.col(error)
     )
     return df.withColumn(error, F.when(F.col(error).isNotNull(), F.raise_error(label)).otherwise(F.col(error)))
+
+
+def split_quarantine(parsed: DataFrame, fields: list[str], ident: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Good rows (typed fields) and quarantined rows (identity, raw value, reason)."""
+    good = parsed.where(F.col("error").isNull()).select(*ident, *fields)
+    bad = parsed.where(F.col("error").isNotNull()).drop(*fields)
+    return good, bad

@@ -149,3 +149,76 @@ def test_interval_join_stream_matches_batch(spark):
     got = sorted(rows_of_spark(spark.read.parquet(f"{root}/out")))
     want = sorted(rows_of_spark(o.order_interval_join(spark, d)))
     assert got == want
+
+
+def test_url_counts_stream_publishes_latest_counts(spark):
+    from eventide.plans import broker
+
+    d = os.path.join(data_root(), "odd")
+    feed = pq.read_table(os.path.join(d, "feed_messages.parquet"))
+    root = scratch()
+    drop_files(f"{root}/in", chunks(feed, "msg_time", 3))
+    published = f"{root}/published"
+
+    def keep(batch, batch_id):
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(published)
+
+    def run():
+        stream = spark.readStream.schema(TABLES["feed_messages"]).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
+        recs = jobs.url_count_records(jobs.url_counts(stream.where("topic = 'web.clicks.json'"), "1 day"))
+        q = (recs.writeStream.outputMode("update").foreachBatch(keep)
+             .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run()
+    out = spark.read.parquet(published)
+    last = out.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+    got = {}
+    for key, value in last.collect():
+        import json as _json
+
+        doc = _json.loads(bytes(value).decode())
+        assert list(doc) == ["count", "word"]
+        got[doc["word"]] = doc["count"]
+    want = dict(rows_of_spark(broker.broker_url_counts(spark, d)))
+    assert got == want
+
+
+def test_control_flags_apply_without_restart(spark):
+    root = scratch()
+    clicks_dir, control_dir, out = f"{root}/clicks", f"{root}/control", f"{root}/out"
+    # Made-up clicks and control messages for the test.
+    drop_files(control_dir, [pa.table({"seq": pa.array([1], pa.int64()), "flag": ["1"]})])
+    drop_files(clicks_dir, [_clicks_table([(2, "a", "/x", 10)])])
+
+    def sink(df, _id):
+        df.write.mode("append").parquet(out)
+
+    def run():
+        stream = _stream(spark, clicks_dir, "click_log")
+        q = (stream.writeStream.foreachBatch(jobs.tag_with_control(control_dir, sink))
+             .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run()
+    drop_files(control_dir, [pa.table({"seq": pa.array([3], pa.int64()), "flag": ["2"]})], start=1)
+    drop_files(clicks_dir, [_clicks_table([(4, "b", "/y", 20)])], start=1)
+    run()
+    got = {r["seq"]: r["branch"] for r in spark.read.parquet(out).collect()}
+    assert got == {2: "1", 4: "2"}
+
+
+def test_dedupe_window_counts_stream(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    from eventide.plans import click_windows
+
+    root = scratch()
+    pieces = chunks(pq.read_table(os.path.join(d, "click_log.parquet")), "seq", 3)
+    # A far-future click closes every real window at the end of the input.
+    sentinel = _clicks_table([(10**12, "end-of-input", "/", 4 * 10**12)])
+    drop_files(f"{root}/in", pieces + [sentinel])
+    stream = _stream(spark, f"{root}/in", "click_log")
+    run_available_now(jobs.dedupe_window_counts(stream, delay="1 day"), f"{root}/out", f"{root}/ck")
+    got = sorted(rows_of_spark(spark.read.parquet(f"{root}/out").where("user <> 'end-of-input'")))
+    want = sorted(rows_of_spark(click_windows.click_dedupe_window_counts(spark, d)))
+    assert got == want
