@@ -55,14 +55,17 @@ def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def order_splits(df: DataFrame, order_col: str, n_buckets: int, accuracy: int = 10000) -> list[float]:
+def order_splits(df: DataFrame, order_col: str, n_buckets: int, accuracy: int | None = None) -> list[float]:
     """Split points cutting ``order_col`` into ``n_buckets`` near-equal ranges.
 
     Only ``n_buckets - 1`` numbers come back to the driver, whatever the size
-    of the data.
+    of the data.  The sketch's rank error (``1 / accuracy``) is kept at a
+    twentieth of a range, so ranges stay within about 10% of equal size
+    however many there are.
     """
     if n_buckets <= 1:
         return []
+    accuracy = accuracy or max(10000, 20 * n_buckets)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     row = df.agg(F.percentile_approx(F.col(order_col), probs, accuracy).alias("p")).first()
     points = row["p"] if row is not None else None
