@@ -250,3 +250,30 @@ def replay_lists(cmds: DataFrame) -> DataFrame:
     edits = cmds.where(F.col("op").isin("lpush", "lpop", "linsert")).select("key", "seq", "op", "member", "value")
     arranged = edits.repartition("key").sortWithinPartitions("key", "seq")
     return arranged.mapInPandas(_replay_lists, LIST_EDIT_SCHEMA)
+
+
+def add_to_counters(base: DataFrame, deltas: DataFrame, keys: list[str], value: str = "total") -> DataFrame:
+    """New counter values: ``base`` plus summed ``deltas``; a key missing on either side counts as 0.
+
+    Both inputs have ``keys`` and ``value``; the deltas are summed per key
+    (map-side partial sums) before one full outer join.
+    """
+    summed = deltas.groupBy(*keys).agg(F.sum(value).alias("_delta"))
+    joined = base.join(summed, keys, "full_outer")
+    return joined.select(
+        *keys, (F.coalesce(F.col(value), F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0))).alias(value)
+    )
+
+
+def set_if_absent(existing: DataFrame, writes: DataFrame, key: str = "key", seq: str = "seq") -> DataFrame:
+    """Values the set-if-absent writes add to a store: each new key's first write only."""
+    first = writes.groupBy(key).agg(F.min_by("value", seq).alias("value"))
+    return first.join(existing.select(key), [key], "left_anti")
+
+
+def is_member(pairs: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each probe ``(key, member)`` with ``is_member``: whether the set ``key`` holds ``member``."""
+    hits = probes.join(pairs, ["key", "member"], "left_semi").withColumn("is_member", F.lit(True))
+    return probes.join(hits, ["key", "member"], "left").select(
+        "key", "member", F.coalesce(F.col("is_member"), F.lit(False)).alias("is_member")
+    )

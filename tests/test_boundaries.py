@@ -122,3 +122,18 @@ def test_token_table_function(spark):
         for r in lines.lateralJoin(Tokens(F.col("value").outer(), F.lit(" "))).collect()
     )
     assert got == [(1, 0, ""), (1, 1, "a"), (1, 2, ""), (1, 3, "b"), (2, 0, "")]
+
+
+def test_counter_and_set_helpers(spark):
+    from eventide.operators import keyed as K
+
+    base = spark.createDataFrame([("a", 123), ("b", 1)], "key string, total long")
+    deltas = spark.createDataFrame([("a", 1), ("a", 10), ("c", -2)], "key string, total long")
+    got = dict(K.add_to_counters(base, deltas, ["key"]).collect())
+    assert got == {"a": 134, "b": 1, "c": -2}
+    existing = spark.createDataFrame([("k3",)], "key string")
+    writes = spark.createDataFrame([("k3", "x", 1), ("k4", "y", 2), ("k4", "z", 3)], "key string, value string, seq long")
+    assert sorted(map(tuple, K.set_if_absent(existing, writes).collect())) == [("k4", "y")]
+    pairs = spark.createDataFrame([("s", m) for m in ["2", "3", "5", "8", "77"]], "key string, member string")
+    probes = spark.createDataFrame([("s", "3"), ("s", "4")], "key string, member string")
+    assert dict((m, b) for _k, m, b in K.is_member(pairs, probes).collect()) == {"3": True, "4": False}
