@@ -120,3 +120,49 @@ SELECT ts - ((ts % 3600000) + 3600000) % 3600000 AS window_start,
        count(*) FILTER (WHERE hit) / count(*) AS rate
 FROM m GROUP BY 1, 2
 """
+
+
+def detail_offset_report(spark: SparkSession, data_dir: str, lower_ms: int = -2000, upper_ms: int = 3000,
+                         size_ms: int = 3_600_000) -> DataFrame:
+    """Per hour of order time, how far detail lines lie from their order, to choose join bounds.
+
+    Each line with an existing order is placed at ``offset = line ts - order
+    ts`` (the order's earliest ts).  Reports lines, how many fall inside
+    ``[lower_ms, upper_ms]``, the extremes and approximate quartiles of the
+    offset.  The order side is one row per order id, joined on the id.
+    """
+    orders = read_table(spark, data_dir, "order_events").groupBy("order_id").agg(F.min("ts").alias("order_ts"))
+    details = read_table(spark, data_dir, "order_details").where(F.col("order_id").isNotNull()).select(
+        "order_id", F.col("ts").alias("detail_ts")
+    )
+    paired = orders.join(details, ["order_id"]).withColumn("offset_ms", F.col("detail_ts") - F.col("order_ts"))
+    hourly = assign_tumbling(paired, "order_ts", size_ms)
+    q = F.percentile_approx("offset_ms", [0.25, 0.5, 0.75], 10000)
+    return (
+        hourly.groupBy("window_start", "window_end")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(F.col("offset_ms").between(lower_ms, upper_ms), 1)).alias("inside"),
+            F.min("offset_ms").alias("min_offset_ms"),
+            F.max("offset_ms").alias("max_offset_ms"),
+            q.alias("_q"),
+        )
+        .select(
+            "window_start", "window_end", "lines", "inside", "min_offset_ms", "max_offset_ms",
+            F.col("_q")[0].alias("q1_offset_ms"), F.col("_q")[1].alias("median_offset_ms"),
+            F.col("_q")[2].alias("q3_offset_ms"),
+        )
+    )
+
+
+DETAIL_OFFSET_REPORT_SQL = """
+WITH o AS (SELECT order_id, min(ts) AS order_ts FROM order_events GROUP BY 1),
+p AS (SELECT o.order_ts, d.ts - o.order_ts AS offset_ms FROM o JOIN order_details d ON d.order_id = o.order_id)
+SELECT order_ts - ((order_ts % 3600000) + 3600000) % 3600000 AS window_start,
+       order_ts - ((order_ts % 3600000) + 3600000) % 3600000 + 3600000 AS window_end,
+       count(*) AS lines, count(*) FILTER (WHERE offset_ms BETWEEN -2000 AND 3000) AS inside,
+       min(offset_ms) AS min_offset_ms, max(offset_ms) AS max_offset_ms,
+       quantile_disc(offset_ms, 0.25) AS q1_offset_ms, quantile_disc(offset_ms, 0.5) AS median_offset_ms,
+       quantile_disc(offset_ms, 0.75) AS q3_offset_ms
+FROM p GROUP BY 1, 2
+"""

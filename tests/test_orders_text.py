@@ -25,3 +25,17 @@ CASES = [
 def test_matches_sql(spark, query, sql, folder):
     data_dir = os.path.join(data_root(), folder)
     assert_same(query(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_detail_offset_report(spark, folder):
+    from tests.oracle import rows_of_spark, rows_of_sql
+
+    d = os.path.join(data_root(), folder)
+    got = {r[0]: r for r in rows_of_spark(o.detail_offset_report(spark, d))}
+    _, exp = rows_of_sql(d, o.DETAIL_OFFSET_REPORT_SQL)
+    assert len(got) == len(exp)
+    for e in exp:
+        g = got[e[0]]
+        assert g[:6] == e[:6]
+        assert all(e[4] <= g[i] <= e[5] for i in (6, 7, 8)) and g[6] <= g[7] <= g[8]
