@@ -55,6 +55,12 @@ def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def ranges_for(df: DataFrame, rows_per_range: int) -> int:
+    """Ranges needed so none holds much more than ``rows_per_range`` rows (at least the default)."""
+    rows = df.count()
+    return max(default_buckets(df), -(-rows // rows_per_range))
+
+
 def order_splits(df: DataFrame, order_col: str, n_buckets: int, accuracy: int | None = None) -> list[float]:
     """Split points cutting ``order_col`` into ``n_buckets`` near-equal ranges.
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import udfs as U
+from eventide.operators.scan import BUCKET, order_splits, ranges_for, with_range
 from eventide.operators.windows import assign_tumbling
 from eventide.sources.tables import read_table
 from eventide.streaming.processors import JUMP_ALERT_SCHEMA, JumpAlerts
@@ -75,14 +76,27 @@ def window_custom_function(spark: SparkSession, data_dir: str, size_ms: int = 10
     return U.window_aggregate_apply(agg, _render_windows, WINDOW_REPORT_SCHEMA)
 
 
-def keyed_custom_state(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
-    """The jump-alert state processor run over all readings (the same code serves streams)."""
+def keyed_custom_state(spark: SparkSession, data_dir: str, threshold: int = 10,
+                       rows_per_range: int = 1_000_000) -> DataFrame:
+    """The jump-alert state processor run over all readings (the same code serves streams).
+
+    Each sensor is cut into arrival-order ranges of bounded size; each
+    (sensor, range) group starts from the level its sensor had at the end of
+    the previous range, handed to the processor as initial state.  No group
+    ever holds more than one range of a sensor.
+    """
     readings = read_table(spark, data_dir, "sensor_readings").where(F.col("vc").isNotNull()).select("seq", "id", "vc")
+    n = ranges_for(readings, rows_per_range)
+    ranged = with_range(readings, "seq", order_splits(readings, "seq", n))
+    last = ranged.groupBy("id", BUCKET).agg(F.max_by("vc", "seq").alias("_last"))
+    carried = last.select(
+        "id", BUCKET, F.lag("_last", 1).over(Window.partitionBy("id").orderBy(BUCKET)).alias("vc")
+    ).where(F.col("vc").isNotNull())
     # State stores register with a coordinator that the session's streaming
     # query manager starts; a batch-only session has not created it yet.
     spark.streams.active
-    return readings.groupBy("id").transformWithStateInPandas(
-        JumpAlerts(threshold), JUMP_ALERT_SCHEMA, "Append", "None"
+    return ranged.groupBy("id", BUCKET).transformWithStateInPandas(
+        JumpAlerts(threshold), JUMP_ALERT_SCHEMA, "Append", "None", initialState=carried.groupBy("id", BUCKET)
     )
 
 

@@ -34,7 +34,8 @@ JUMP_ALERT_SCHEMA = StructType(
 class JumpAlerts(StatefulProcessor):
     """Alert when a reading differs from the key's previous one by more than ``threshold``.
 
-    State: the last level of the key.  Input columns ``seq, id, vc``.
+    State: the last level of the key.  Input columns ``seq, id, vc``; the
+    grouping key starts with the sensor id (it may add an order range).
     """
 
     def __init__(self, threshold: int = 10):
@@ -43,6 +44,12 @@ class JumpAlerts(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last_level", StructType([StructField("vc", IntegerType())]))
 
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        """Start from a known previous level (a column ``vc``), e.g. carried from earlier rows."""
+        level = initialState["vc"].iloc[0]
+        if not pd.isna(level):
+            self.last.update((int(level),))
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = _gather(rows, ["seq"])
         prev = self.last.get()[0] if self.last.exists() else None
