@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 
 
 def in_set(col: str, members: Iterable[str]) -> Column:
-    """Byte-for-byte membership; a null value never matches."""
+    """Byte-for-byte membership; a null value never matches.
+
+    The test is null for a null value, which ``where`` and ``when`` treat as
+    false; left as a plain ``IN`` it reaches the parquet scan as a pushed
+    filter.
+    """
     values = [m for m in members if m is not None]
     if not values:
         return F.lit(False)
-    return F.coalesce(F.col(col).isin(*values), F.lit(False))
+    return F.col(col).isin(*values)
 
 
 def keep_members(df: DataFrame, col: str, members: Iterable[str]) -> DataFrame:
