@@ -131,19 +131,27 @@ def decode_json_clicks(df: DataFrame, value: str) -> DataFrame:
 
 
 def json_url(df: DataFrame, value: str) -> DataFrame:
-    """The ``url`` of records holding one JSON object; adds ``url`` and ``accepted``.
+    """The ``url`` of records holding one JSON object; adds ``url``, ``accepted`` and ``reason``.
 
     Records that are null, empty, not UTF-8, not JSON or not an object are
-    not accepted; for accepted ones ``url`` is the string under "url", or
-    null when the key is absent or null.
+    not accepted (``reason`` says why, for the quarantine); for accepted ones
+    ``url`` is the string under "url", or null when the key is absent or null.
     """
     staged = _json_object(df, value).withColumn("_url_t", _field_type("url"))
-    url_ok = F.col("_url_t").isNull() | F.col("_url_t").isin("VOID", "STRING")
-    accepted = F.coalesce(F.col("_is_object") & url_ok, F.lit(False))
-    return staged.select(
+    reason = F.coalesce(
+        F.when(F.col(value).isNull(), F.lit("null value")),
+        F.when(F.col("_text").isNull(), F.lit("not UTF-8")),
+        F.when(F.col("_doc").isNull(), F.lit("not JSON")),
+        F.when(~F.col("_is_object"), F.lit("not a JSON object")),
+        F.when(~(F.col("_url_t").isNull() | F.col("_url_t").isin("VOID", "STRING")), F.lit("url is not a string")),
+    )
+    checked = staged.withColumn("reason", reason)
+    accepted = F.col("reason").isNull()
+    return checked.select(
         *df.columns,
         F.when(accepted, F.try_variant_get(F.col("_doc"), "$.url", "string")).alias("url"),
         accepted.alias("accepted"),
+        "reason",
     )
 
 

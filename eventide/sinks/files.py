@@ -14,7 +14,7 @@ def minute_bucket(ts: str | Column, pattern: str = "yyyy-MM-dd HH-mm") -> Column
 
 def write_bucketed_lines(df: DataFrame, path: str, bucket: str = "bucket", line: str = "line",
                          checkpoint: str | None = None, max_records_per_file: int | None = None,
-                         trigger_seconds: int = 10):
+                         trigger_seconds: int = 10, available_now: bool = False):
     """Write ``line`` text under ``path/bucket=<value>/`` folders.
 
     A batch frame is written once (``maxRecordsPerFile`` caps file size); a
@@ -22,6 +22,7 @@ def write_bucketed_lines(df: DataFrame, path: str, bucket: str = "bucket", line:
     committed batch in ``_spark_metadata`` and the checkpoint records source
     progress, so after a restart no line is lost or written twice; the
     trigger interval and record cap stand in for size and age based rolling.
+    ``available_now`` processes what exists and stops.
     """
     out = df.select(F.col(bucket), F.col(line).alias("value"))
     if df.isStreaming:
@@ -30,8 +31,8 @@ def write_bucketed_lines(df: DataFrame, path: str, bucket: str = "bucket", line:
             .partitionBy(bucket)
             .option("path", path)
             .option("checkpointLocation", checkpoint)
-            .trigger(processingTime=f"{trigger_seconds} seconds")
         )
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{trigger_seconds} seconds")
         if max_records_per_file:
             w = w.option("maxRecordsPerFile", max_records_per_file)
         return w.start()

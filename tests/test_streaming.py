@@ -49,10 +49,17 @@ def test_streaming_word_count_matches_batch(spark):
     d = os.path.join(data_root(), "odd")
     pieces = chunks(pq.read_table(os.path.join(d, "text_lines.parquet")), "line_id", 4)
     root = scratch()
-    drop_files(f"{root}/in", pieces)
-    lines = _stream(spark, f"{root}/in", "text_lines")
-    tokens = text.tokens(lines).withColumnRenamed("token", "word")
-    run_available_now(jobs.running_word_counts(tokens), f"{root}/out", f"{root}/ck")
+
+    def run():
+        lines = _stream(spark, f"{root}/in", "text_lines")
+        tokens = text.tokens(lines).withColumnRenamed("token", "word")
+        run_available_now(jobs.running_word_counts(tokens), f"{root}/out", f"{root}/ck")
+
+    # Files arrive in two waves; the second run resumes from the checkpoint.
+    drop_files(f"{root}/in", pieces[:2])
+    run()
+    drop_files(f"{root}/in", pieces[2:], start=2)
+    run()
     got = sorted(rows_of_spark(spark.read.parquet(f"{root}/out")))
     want = sorted(rows_of_spark(text.streaming_word_count(spark, d)))
     assert got == want
@@ -222,3 +229,26 @@ def test_dedupe_window_counts_stream(spark):
     got = sorted(rows_of_spark(spark.read.parquet(f"{root}/out").where("user <> 'end-of-input'")))
     want = sorted(rows_of_spark(click_windows.click_dedupe_window_counts(spark, d)))
     assert got == want
+
+
+def test_bucketed_export_stream_survives_restart(spark):
+    from eventide.plans import exports
+    from eventide.functions.json import click_json
+    from eventide.sinks.files import minute_bucket, write_bucketed_lines
+
+    d = os.path.join(data_root(), "sf0.001")
+    pieces = chunks(pq.read_table(os.path.join(d, "click_log.parquet")), "seq", 4)
+    root = scratch()
+
+    def run():
+        stream = _stream(spark, f"{root}/in", "click_log")
+        lines = stream.select(minute_bucket("ingest_ts").alias("bucket"), click_json().alias("line"))
+        write_bucketed_lines(lines, f"{root}/out", checkpoint=f"{root}/ck", available_now=True).awaitTermination()
+
+    drop_files(f"{root}/in", pieces[:2])
+    run()
+    drop_files(f"{root}/in", pieces[2:], start=2)
+    run()
+    back = spark.read.text(f"{root}/out").select("bucket", "value")
+    want = exports.bucketed_click_export(spark, d).select("bucket", "line")
+    assert sorted(rows_of_spark(back)) == sorted(rows_of_spark(want))
