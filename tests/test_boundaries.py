@@ -137,3 +137,18 @@ def test_counter_and_set_helpers(spark):
     pairs = spark.createDataFrame([("s", m) for m in ["2", "3", "5", "8", "77"]], "key string, member string")
     probes = spark.createDataFrame([("s", "3"), ("s", "4")], "key string, member string")
     assert dict((m, b) for _k, m, b in K.is_member(pairs, probes).collect()) == {"3": True, "4": False}
+
+
+def test_hot_key_is_cut_into_bounded_ranges(spark):
+    from eventide.operators.scan import BUCKET, order_splits, with_range
+
+    # A made-up feed where one key holds a third of all rows.
+    df = spark.range(60000).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string"))).alias("key"),
+    )
+    ranged = with_range(df, "seq", order_splits(df, "seq", 8))
+    per_range = {r[0]: r[1] for r in ranged.groupBy(BUCKET).count().collect()}
+    assert len(per_range) == 8 and max(per_range.values()) <= 1.2 * 60000 / 8
+    hot = ranged.where("key = 'hot'").groupBy(BUCKET).count().collect()
+    assert len(hot) == 8 and max(r[1] for r in hot) <= 1.2 * 20000 / 8
