@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 
 def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -187,3 +187,205 @@ class Followups(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+TOP_LEVELS_SCHEMA = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("id", StringType()),
+        StructField("top", ArrayType(IntegerType())),
+    ]
+)
+
+
+class TopLevels(StatefulProcessor):
+    """After each reading, the key's ``n`` highest levels so far; list state holds only ``n`` values."""
+
+    def __init__(self, n: int = 3):
+        self.n = n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.top = handle.getListState("top", StructType([StructField("vc", IntegerType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _gather(rows, ["seq"])
+        top = [t[0] for t in self.top.get()] if self.top.exists() else []
+        seqs, tops = [], []
+        for seq, vc in zip(batch["seq"], batch["vc"]):
+            top.append(int(vc))
+            top.sort(reverse=True)
+            del top[self.n:]
+            seqs.append(int(seq))
+            tops.append(list(top))
+        self.top.put([(v,) for v in top])
+        yield pd.DataFrame({"seq": seqs, "id": [key[0]] * len(seqs), "top": tops})
+
+    def close(self) -> None:
+        pass
+
+
+DISTINCT_LEVELS_SCHEMA = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("id", StringType()),
+        StructField("levels", ArrayType(IntegerType())),
+        StructField("new_level", BooleanType()),
+    ]
+)
+
+
+class DistinctLevels(StatefulProcessor):
+    """After each reading, the key's distinct levels so far; map state keyed by level."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState(
+            "seen", StructType([StructField("vc", IntegerType())]), StructType([StructField("first_seq", LongType())])
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _gather(rows, ["seq"])
+        levels = sorted(k[0] for k in self.seen.keys()) if self.seen.exists() else []
+        known = set(levels)
+        seqs, out, new = [], [], []
+        for seq, vc in zip(batch["seq"], batch["vc"]):
+            vc = int(vc)
+            fresh = vc not in known
+            if fresh:
+                known.add(vc)
+                levels = sorted(known)
+                self.seen.updateValue((vc,), (int(seq),))
+            seqs.append(int(seq))
+            out.append(list(levels))
+            new.append(fresh)
+        yield pd.DataFrame({"seq": seqs, "id": [key[0]] * len(seqs), "levels": out, "new_level": new})
+
+    def close(self) -> None:
+        pass
+
+
+COUNT_WINDOW_SCHEMA = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("group_no", LongType()),
+        StructField("first_seq", LongType()),
+        StructField("last_seq", LongType()),
+        StructField("vc_sum", LongType()),
+    ]
+)
+
+
+class CountWindows(StatefulProcessor):
+    """Sum per consecutive group of ``n`` readings of a key; only full groups are emitted.
+
+    State: the readings of the open group (fewer than ``n``) and the number
+    of groups already emitted.
+    """
+
+    def __init__(self, n: int = 5):
+        self.n = n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.open = handle.getListState(
+            "open", StructType([StructField("seq", LongType()), StructField("vc", IntegerType())])
+        )
+        self.done = handle.getValueState("done", StructType([StructField("groups", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _gather(rows, ["seq"])
+        pending = list(self.open.get()) if self.open.exists() else []
+        groups = self.done.get()[0] if self.done.exists() else 0
+        out = []
+        for seq, vc in zip(batch["seq"], batch["vc"]):
+            pending.append((int(seq), int(vc)))
+            if len(pending) == self.n:
+                out.append((key[0], groups, pending[0][0], pending[-1][0], sum(v for _s, v in pending)))
+                groups += 1
+                pending = []
+        if pending:
+            self.open.put(pending)
+        else:
+            self.open.clear()
+        self.done.update((groups,))
+        yield pd.DataFrame(out, columns=COUNT_WINDOW_SCHEMA.names)
+
+    def close(self) -> None:
+        pass
+
+
+SLIDING_COUNT_SCHEMA = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("emit_seq", LongType()),
+        StructField("n_rows", IntegerType()),
+        StructField("vc_sum", LongType()),
+    ]
+)
+
+
+class SlidingCountWindows(StatefulProcessor):
+    """On every ``slide``-th reading of a key, the sum of its last ``size`` readings.
+
+    State: the last ``size - 1`` levels and the key's reading count.
+    """
+
+    def __init__(self, size: int = 5, slide: int = 3):
+        self.size = size
+        self.slide = slide
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.tail = handle.getListState("tail", StructType([StructField("vc", IntegerType())]))
+        self.count = handle.getValueState("count", StructType([StructField("k", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _gather(rows, ["seq"])
+        tail = [t[0] for t in self.tail.get()] if self.tail.exists() else []
+        k = self.count.get()[0] if self.count.exists() else 0
+        out = []
+        for seq, vc in zip(batch["seq"], batch["vc"]):
+            k += 1
+            tail.append(int(vc))
+            tail = tail[-self.size:]
+            if k % self.slide == 0:
+                out.append((key[0], int(seq), len(tail), sum(tail)))
+        self.tail.put([(v,) for v in tail[-(self.size - 1):]] if self.size > 1 else [])
+        self.count.update((k,))
+        yield pd.DataFrame(out, columns=SLIDING_COUNT_SCHEMA.names)
+
+    def close(self) -> None:
+        pass
+
+
+RUNNING_MIN_SCHEMA = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("user", StringType()),
+        StructField("min_ts", LongType()),
+        StructField("url", StringType()),
+    ]
+)
+
+
+class RunningMin(StatefulProcessor):
+    """After each click, the user's smallest ``ts`` so far and the URL of the user's first click."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(
+            "min", StructType([StructField("min_ts", LongType()), StructField("url", StringType())])
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _gather(rows, ["seq"])
+        if self.state.exists():
+            low, first_url = self.state.get()
+        else:
+            low, first_url = None, batch["url"].iloc[0]
+            first_url = None if pd.isna(first_url) else first_url
+        out = []
+        for seq, ts in zip(batch["seq"], batch["ts"]):
+            low = int(ts) if low is None else min(low, int(ts))
+            out.append((int(seq), key[0], low, first_url))
+        self.state.update((low, first_url))
+        yield pd.DataFrame(out, columns=RUNNING_MIN_SCHEMA.names)
+
+    def close(self) -> None:
+        pass

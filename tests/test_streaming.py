@@ -252,3 +252,28 @@ def test_bucketed_export_stream_survives_restart(spark):
     back = spark.read.text(f"{root}/out").select("bucket", "value")
     want = exports.bucketed_click_export(spark, d).select("bucket", "line")
     assert sorted(rows_of_spark(back)) == sorted(rows_of_spark(want))
+
+
+STATE_CASES = [
+    ("sensor_readings", "top_levels", "sensor_top_levels"),
+    ("sensor_readings", "distinct_levels", "sensor_distinct_levels"),
+    ("sensor_readings", "count_windows", "count_window_sums"),
+    ("sensor_readings", "sliding_count_windows", "sliding_count_window_sums"),
+    ("click_log", "running_min", "running_min_ts"),
+]
+
+
+@pytest.mark.parametrize("table,job,batch", STATE_CASES, ids=[c[1] for c in STATE_CASES])
+def test_keyed_state_streams_match_batch(spark, table, job, batch):
+    from eventide.plans import click_order as co
+
+    d = os.path.join(data_root(), "odd")
+    pieces = chunks(pq.read_table(os.path.join(d, f"{table}.parquet")), "seq", 4)
+    root = scratch()
+    drop_files(f"{root}/in", pieces[:2])
+    run_available_now(getattr(jobs, job)(_stream(spark, f"{root}/in", table)), f"{root}/out", f"{root}/ck")
+    drop_files(f"{root}/in", pieces[2:], start=2)
+    run_available_now(getattr(jobs, job)(_stream(spark, f"{root}/in", table)), f"{root}/out", f"{root}/ck")
+    got = spark.read.parquet(f"{root}/out")
+    want = (getattr(sensors, batch, None) or getattr(co, batch))(spark, d)
+    assert sorted(rows_of_spark(got.select(*want.columns))) == sorted(rows_of_spark(want))
