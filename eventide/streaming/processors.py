@@ -115,30 +115,38 @@ RUNNING_COUNT_SCHEMA = StructType(
 
 
 class RunningCount(StatefulProcessor):
-    """For each occurrence of a key, its count so far in (line_id, position) order."""
+    """For each row of a key, the key's count so far in ``order``.
+
+    Emits the ``order`` columns, the key under ``key_name`` and ``count``;
+    the default suits token streams ordered by (line_id, position).
+    """
+
+    def __init__(self, order: tuple[str, ...] = ("line_id", "position"), key_name: str = "word"):
+        self.order = list(order)
+        self.key_name = key_name
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.count = handle.getValueState("count", StructType([StructField("n", LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = _gather(rows, ["line_id", "position"])
+        batch = _gather(rows, self.order)
         start = self.count.get()[0] if self.count.exists() else 0
         n = len(batch)
-        counts = range(start + 1, start + n + 1)
         self.count.update((start + n,))
-        yield pd.DataFrame(
-            {
-                "line_id": batch["line_id"].astype("int64").values,
-                "position": batch["position"].astype("int32").values,
-                "word": [key[0]] * n,
-                "count": list(counts),
-            }
-        )
+        out = {c: batch[c].values for c in self.order}
+        out[self.key_name] = [key[0]] * n
+        out["count"] = list(range(start + 1, start + n + 1))
+        yield pd.DataFrame(out)
 
     def close(self) -> None:
         pass
 
 
+URL_RUNNING_COUNT_SCHEMA = StructType(
+    [StructField("seq", LongType()), StructField("url", StringType()), StructField("count", LongType())]
+)
+
+
 FOLLOWUP_SCHEMA = StructType(
     [
         StructField("kind", StringType()),

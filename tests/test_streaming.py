@@ -260,6 +260,7 @@ STATE_CASES = [
     ("sensor_readings", "count_windows", "count_window_sums"),
     ("sensor_readings", "sliding_count_windows", "sliding_count_window_sums"),
     ("click_log", "running_min", "running_min_ts"),
+    ("click_log", "url_running_counts", "url_running_counts"),
 ]
 
 
