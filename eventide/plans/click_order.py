@@ -150,21 +150,16 @@ FROM f
 
 def processing_time_followups(spark: SparkSession, data_dir: str, delay_ms: int = 5000) -> DataFrame:
     """Per-user follow-ups ``delay_ms`` of receive time after each click, and which are due."""
-    clicks = _clicks(spark, data_dir)
-    received = clicks.select(millis("ingest_ts").alias("r"))
-    latest = received.agg(F.max("r")).scalar()
-    due = (
-        clicks.where(F.col("user").isNotNull())
-        .select("user", (millis("ingest_ts") + F.lit(delay_ms)).alias("due_ms"))
-        .distinct()
-    )
+    clicks = _user_clicks(spark, data_dir).select("user", millis("ingest_ts").alias("r"))
+    latest = clicks.agg(F.max("r")).scalar()
+    due = clicks.select("user", (F.col("r") + F.lit(delay_ms)).alias("due_ms")).distinct()
     return due.withColumn("fired", F.col("due_ms") < latest)
 
 
 PROCESSING_TIME_FOLLOWUPS_SQL = """
-WITH c AS (SELECT "user", epoch_us(ingest_ts) // 1000 AS r FROM click_log)
+WITH c AS (SELECT "user", epoch_us(ingest_ts) // 1000 AS r FROM click_log WHERE "user" IS NOT NULL)
 SELECT DISTINCT "user", r + 5000 AS due_ms, r + 5000 < (SELECT max(r) FROM c) AS fired
-FROM c WHERE "user" IS NOT NULL
+FROM c
 """
 
 
