@@ -278,3 +278,25 @@ def test_keyed_state_streams_match_batch(spark, table, job, batch):
     got = spark.read.parquet(f"{root}/out")
     want = (getattr(sensors, batch, None) or getattr(co, batch))(spark, d)
     assert sorted(rows_of_spark(got.select(*want.columns))) == sorted(rows_of_spark(want))
+
+
+def test_processing_time_followups_fire_on_the_clock(spark):
+    import time
+
+    root = scratch()
+    drop_files(f"{root}/in", [_clicks_table([(0, "a", "/p", 1000)])])
+    q = (jobs.processing_time_followups(_stream(spark, f"{root}/in", "click_log"), delay_ms=500)
+         .writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/ck")
+         .trigger(processingTime="1 second").start())
+    try:
+        deadline = time.time() + 60
+        fired = 0
+        while time.time() < deadline and not fired:
+            time.sleep(2)
+            try:
+                fired = spark.read.parquet(f"{root}/out").where("kind = 'followup'").count()
+            except Exception:
+                fired = 0
+        assert fired == 1
+    finally:
+        q.stop()
