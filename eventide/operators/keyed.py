@@ -10,6 +10,7 @@ edits, whose effect depends on the current content, are folded in order.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -203,8 +204,9 @@ LIST_EDIT_SCHEMA = T.StructType(
 
 
 def _replay_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # A deque keeps pushes and pops at the head O(1); only a pivot search walks it.
     current = None
-    items: list = []
+    items: deque = deque()
     out_k: list = []
     out_p: list = []
     out_v: list = []
@@ -219,12 +221,12 @@ def _replay_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if key != current:
                 if current is not None:
                     flush(current, items)
-                current, items = key, []
+                current, items = key, deque()
             if op == "lpush":
-                items.insert(0, value)
+                items.appendleft(value)
             elif op == "lpop":
                 if items:
-                    items.pop(0)
+                    items.popleft()
             elif op == "linsert":
                 for i, x in enumerate(items):
                     if x == member:
