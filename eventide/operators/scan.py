@@ -51,14 +51,34 @@ class Measure:
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Number of order ranges: the session's shuffle parallelism."""
+    """Default number of order ranges: the session's shuffle parallelism."""
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def ranges_for(df: DataFrame, rows_per_range: int) -> int:
-    """Ranges needed so none holds much more than ``rows_per_range`` rows (at least the default)."""
-    rows = df.count()
-    return max(default_buckets(df), -(-rows // rows_per_range))
+# Largest number of rows a range should hold, and the most ranges a scan uses.
+ROWS_PER_RANGE = 4_000_000
+MAX_RANGES = 65_536
+
+
+def auto_splits(df: DataFrame, order_col: str, rows_per_range: int = ROWS_PER_RANGE) -> list[float]:
+    """Split points giving at least the default number of ranges and at most ``rows_per_range`` rows each.
+
+    One pass computes the row count and the default split points together;
+    only when the data needs more ranges than the default (a low
+    ``spark.sql.shuffle.partitions`` for the data size) does a second pass
+    compute finer ones, capped at ``MAX_RANGES``.
+    """
+    n = default_buckets(df)
+    probs = [i / n for i in range(1, n)]
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if probs:
+        aggs.append(F.percentile_approx(F.col(order_col), probs, max(10000, 20 * n)).alias("p"))
+    row = df.agg(*aggs).first()
+    wanted = min(MAX_RANGES, -(-row["rows"] // rows_per_range))
+    if wanted > n:
+        return order_splits(df, order_col, wanted)
+    points = row["p"] if probs else None
+    return sorted({float(x) for x in points if x is not None}) if points else []
 
 
 def order_splits(df: DataFrame, order_col: str, n_buckets: int, accuracy: int | None = None) -> list[float]:
@@ -163,8 +183,7 @@ def running(
     the order inside a range.  Rows with equal ``order[0]`` always share a
     range.  Keys may be null; null keys form one group, as in ``groupBy``.
     """
-    n = n_buckets or default_buckets(df)
-    splits = order_splits(df, order[0], n)
+    splits = order_splits(df, order[0], n_buckets) if n_buckets else auto_splits(df, order[0])
     ranged = with_range(df, order[0], splits)
     part = [*keys, BUCKET]
 

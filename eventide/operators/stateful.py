@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.ordered import walk_groups
-from eventide.operators.scan import BUCKET, Measure, default_buckets, order_splits, running, with_range
+from eventide.operators.scan import BUCKET, Measure, auto_splits, order_splits, running, with_range
 
 
 def jump_alerts(df: DataFrame, key: str, seq: str, value: str, threshold: int) -> DataFrame:
@@ -25,8 +25,8 @@ def jump_alerts(df: DataFrame, key: str, seq: str, value: str, threshold: int) -
 
 
 def _ranged(df: DataFrame, seq: str, n_buckets: int | None) -> DataFrame:
-    n = n_buckets or default_buckets(df)
-    return with_range(df, seq, order_splits(df, seq, n))
+    splits = order_splits(df, seq, n_buckets) if n_buckets else auto_splits(df, seq)
+    return with_range(df, seq, splits)
 
 
 def _join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from eventide.operators.ordered import walk_groups
-from eventide.operators.scan import BUCKET, default_buckets, order_splits, with_range
+from eventide.operators.scan import BUCKET, auto_splits, order_splits, with_range
 
 FOLD_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("result", T.StringType())])
 PARTIAL_SCHEMA = T.StructType(
@@ -56,8 +56,8 @@ def keyed_fold(
             lambda k, acc: [(k[0], finish(acc))], FOLD_SCHEMA,
         )
 
-    n = n_buckets or default_buckets(df)
-    ranged = with_range(df, seq, order_splits(df, seq, n))
+    splits = order_splits(df, seq, n_buckets) if n_buckets else auto_splits(df, seq)
+    ranged = with_range(df, seq, splits)
     partials = walk_groups(
         ranged, [key, BUCKET], [seq], lambda k: init(), fold_step,
         lambda k, acc: [(k[0], int(k[1]), pickle.dumps(acc))], PARTIAL_SCHEMA,

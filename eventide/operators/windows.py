@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import hop_starts, tumble_start
-from eventide.operators.scan import BUCKET, Measure, default_buckets, order_splits, running, with_range
+from eventide.operators.scan import BUCKET, Measure, auto_splits, order_splits, running, with_range
 
 
 def assign_tumbling(df: DataFrame, ts: str, size_ms: int) -> DataFrame:
@@ -110,8 +110,8 @@ def sessionize(
     across range borders.  A hot key is thus spread over many tasks.
     """
     order = [ts] + ([seq] if seq else [])
-    n = n_buckets or default_buckets(df)
-    ranged = with_range(df, ts, order_splits(df, ts, n))
+    splits = order_splits(df, ts, n_buckets) if n_buckets else auto_splits(df, ts)
+    ranged = with_range(df, ts, splits)
     part = [*keys, BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
     t = F.col(ts)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import udfs as U
-from eventide.operators.scan import BUCKET, order_splits, ranges_for, with_range
+from eventide.operators.scan import BUCKET, auto_splits, with_range
 from eventide.operators.windows import assign_tumbling
 from eventide.sources.tables import read_table
 from eventide.streaming.processors import JUMP_ALERT_SCHEMA, JumpAlerts
@@ -86,8 +86,7 @@ def keyed_custom_state(spark: SparkSession, data_dir: str, threshold: int = 10,
     ever holds more than one range of a sensor.
     """
     readings = read_table(spark, data_dir, "sensor_readings").where(F.col("vc").isNotNull()).select("seq", "id", "vc")
-    n = ranges_for(readings, rows_per_range)
-    ranged = with_range(readings, "seq", order_splits(readings, "seq", n))
+    ranged = with_range(readings, "seq", auto_splits(readings, "seq", rows_per_range))
     last = ranged.groupBy("id", BUCKET).agg(F.max_by("vc", "seq").alias("_last"))
     carried = last.select(
         "id", BUCKET, F.lag("_last", 1).over(Window.partitionBy("id").orderBy(BUCKET)).alias("vc")

@@ -152,3 +152,11 @@ def test_hot_key_is_cut_into_bounded_ranges(spark):
     assert len(per_range) == 8 and max(per_range.values()) <= 1.2 * 60000 / 8
     hot = ranged.where("key = 'hot'").groupBy(BUCKET).count().collect()
     assert len(hot) == 8 and max(r[1] for r in hot) <= 1.2 * 20000 / 8
+
+
+def test_row_count_raises_the_range_count(spark):
+    from eventide.operators.scan import auto_splits
+
+    df = spark.range(20000).withColumnRenamed("id", "seq")
+    assert len(auto_splits(df, "seq")) == 7
+    assert len(auto_splits(df, "seq", rows_per_range=1000)) >= 15
