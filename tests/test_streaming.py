@@ -300,3 +300,31 @@ def test_processing_time_followups_fire_on_the_clock(spark):
         assert fired == 1
     finally:
         q.stop()
+
+
+def _feed_table(rows):
+    # Made-up broker records for the test: (offset, payload line).
+    return pa.table(
+        {
+            "topic": pa.array(["web.clicks.csv"] * len(rows), pa.string()),
+            "msg_partition": pa.array([0] * len(rows), pa.int32()),
+            "msg_offset": pa.array([r[0] for r in rows], pa.int64()),
+            "msg_key": pa.array([None] * len(rows), pa.binary()),
+            "msg_value": pa.array([r[1].encode() for r in rows], pa.binary()),
+            "msg_time": pa.array([r[0] * 1_000_000 for r in rows], pa.timestamp("us", tz="UTC")),
+        }
+    )
+
+
+def test_user_window_counts_drop_rows_of_closed_windows(spark):
+    lines = ["a,/x,1000", "a,/y,12000", "a,/z,5000", "b,/x,13000", " a , /w , 15000 ,extra", "bad line", "a,/q,99000"]
+    root = scratch()
+    files = [_feed_table([(i, line)]) for i, line in enumerate(lines)]
+    # A redelivered copy of the record at offset 1 counts once.
+    files.insert(3, _feed_table([(1, "a,/y,12000")]))
+    drop_files(f"{root}/in", files)
+    stream = spark.readStream.schema(TABLES["feed_messages"]).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
+    run_available_now(jobs.user_window_counts(stream), f"{root}/out", f"{root}/ck")
+    got = {(r["user"], r["window_start"]): r["count"] for r in spark.read.parquet(f"{root}/out").collect()}
+    # 5000 comes after 12000 closed [0, 10000): dropped.  The last window stays open.
+    assert got == {("a", 0): 1, ("a", 10000): 2, ("b", 10000): 1}
