@@ -96,10 +96,14 @@ def test_allowed_lateness_classes(spark):
     root = scratch()
     drop_files(f"{root}/in", [_clicks_table([r]) for r in rows])
     run_available_now(jobs.classify_late(_stream(spark, f"{root}/in", "click_log")), f"{root}/out", f"{root}/ck")
-    got = {r["ts"]: (r["lateness"], r["total"]) for r in spark.read.parquet(f"{root}/out").collect()}
+    out = spark.read.parquet(f"{root}/out").collect()
+    got = {r["ts"]: (r["lateness"], r["total"]) for r in out if r["ts"] is not None}
     assert got[3000] == ("allowed", 2) and got[4000] == ("allowed", 3)
     assert got[5000][0] == "dropped" and got[6000][0] == "dropped"
     assert got[12000][0] == "on_time" and got[17000][0] == "on_time"
+    fired = sorted((r["window_start"], r["total"]) for r in out if r["lateness"] == "fired")
+    # [0, 10000) emits 1 when it closes, then 2 and 3 for its allowed rows.
+    assert fired == [(0, 1)]
 
 
 def test_dedupe_stream_keeps_each_record_once(spark):
@@ -317,7 +321,8 @@ def _feed_table(rows):
 
 
 def test_user_window_counts_drop_rows_of_closed_windows(spark):
-    lines = ["a,/x,1000", "a,/y,12000", "a,/z,5000", "b,/x,13000", " a , /w , 15000 ,extra", "bad line", "a,/q,99000"]
+    lines = ["a,/x,1000", "a,/y,12000", "a,/z,5000", "b,/x,13000", " a , /w , 15000 ,extra", "bad line",
+             "a,/v,11000", "a,/q,99000"]
     root = scratch()
     files = [_feed_table([(i, line)]) for i, line in enumerate(lines)]
     # A redelivered copy of the record at offset 1 counts once.
@@ -326,5 +331,6 @@ def test_user_window_counts_drop_rows_of_closed_windows(spark):
     stream = spark.readStream.schema(TABLES["feed_messages"]).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
     run_available_now(jobs.user_window_counts(stream), f"{root}/out", f"{root}/ck")
     got = {(r["user"], r["window_start"]): r["count"] for r in spark.read.parquet(f"{root}/out").collect()}
-    # 5000 comes after 12000 closed [0, 10000): dropped.  The last window stays open.
-    assert got == {("a", 0): 1, ("a", 10000): 2, ("b", 10000): 1}
+    # 5000 comes after 12000 closed [0, 10000): dropped.  11000 is older than
+    # 15000 but its window is still open: counted.  The last window stays open.
+    assert got == {("a", 0): 1, ("a", 10000): 3, ("b", 10000): 1}
