@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def compact_json(*cols: str) -> Column:
@@ -19,14 +18,3 @@ def compact_json(*cols: str) -> Column:
 def click_json() -> Column:
     """A click as ``{"ts":..,"url":..,"user":..}``: keys in alphabetical order."""
     return compact_json("ts", "url", "user")
-
-
-# Every field as text, so a quoted or fractional number can be told apart
-# from a valid one before it is cast.
-CLICK_TEXT_FIELDS = T.StructType(
-    [
-        T.StructField("user", T.StringType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("ts", T.StringType()),
-    ]
-)

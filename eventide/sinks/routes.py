@@ -8,8 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def write_partitioned_routes(df: DataFrame, path: str, route: str = "route", fmt: str = "parquet") -> None:
+    """All routes in one pass: one folder per route value (``route=<name>``), no caching."""
+    df.write.mode("append").partitionBy(route).format(fmt).save(path)
+
+
 def write_routes(df: DataFrame, writers: dict[str, Callable[[DataFrame], None]], route: str = "route") -> None:
-    """Write each route's rows with its writer; the input is computed once (persisted)."""
+    """Write each route's rows with its own writer (different sinks per route).
+
+    The input is persisted so it is computed once for all writers; for
+    routes that share one file sink, ``write_partitioned_routes`` needs no
+    cache.
+    """
     df.persist()
     try:
         for name, write in writers.items():
