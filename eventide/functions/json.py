@@ -1,4 +1,4 @@
-"""JSON rendering and decoding of click records."""
+"""JSON rendering of records: compact objects with a fixed key order."""
 
 from __future__ import annotations
 
