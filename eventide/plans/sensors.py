@@ -1,4 +1,4 @@
-"""Water-level sensor queries: jump alerts, count windows, running levels.
+"""Water-level sensor queries: jump alerts, count windows, running levels, hourly summaries.
 
 Readings are taken per sensor in arrival order (``seq``); rows without a
 level are ignored.
@@ -125,3 +125,33 @@ SELECT seq, id, list_sort(list_distinct(seen)) AS levels,
        NOT coalesce(list_contains(before, vc), false) AS new_level
 FROM h
 """
+
+
+def sensor_level_summary(spark: SparkSession, data_dir: str, size_ms: int = 3_600_000) -> DataFrame:
+    """Per sensor per hour of reading time: readings, missing levels, faults (-1), lowest, highest and mean level.
+
+    Faults are excluded from the level statistics; repeated readings count
+    as separate readings.  One aggregation with map-side partial results.
+    """
+    r = read_table(spark, data_dir, "sensor_readings").select("id", "vc", "ts")
+    w = W.assign_tumbling(r, "ts", size_ms)
+    level = F.when(F.col("vc") != -1, F.col("vc"))
+    return w.groupBy("id", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("vc").isNull(), 1)).alias("missing"),
+        F.count(F.when(F.col("vc") == -1, 1)).alias("faults"),
+        F.min(level).alias("min_vc"),
+        F.max(level).alias("max_vc"),
+        F.avg(level).alias("avg_vc"),
+    )
+
+
+SENSOR_LEVEL_SUMMARY_SQL = """
+SELECT id, ts - ((ts % 3600000) + 3600000) % 3600000 AS window_start,
+       ts - ((ts % 3600000) + 3600000) % 3600000 + 3600000 AS window_end,
+       count(*) AS readings, count(*) FILTER (WHERE vc IS NULL) AS missing,
+       count(*) FILTER (WHERE vc = -1) AS faults,
+       min(vc) FILTER (WHERE vc <> -1) AS min_vc, max(vc) FILTER (WHERE vc <> -1) AS max_vc,
+       avg(vc) FILTER (WHERE vc <> -1) AS avg_vc
+FROM sensor_readings GROUP BY 1, 2, 3
+"""

@@ -25,6 +25,7 @@ CASES = [
     (s.sliding_count_window_sums, s.SLIDING_COUNT_WINDOW_SUMS_SQL),
     (s.sensor_top_levels, s.SENSOR_TOP_LEVELS_SQL),
     (s.sensor_distinct_levels, s.SENSOR_DISTINCT_LEVELS_SQL),
+    (s.sensor_level_summary, s.SENSOR_LEVEL_SUMMARY_SQL),
 ]
 
 
