@@ -302,3 +302,48 @@ SELECT "user", make_timestamp(s) AS session_start, make_timestamp(max(r) + 50000
        count(*) AS count
 FROM f GROUP BY "user", s
 """
+
+
+def session_checkout_rate(spark: SparkSession, data_dir: str, gap_ms: int = 5000, size_ms: int = 3_600_000,
+                          basket: str = "/basket", checkout: str = "/checkout") -> DataFrame:
+    """Per hour of session start: sessions, sessions visiting the basket, and those reaching checkout after it.
+
+    A session converts when some checkout click comes after (in ts, then seq
+    order) its first basket click.  Sessions come from the range-split
+    sessionizer; everything after is aggregation.
+    """
+    clicks = _clicks(spark, data_dir).where(F.col("user").isNotNull()).select("user", "url", "ts", "seq")
+    s = W.sessionize(clicks, ["user"], "ts", gap_ms, seq="seq")
+    order = F.struct("ts", "seq")
+    per_session = s.groupBy("user", "session_start").agg(
+        F.min(F.when(F.col("url") == basket, order)).alias("_first_basket"),
+        F.max(F.when(F.col("url") == checkout, order)).alias("_last_checkout"),
+    )
+    converted = F.col("_last_checkout") > F.col("_first_basket")
+    hourly = W.assign_tumbling(per_session, "session_start", size_ms)
+    return (
+        hourly.groupBy("window_start", "window_end")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count("_first_basket").alias("with_basket"),
+            F.count(F.when(converted, 1)).alias("converted"),
+        )
+        # Null for an hour without basket sessions.
+        .withColumn("rate", F.try_divide(F.col("converted"), F.col("with_basket")).cast("double"))
+    )
+
+
+SESSION_CHECKOUT_RATE_SQL = _SESSIONS_CTE + """
+, s AS (
+  SELECT "user", session_start,
+         min(CASE WHEN url = '/basket' THEN (ts, seq) END) AS first_basket,
+         max(CASE WHEN url = '/checkout' THEN (ts, seq) END) AS last_checkout
+  FROM f GROUP BY 1, 2
+)
+SELECT session_start - ((session_start % 3600000) + 3600000) % 3600000 AS window_start,
+       session_start - ((session_start % 3600000) + 3600000) % 3600000 + 3600000 AS window_end,
+       count(*) AS sessions, count(first_basket) AS with_basket,
+       count(*) FILTER (WHERE last_checkout > first_basket) AS converted,
+       count(*) FILTER (WHERE last_checkout > first_basket) / NULLIF(count(first_basket), 0) AS rate
+FROM s GROUP BY 1, 2
+"""

@@ -39,3 +39,9 @@ def test_approx_visitors_within_bound(spark):
     assert len(est) == len(exact)
     for start, _end, uv in exact:
         assert abs(est[start] - uv) <= 0.05 * uv
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_session_checkout_rate(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    assert_same(q.session_checkout_rate(spark, data_dir), data_dir, q.SESSION_CHECKOUT_RATE_SQL)
