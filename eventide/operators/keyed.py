@@ -110,7 +110,7 @@ def _last_assignment_plus_increments(
 def replay_text(cmds: DataFrame, keys: list[str], set_op: str, setnx_op: str, incr_op: str) -> DataFrame:
     """Final text per key after set / set-if-absent / integer increment commands."""
     r = _last_assignment_plus_increments(cmds, keys, [set_op], [setnx_op], [incr_op], "value", "num")
-    base_int = F.coalesce(F.col("_assigned").cast("bigint"), F.lit(0))
+    base_int = F.coalesce(F.col("_assigned").try_cast("bigint"), F.lit(0))
     value = (
         F.when(F.col("_n_increments") == 0, F.col("_assigned"))
         .when(F.col("_has_base"), (base_int + F.col("_increment")).cast("string"))

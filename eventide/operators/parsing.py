@@ -47,7 +47,7 @@ def parse_delimited(df: DataFrame, value: str, fields: list[tuple[str, str]], de
         F.when(F.size(parts) < len(fields), F.lit(f"fewer than {len(fields)} fields")),
     ]
     for i, (name, kind) in enumerate(fields):
-        piece = trim_controls(F.element_at(parts, i + 1))
+        piece = trim_controls(F.try_element_at(parts, F.lit(i + 1)))
         if kind == TEXT:
             typed = piece
         elif kind == INT:

@@ -42,7 +42,7 @@ def drop_redelivered(records: DataFrame, delay: str = "10 minutes") -> DataFrame
     The id is read from the ``id`` header; ids are remembered for ``delay``
     of broker time, which bounds the state.
     """
-    rid = F.filter(F.col("headers"), lambda h: h["key"] == "id")[0]["value"]
+    rid = F.try_element_at(F.filter(F.col("headers"), lambda h: h["key"] == "id"), F.lit(1))["value"]
     with_id = records.withColumn("record_id", F.decode(rid, "UTF-8"))
     if records.isStreaming:
         return with_id.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["record_id"])
