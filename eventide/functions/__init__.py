@@ -1,0 +1 @@
+"""Column expressions and user-function surfaces."""

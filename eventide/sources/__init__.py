@@ -1,0 +1 @@
+"""Readers: parquet tables, text files, broker topics and generated inputs."""

@@ -1,0 +1 @@
+"""Streaming forms: stateful processors and jobs over Structured Streaming inputs."""
