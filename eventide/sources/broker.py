@@ -35,11 +35,14 @@ def read_kafka(
     topics: str,
     streaming: bool = True,
     options: dict[str, str] | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """A Kafka topic from its earliest offset, as broker records.
 
     Streams resume from the offsets stored in their checkpoint, so
-    ``startingOffsets`` only matters on the first run.
+    ``startingOffsets`` only matters on the first run.  Stateful jobs should
+    bound ``max_offsets_per_trigger``: their processors sort one key's rows
+    of a micro-batch.
     """
     reader = spark.readStream if streaming else spark.read
     r = (
@@ -48,6 +51,8 @@ def read_kafka(
         .option("subscribe", topics)
         .option("startingOffsets", "earliest")
     )
+    if streaming and max_offsets_per_trigger:
+        r = r.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for k, v in (options or {}).items():
         r = r.option(k, v)
     return r.load().select(
