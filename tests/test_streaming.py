@@ -334,3 +334,20 @@ def test_user_window_counts_drop_rows_of_closed_windows(spark):
     # 5000 comes after 12000 closed [0, 10000): dropped.  11000 is older than
     # 15000 but its window is still open: counted.  The last window stays open.
     assert got == {("a", 0): 1, ("a", 10000): 3, ("b", 10000): 1}
+
+
+def test_sliding_url_views_stream_matches_batch(spark):
+    from eventide.plans import click_windows
+
+    d = os.path.join(data_root(), "sf0.001")
+    root = scratch()
+    pieces = chunks(pq.read_table(os.path.join(d, "click_log.parquet")), "seq", 3)
+    # A far-future click closes every real window at the end of the input.
+    sentinel = _clicks_table([(10**12, "end-of-input", "/end-of-input", 4 * 10**12)])
+    drop_files(f"{root}/in", pieces + [sentinel])
+    clicks = _stream(spark, f"{root}/in", "click_log").where("url IS NOT NULL")
+    run_available_now(jobs.window_counts(clicks, ["url"], "10 seconds", "5 seconds", delay="3 hours"),
+                      f"{root}/out", f"{root}/ck")
+    got = spark.read.parquet(f"{root}/out").where("url <> '/end-of-input'")
+    want = click_windows.sliding_url_views(spark, d)
+    assert sorted(rows_of_spark(got.select(*want.columns))) == sorted(rows_of_spark(want))
