@@ -351,3 +351,25 @@ def test_sliding_url_views_stream_matches_batch(spark):
     got = spark.read.parquet(f"{root}/out").where("url <> '/end-of-input'")
     want = click_windows.sliding_url_views(spark, d)
     assert sorted(rows_of_spark(got.select(*want.columns))) == sorted(rows_of_spark(want))
+
+
+def test_session_and_visitor_streams_match_batch(spark):
+    from eventide.plans import click_windows
+
+    d = os.path.join(data_root(), "sf0.001")
+    root = scratch()
+    pieces = chunks(pq.read_table(os.path.join(d, "click_log.parquet")), "seq", 3)
+    sentinel = _clicks_table([(10**12, "end-of-input", "/", 4 * 10**12)])
+    drop_files(f"{root}/in", pieces + [sentinel])
+    clicks = _stream(spark, f"{root}/in", "click_log")
+    run_available_now(jobs.session_counts(clicks, delay="3 hours"), f"{root}/s", f"{root}/ck1")
+    got = spark.read.parquet(f"{root}/s").where("user <> 'end-of-input'")
+    want = click_windows.session_counts(spark, d)
+    assert sorted(rows_of_spark(got.select(*want.columns))) == sorted(rows_of_spark(want))
+
+    run_available_now(jobs.visitor_counts(_stream(spark, f"{root}/in", "click_log"), delay="3 hours"),
+                      f"{root}/v", f"{root}/ck2")
+    got_v = {r["window_start"]: (r["pv"], r["uv_est"]) for r in spark.read.parquet(f"{root}/v").collect()}
+    exact = {r["window_start"]: (r["pv"], r["uv"]) for r in click_windows.visitor_ratio(spark, d).collect()}
+    for start, (pv, uv) in exact.items():
+        assert got_v[start][0] == pv and abs(got_v[start][1] - uv) <= 0.05 * uv
