@@ -14,7 +14,7 @@ from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,25 +126,45 @@ def replay_scores(cmds: DataFrame, set_op: str = "zadd", incr_op: str = "zincrby
     return r.select("key", "member", score.cast("double").alias("score"))
 
 
+def byte_prefix(col: str, n: int = 6) -> Column:
+    """The first ``n`` (<= 6) UTF-8 bytes of a string as a number, in the string's byte order.
+
+    Shorter strings are padded with zero bytes, so the number never
+    decreases as strings grow in byte order; strings sharing a prefix tie.
+    Six bytes keep the value exact as a double.
+    """
+    head = F.substring(F.encode(F.col(col), "UTF-8"), 1, n)
+    return F.conv(F.rpad(F.hex(head), 2 * n, "0"), 16, 10).cast("double")
+
+
 def rank_members(scores: DataFrame) -> DataFrame:
     """0-based rank by descending score (ties: member descending) and its mirror.
 
-    The rank is a running count in (-score, member) order per key, from the
-    range-split scan, so a huge ranked set is still ranked by many tasks; the
-    ascending rank is ``size - 1 - rank`` because the two orders are exact
-    reverses.
+    The rank is the number of members with a higher score plus the position
+    among members with the same score.  The first part is a running sum
+    over the key's distinct scores; the second a running count inside each
+    (key, score), with ranges cut on a byte prefix of the member -- so
+    neither a huge ranked set nor a huge group of equal scores sits in one
+    task.  The ascending rank is ``size - 1 - rank``: the two orders are
+    exact reverses.
     """
-    neg = scores.withColumn("_neg_score", -F.col("score"))
-    ranked = running(
-        neg, ["key"], ["_neg_score", F.col("member").desc()], [Measure("_pos", "count")]
+    per_score = scores.groupBy("key", "score").agg(F.count(F.lit(1)).alias("_n"))
+    above = running(
+        per_score.withColumn("_neg_score", -F.col("score")), ["key"], ["_neg_score"],
+        [Measure("_above", "sum", "_n", inclusive=False)],
+    ).select("key", "score", F.coalesce(F.col("_above"), F.lit(0)).alias("_above"))
+    within = running(
+        scores.withColumn("_neg_prefix", -byte_prefix("member")),
+        ["key", "score"],
+        ["_neg_prefix", F.col("member").desc()],
+        [Measure("_pos", "count")],
     )
     sizes = scores.groupBy("key").agg(F.count(F.lit(1)).alias("_size"))
-    return ranked.join(sizes, ["key"]).select(
-        "key",
-        "member",
-        "score",
-        (F.col("_pos") - 1).alias("rank"),
-        (F.col("_size") - F.col("_pos")).alias("asc_rank"),
+    rank = F.col("_above") + F.col("_pos") - 1
+    return (
+        within.join(above, ["key", "score"])
+        .join(sizes, ["key"])
+        .select("key", "member", "score", rank.alias("rank"), (F.col("_size") - 1 - rank).alias("asc_rank"))
     )
 
 

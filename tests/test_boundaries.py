@@ -160,3 +160,19 @@ def test_row_count_raises_the_range_count(spark):
     df = spark.range(20000).withColumnRenamed("id", "seq")
     assert len(auto_splits(df, "seq")) == 7
     assert len(auto_splits(df, "seq", rows_per_range=1000)) >= 15
+
+
+def test_ranks_with_many_ties(spark):
+    from eventide.operators.keyed import byte_prefix, rank_members
+
+    # Made-up ranked set: most members share one score; members differ in case, accents and length.
+    members = ["a", "ab", "abc", "B", "b", "é", "e", "zz", "z", "abé", "", "a b"]
+    rows = [("k", m, 5.0) for m in members] + [("k", "top", 9.0), ("k", "low", 1.0), ("j", "solo", 5.0)]
+    df = spark.createDataFrame(rows, "key string, member string, score double")
+    got = {(r["key"], r["member"]): (r["rank"], r["asc_rank"]) for r in rank_members(df).collect()}
+    ordered = sorted([(s, m.encode()) for _k, m, s in rows if _k == "k"], reverse=True)
+    for pos, (s, m) in enumerate(ordered):
+        assert got[("k", m.decode())] == (pos, len(ordered) - 1 - pos)
+    assert got[("j", "solo")] == (0, 0)
+    vals = [r[0] for r in df.where("key = 'k'").orderBy("member").select(byte_prefix("member")).collect()]
+    assert vals == sorted(vals)
