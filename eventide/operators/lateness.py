@@ -124,34 +124,27 @@ def followup_timers(df: DataFrame, keys: list[str], ts: str, seq: str, delay_ms:
     A follow-up due at ``T``, first registered by row ``r``, fires at the
     first row ``s >= r`` by which some row with time greater than ``T`` has
     arrived.  That is ``max(r, first seq of any row with ts > T)``: a suffix
-    minimum of ``seq`` in descending time order, which the range-split scan
-    computes over the union of rows and timers without a range join.
+    minimum of ``seq`` in descending time order.  Rows are first reduced to
+    one per distinct time (its smallest seq) and due times to distinct
+    values, so equal times -- millions per millisecond on a large feed --
+    never pile into one range of the scan; the answers are joined back on
+    the due time.
     """
     due = (
         df.select(*keys, (F.col(ts) + F.lit(delay_ms)).alias("due_ts"), F.col(seq))
         .groupBy(*keys, "due_ts")
         .agg(F.min(seq).alias("_registered"))
     )
-    points = df.select(
-        (-F.col(ts)).alias("_neg_t"),
-        F.lit(1).alias("_kind"),
-        F.col(seq).alias("_s"),
-        *[F.lit(None).cast("string").alias(k) for k in keys],
-        F.lit(None).cast("bigint").alias("due_ts"),
-        F.lit(None).cast("bigint").alias("_registered"),
+    points = df.groupBy(ts).agg(F.min(seq).alias("_s")).select(
+        (-F.col(ts)).alias("_neg_t"), F.lit(1).alias("_kind"), "_s"
     )
-    timers = due.select(
-        (-F.col("due_ts")).alias("_neg_t"),
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast("bigint").alias("_s"),
-        *keys,
-        "due_ts",
-        "_registered",
+    dues = due.select("due_ts").distinct().select(
+        (-F.col("due_ts")).alias("_neg_t"), F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("_s")
     )
-    both = points.unionByName(timers)
-    scanned = running(both, [], ["_neg_t", "_kind"], [Measure("_first_after", "min", "_s")])
+    scanned = running(points.unionByName(dues), [], ["_neg_t", "_kind"], [Measure("_first_after", "min", "_s")])
+    answers = scanned.where(F.col("_kind") == 0).select((-F.col("_neg_t")).alias("due_ts"), "_first_after")
     fired_at = F.greatest(F.col("_registered"), F.col("_first_after"))
-    return scanned.where(F.col("_kind") == 0).select(
+    return due.join(answers, ["due_ts"]).select(
         *keys,
         "due_ts",
         F.col("_first_after").isNotNull().alias("fired"),
