@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.ordered import walk_groups
+from eventide.session import cut_lineage
 from eventide.operators.scan import BUCKET, Measure, auto_splits, order_splits, running, with_range
 
 
@@ -100,7 +101,8 @@ def running_distinct(df: DataFrame, key: str, seq: str, value: str,
     """
     first = df.groupBy(key, value).agg(F.min(seq).alias("_first_seq"))
     flagged = df.join(first, [key, value]).withColumn("new_level", F.col(seq) == F.col("_first_seq"))
-    ranged = _ranged(flagged.drop("_first_seq"), seq, n_buckets)
+    # The flagged rows feed the split, summary and finishing passes.
+    ranged = _ranged(cut_lineage(flagged.drop("_first_seq")), seq, n_buckets)
     part = [key, BUCKET]
     new_value = F.when(F.col("new_level"), F.col(value))
     summary = ranged.groupBy(*part).agg(F.collect_list(new_value).alias("_range_new"))

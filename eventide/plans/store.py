@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import keyed as K
+from eventide.session import cut_lineage
 from eventide.sources.tables import read_table
 
 
@@ -154,8 +155,12 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final score and both ranks of every member of every ranked set."""
-    return K.rank_members(_scores(spark, data_dir))
+    """Final score and both ranks of every member of every ranked set.
+
+    The replayed scores feed several ranking passes, so they are written to
+    the checkpoint folder once instead of replaying the commands each time.
+    """
+    return K.rank_members(cut_lineage(_scores(spark, data_dir)))
 
 
 _SCORES_CTE = """
