@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.hashing import SpanHasher, mix, sliding_min, text_slices
+from eventide.llm.storage import free_shuffles
+from eventide.session import cut_lineage
 
 #: Stands in for a null document id: such documents come after all others.
 LAST_ID = (1 << 63) - 1
@@ -239,7 +241,12 @@ def with_copied_spans(docs: DataFrame, id_col: str, text_col: str, symbols: Symb
     rows = texts.select("key", "text").mapInArrow(_first_level(symbols, size, anchors[0]), _ROWS)
     found, before = F.col("block"), anchors[0]
     for anchor in (*anchors[1:], size):
-        open_texts = texts.join(_judge(rows, found), "key")
+        verdicts = _judge(rows, found)
+        if before:
+            # The first level moves most rows; the others need not keep its files.
+            verdicts = cut_lineage(verdicts)
+            free_shuffles(docs.sparkSession)
+        open_texts = texts.join(verdicts, "key")
         rows = open_texts.mapInArrow(_next_level(symbols, size, before, anchor), _ROWS)
         found, before = F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("last").cast("long")), None
     return texts.join(_judge(rows, found), "key", "left").select("id", "text", "copied")

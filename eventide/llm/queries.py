@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import relative_lz, suffix_dedup
+from eventide.llm import part_enum, relative_lz, robust_outliers, suffix_dedup
 from eventide.session import prepare, table_path
 
 
@@ -30,3 +30,15 @@ def copied_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more on four-word shingles."""
+    return part_enum.group_similar(_table(spark, data_dir, "documents"), shingle=4, percent=85).select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id")
+    )
+
+
+def ordinary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have the statistics of ordinary text in their language and source."""
+    return robust_outliers.flag_outliers(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")

@@ -7,7 +7,7 @@ files, so only sampled suffixes are sorted: those at content-defined anchors
 through a priority queue, brings equal prefixes together and carries the
 earliest document among them; the suffixes around an anchor take their verdict
 from it.  Suffixes whose surroundings still differ recurse with a longer common
-prefix (16, 32, then ``min_bytes`` bytes).  Shards may be far larger than memory.
+prefix (20, 32, then ``min_bytes`` bytes).  Shards may be far larger than memory.
 """
 
 from __future__ import annotations
@@ -66,5 +66,5 @@ def drop_copied_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
-    anchors = tuple(x for x in (16, 32) if x < min_bytes) or (max(1, min_bytes // 2),)
+    anchors = tuple(x for x in (20, 32) if x < min_bytes) or (max(1, min_bytes // 2),)
     return with_copied_spans(docs, id_col, text_col, _bytes, min_bytes, anchors).mapInArrow(_cut(min_bytes), _OUT)
