@@ -179,7 +179,7 @@ def flag_outliers(
     id_col: str = "doc_id",
     text_col: str = "text",
     group_cols: tuple[str, ...] = ("lang", "source"),
-    max_distance: float = 6.0,
+    max_distance: float = 10.0,
 ) -> DataFrame:
     """Counts of every document and whether its statistics are those of ordinary text.
 
