@@ -90,12 +90,15 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = end
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the index of each row's first word (one more at the end)."""
+def find_words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the index of each row's first word (one more at the end).
+
+    ``apart`` tells which bytes separate words.
+    """
     if not data.size:
         none = np.zeros(0, dtype=np.int64)
         return none, none, np.zeros(offsets.size, dtype=np.int64)
-    inside = ~BLANK[data]
+    inside = ~apart[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from eventide.llm.blocks import LAST_ID
 from eventide.llm.components import connected_components
 from eventide.llm.hashing import SpanHasher, find_words, mix, owners, text_slices, word_codes
+from eventide.llm.storage import free_shuffles
 from eventide.session import cut_lineage
 
 #: Spare partitions: a shared signature exists even if so many of the untouched partitions hold no shingle.
@@ -36,6 +37,8 @@ SPARE = 2
 CELLS = 256
 #: Members of a bucket compared in one go; a larger bucket is cut into pairs of such blocks.
 BLOCK = 1000
+#: Up to so many document ids (16 MB) are broadcast to pick texts; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,36 +138,36 @@ def signatures(row: np.ndarray, values: np.ndarray, sizes: np.ndarray, similarit
 def _sign(size: int, similarity: float):
     """Signatures of a task's distinct sets; those shared within the batch are marked so.
 
-    A signature shared by many sets costs its partition one row per batch.
+    A signature shared by many sets costs its partition one row per batch.  The
+    column ``sign`` is filled only where ``slot`` is not the signature itself.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signs, prints = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-            for _, data, offsets in text_slices(batch["text"]):
+            ids = batch["id"].to_numpy()
+            parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+            for start, data, offsets in text_slices(batch["text"]):
                 row, values = shingle_sets(data, offsets, size)
                 sizes, fingerprint = _fingerprints(row, values, offsets.size - 1)
-                _, once = np.unique(fingerprint, return_index=True)
                 first = np.zeros(sizes.size, dtype=bool)
-                first[once] = True
+                first[np.unique(fingerprint, return_index=True)[1]] = True
                 kept = first[row]
                 of, signed = signatures(row[kept], values[kept], np.where(first, sizes, 0), similarity)
-                signs.append(signed)
-                prints.append(fingerprint[of])
-            sign, fingerprint = np.concatenate(signs), np.concatenate(prints)
+                parts.append((signed, fingerprint[of], ids[start + of]))
+            sign, fingerprint, owner = (np.concatenate(x) for x in zip(*parts, strict=True))
             order = np.lexsort((fingerprint, sign))
-            sign, fingerprint = sign[order], fingerprint[order]
+            sign, fingerprint, owner = sign[order], fingerprint[order], owner[order]
             new = np.ones(sign.size, dtype=bool)
             new[1:] = (sign[1:] != sign[:-1]) | (fingerprint[1:] != fingerprint[:-1])
-            sign, fingerprint = sign[new], fingerprint[new]
+            sign, owner = sign[new], owner[new]
             begins = np.ones(sign.size + 1, dtype=bool)
             begins[1:-1] = sign[1:] != sign[:-1]
-            shared = ~(begins[:-1] & begins[1:])
-            asks = begins[:-1]
-            slot = np.concatenate([sign[asks], mix(fingerprint[shared] ^ sign[shared])])
-            columns = [slot, np.concatenate([sign[asks], sign[shared]]), np.concatenate([fingerprint[asks], fingerprint[shared]])]
+            asks, shared = begins[:-1], ~(begins[:-1] & begins[1:])
+            slot = np.concatenate([sign[asks], mix(sign[shared] ^ mix(owner[shared].astype(np.uint64)))])
+            named = np.concatenate([np.zeros(asks.sum(), np.uint64), sign[shared]])
             marks = np.repeat([False, True], [asks.sum(), shared.sum()])
-            yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in columns), pa.array(marks)], names=["slot", "sign", "print", "shared"])
+            columns = [slot.view(np.int64), named.view(np.int64), np.concatenate([owner[asks], owner[shared]]), marks]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["slot", "sign", "id", "shared"])
 
     return run
 
@@ -185,13 +188,30 @@ def _read_sets(size: int):
     return run
 
 
-def _may_link(sizes: np.ndarray, cells: np.ndarray, i: int, others: np.ndarray, similarity: float) -> np.ndarray:
-    """Which of ``others`` can be similar to member ``i``: no true link is turned away."""
-    total = sizes[others] + sizes[i]
-    most = (1 - similarity) / (1 + similarity) * total + 1e-6
-    others, most = others[np.abs(sizes[others] - sizes[i]) <= most], most[np.abs(sizes[others] - sizes[i]) <= most]
-    apart = np.abs(cells[others] - cells[i]).sum(axis=1, dtype=np.int64)
-    return others[apart <= most]
+def _may_link(size: np.ndarray, cells: np.ndarray, sizes: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether sets can be similar, by size and histogram: no true link is turned away."""
+    most = (1 - similarity) / (1 + similarity) * (sizes + size) + 1e-6
+    maybe = np.abs(sizes - size) <= most
+    apart = np.abs(others[maybe] - (cells if cells.ndim == 1 else cells[maybe])).sum(axis=1, dtype=np.int64)
+    maybe[maybe] = apart <= most[maybe]
+    return maybe
+
+
+def _histograms(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column), dtype=np.uint8).reshape(-1, CELLS).astype(np.int16)
+
+
+def _sift(similarity: float):
+    """Drops pairs that cannot be similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [batch[c].to_numpy() for c in ("n_a", "n_b")]
+            cells = [_histograms(batch[c].to_pylist()) for c in ("cells_a", "cells_b")]
+            kept = pa.array(_may_link(sizes[0], cells[0], sizes[1], cells[1], similarity))
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(kept), batch["b"].filter(kept)], names=["a", "b"])
+
+    return run
 
 
 def _compare(similarity: float):
@@ -199,14 +219,14 @@ def _compare(similarity: float):
 
     def pairs(table: dict[str, np.ndarray], start: int, end: int) -> Iterator[tuple[int, int]]:
         sizes, component, side = (table[k][start:end] for k in ("n", "component", "side"))
-        cells = np.frombuffer(b"".join(table["cells"][start:end]), dtype=np.uint8).reshape(-1, CELLS).astype(np.int16)
+        cells = _histograms(table["cells"][start:end])
         both = table["i"][start] != table["j"][start]
         for i in range(end - start - 1):
             rest = np.arange(i + 1, end - start)
             rest = rest[component[rest] != component[i]]
             if both:
                 rest = rest[side[rest] != side[i]]
-            for j in _may_link(sizes, cells, i, rest, similarity) if rest.size else ():
+            for j in rest[_may_link(sizes[i], cells[i], sizes[rest], cells[rest], similarity)]:
                 yield table["print"][start + i], table["print"][start + j]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,11 +259,16 @@ def _compare(similarity: float):
 
 def _verify(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Of candidate pairs of fingerprints, those whose sets are similar enough, by exact count."""
+    for side in ("a", "b"):
+        known = sets.select(F.col("print").alias(side), F.col("n").alias(f"n_{side}"), F.col("cells").alias(f"cells_{side}"))
+        pairs = pairs.join(known, side)
+    pairs = cut_lineage(pairs.mapInArrow(_sift(percent / 100), "a long, b long"))
     # Only the sets that a pair names are read again, one document for each.
     named = pairs.select(F.col("a").alias("print")).union(pairs.select("b")).distinct()
-    chosen = sets.join(named, "print").select("id").distinct()
-    read = texts.join(chosen, "id").select("text").mapInArrow(_read_sets(size), "print long, shingles array<long>")
-    content = cut_lineage(read.dropDuplicates(["print"]))
+    chosen = cut_lineage(sets.join(named, "print").select("id").distinct())
+    few = chosen.count() <= BROADCAST_IDS
+    read = texts.join(F.broadcast(chosen) if few else chosen, "id").select("text")
+    content = cut_lineage(read.mapInArrow(_read_sets(size), "print long, shingles array<long>"))
     a = content.select(F.col("print").alias("a"), F.col("shingles").alias("of_a"))
     b = content.select(F.col("print").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -270,19 +295,22 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # One document stands for all with the same set.
     sets = described.where("n > 0").groupBy("print").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("cells").alias("cells"))
     bucket = Window.partitionBy("slot")
-    signed = texts.select("text").mapInArrow(_sign(shingle, similarity), "slot long, sign long, print long, shared boolean")
-    members = cut_lineage(
+    signed = texts.mapInArrow(_sign(shingle, similarity), "slot long, sign long, id long, shared boolean")
+    shared = (
         signed.repartition("slot")
-        .select("sign", "print", "shared", F.min("print").over(bucket).alias("low"), F.max("print").over(bucket).alias("high"))
+        .select("*", F.min("id").over(bucket).alias("low"), F.max("id").over(bucket).alias("high"))
         .where("shared or low < high")
-        .select("sign", "print")
-        .distinct()
+        .select(F.when(F.col("shared"), F.col("sign")).otherwise(F.col("slot")).alias("sign"), "id")
     )
+    members = cut_lineage(shared.join(described.select("id", "print"), "id").select("sign", "print").distinct())
+    del signed, shared
+    free_shuffles(docs.sparkSession)
     known = sets.select("print", "n", "cells")
     # First, every member against one of its bucket.
     hubs = members.groupBy("sign").agg(F.min("print").alias("hub"))
     stars = members.join(hubs, "sign").where("hub < print").select(F.col("hub").alias("a"), F.col("print").alias("b")).distinct()
     links = cut_lineage(_verify(stars, texts, sets, shingle, percent))
+    free_shuffles(docs.sparkSession)
     # Then the members of different components.
     groups = connected_components(links)
     placed = members.join(groups, members["print"] == groups["node"], "left").select("sign", "print", F.coalesce("component", "print").alias("component"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm import part_enum, relative_lz, robust_outliers, suffix_dedup
+from eventide.llm import containment, mixing, part_enum, quality_classifier, relative_lz, robust_outliers, suffix_dedup
 from eventide.session import prepare, table_path
 
 
@@ -42,3 +42,32 @@ def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordinary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents have the statistics of ordinary text in their language and source."""
     return robust_outliers.flag_outliers(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def leaked_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a test item, with the item and the share of it that it has."""
+    found = containment.match_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(F.col("row.doc_id").alias("doc_id"), F.explode("matches").alias("match")).select(
+        "doc_id", F.col("match.item").alias("item_id"), F.col("match.containment").alias("containment")
+    )
+
+
+def cycle_weights(sources: DataFrame) -> DataFrame:
+    """Weights 5, 2, 1, repeating, by source name in code point order, documents without a source last."""
+    position = F.row_number().over(Window.orderBy(F.col("name").asc_nulls_last())) - 1
+    return sources.withColumn("weight", F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), position % 3 + 1))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, none more than three times."""
+    mixed = mixing.mix_sources(_table(spark, data_dir, "documents"), cycle_weights, max_epochs=3)
+    return mixed.select(F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all documents; a third of the labels, by a hash of the id, is held out."""
+    held_out = F.crc32(F.col("id").cast("string")) % 3 == 1
+    scored = quality_classifier.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), train=~held_out)
+    return scored.select(
+        F.col("id").alias("doc_id"), held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -20,7 +20,6 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
 
-def _repeated_words(codes: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
+def repeated_words(codes: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
     """Per row, words in a window of ``window`` words that its text has twice or more."""
     row = owners(bounds)
     runs = SpanHasher(codes).runs(window)
@@ -48,7 +47,7 @@ def _repeated_words(codes: np.ndarray, bounds: np.ndarray, window: int) -> np.nd
     return np.bincount(row[np.cumsum(cover[:-1]) > 0], minlength=bounds.size - 1)
 
 
-def _repeated_lines(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def repeated_lines(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per row, lines with a word that equal an earlier line of the text."""
     breaks = np.flatnonzero(data == 0x0A)
     starts = np.concatenate([offsets[:-1], breaks + 1])
@@ -75,7 +74,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes = word_codes(data, starts, ends)
             parts.append(
                 np.column_stack(
-                    [np.diff(bounds), np.diff(sums[offsets], axis=0), _repeated_lines(data, offsets), _repeated_words(codes, bounds, 5)]
+                    [np.diff(bounds), np.diff(sums[offsets], axis=0), repeated_lines(data, offsets), repeated_words(codes, bounds, 5)]
                 )
             )
         counts = np.concatenate(parts) if parts else np.zeros((0, len(COUNTS)), dtype=np.int64)
