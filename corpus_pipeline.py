@@ -1,12 +1,71 @@
-"""Prepare a text corpus for training: stages from raw documents to a weighted mix."""
+"""Prepare a text corpus for training: stages from raw documents to a weighted mix.
+
+Each stage takes the documents that its predecessor kept and all but the last
+return the columns of ``documents``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from eventide.llm.containment import match_items
+from eventide.llm.mixing import mix_sources
+from eventide.llm.part_enum import group_similar
+from eventide.llm.queries import cycle_weights
+from eventide.llm.relative_lz import drop_copied_passages
+from eventide.llm.robust_outliers import flag_outliers
 from eventide.session import fresh_path, prepare, table_path
 
-STAGES = []
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents as a struct ``row`` under a ``key`` that only equal rows share."""
+    return docs.select(F.xxhash64(*docs.columns).alias("key"), F.struct("*").alias("row"))
+
+
+def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents whose statistics are not those of ordinary text."""
+    keyed = _keyed(docs)
+    judged = flag_outliers(keyed.select("key", "row.text", "row.lang", "row.source"), id_col="key")
+    return keyed.join(judged.where("kept").select(F.col("id").alias("key")), "key", "left_semi").select("row.*")
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of every group of near copies."""
+    keyed = _keyed(docs)
+    groups = group_similar(keyed.select("key", "row.text"), id_col="key", shingle=5, percent=80)
+    first = keyed.join(groups.where("id = component").select(F.col("id").alias("key")), "key", "left_semi")
+    # Equal rows share a key; one of them stays.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return first.withColumn("copy", copy).where("copy = 1").select("row.*")
+
+
+def copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 50 words or more that an earlier document has."""
+    found = drop_copied_passages(docs, min_words=50, carry=True)
+    changed = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
+    return found.select(*(changed.get(c, F.col("row")[c] if c != "text" else None).alias(c) for c in docs.columns))
+
+
+def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that contain a test item."""
+    items = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    return match_items(docs, items).where(F.size("matches") == 0).select("row.*")
+
+
+def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """How often each document enters the training mix; those that never do are left out."""
+    mixed = mix_sources(docs, cycle_weights, max_epochs=3)
+    return mixed.where("copies > 0").select("row.*", "copies", F.col("size").alias("n_words"), "taken")
+
+
+STAGES = [
+    ("quality_rules", quality_rules),
+    ("near_duplicates", near_duplicates),
+    ("copied_passages", copied_passages),
+    ("decontamination", decontamination),
+    ("source_mix", source_mix),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -228,16 +228,17 @@ def _judge(rows: DataFrame, found: Column) -> DataFrame:
     )
 
 
-def with_copied_spans(docs: DataFrame, id_col: str, text_col: str, symbols: Symbols, size: int, anchors: tuple[int, ...]) -> DataFrame:
+def with_copied_spans(docs: DataFrame, id_col: str, text_col: str, symbols: Symbols, size: int, anchors: tuple[int, ...], carry: bool = False) -> DataFrame:
     """Each document with the spans of windows that a document with a smaller id has too.
 
     Returns ``id``, ``text`` and ``copied``, an array of longs, each the first
     and last window start of a span (``first << 32 | last``), null if there is
-    none; spans may touch.  Rows with a null id come after all others, and rows
+    none; spans may touch.  With ``carry``, ``row`` holds the other columns.  Rows with a null id come after all others, and rows
     with equal ids never count as copies of one another.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    texts = texts.select("id", F.coalesce("id", F.lit(LAST_ID)).alias("key"), "text")
+    rest = [F.struct(*(c for c in docs.columns if c != text_col)).alias("row")] if carry else []
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *rest)
+    texts = texts.select("*", F.coalesce("id", F.lit(LAST_ID)).alias("key"))
     rows = texts.select("key", "text").mapInArrow(_first_level(symbols, size, anchors[0]), _ROWS)
     found, before = F.col("block"), anchors[0]
     for anchor in (*anchors[1:], size):
@@ -249,7 +250,7 @@ def with_copied_spans(docs: DataFrame, id_col: str, text_col: str, symbols: Symb
         open_texts = texts.join(verdicts, "key")
         rows = open_texts.mapInArrow(_next_level(symbols, size, before, anchor), _ROWS)
         found, before = F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("last").cast("long")), None
-    return texts.join(_judge(rows, found), "key", "left").select("id", "text", "copied")
+    return texts.join(_judge(rows, found), "key", "left").select("id", "text", "copied", *(["row"] if carry else []))
 
 
 def covered(copied: list[int] | None, size: int) -> list[tuple[int, int]]:

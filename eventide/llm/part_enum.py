@@ -37,6 +37,8 @@ SPARE = 2
 CELLS = 256
 #: Members of a bucket compared in one go; a larger bucket is cut into pairs of such blocks.
 BLOCK = 1000
+#: Signatures that a task settles among themselves in one go.
+SIGNATURES = 1 << 19
 #: Up to so many document ids (16 MB) are broadcast to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -138,14 +140,13 @@ def signatures(row: np.ndarray, values: np.ndarray, sizes: np.ndarray, similarit
 def _sign(size: int, similarity: float):
     """Signatures of a task's distinct sets; those shared within the batch are marked so.
 
-    A signature shared by many sets costs its partition one row per batch.  The
+    A signature shared by many sets costs its partition one row per such part.  The
     column ``sign`` is filled only where ``slot`` is not the signature itself.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["id"].to_numpy()
-            parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+            ids, parts, held = batch["id"].to_numpy(), [], 0
             for start, data, offsets in text_slices(batch["text"]):
                 row, values = shingle_sets(data, offsets, size)
                 sizes, fingerprint = _fingerprints(row, values, offsets.size - 1)
@@ -154,20 +155,28 @@ def _sign(size: int, similarity: float):
                 kept = first[row]
                 of, signed = signatures(row[kept], values[kept], np.where(first, sizes, 0), similarity)
                 parts.append((signed, fingerprint[of], ids[start + of]))
-            sign, fingerprint, owner = (np.concatenate(x) for x in zip(*parts, strict=True))
-            order = np.lexsort((fingerprint, sign))
-            sign, fingerprint, owner = sign[order], fingerprint[order], owner[order]
-            new = np.ones(sign.size, dtype=bool)
-            new[1:] = (sign[1:] != sign[:-1]) | (fingerprint[1:] != fingerprint[:-1])
-            sign, owner = sign[new], owner[new]
-            begins = np.ones(sign.size + 1, dtype=bool)
-            begins[1:-1] = sign[1:] != sign[:-1]
-            asks, shared = begins[:-1], ~(begins[:-1] & begins[1:])
-            slot = np.concatenate([sign[asks], mix(sign[shared] ^ mix(owner[shared].astype(np.uint64)))])
-            named = np.concatenate([np.zeros(asks.sum(), np.uint64), sign[shared]])
-            marks = np.repeat([False, True], [asks.sum(), shared.sum()])
-            columns = [slot.view(np.int64), named.view(np.int64), np.concatenate([owner[asks], owner[shared]]), marks]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["slot", "sign", "id", "shared"])
+                held += signed.size
+                if held > SIGNATURES:
+                    yield settle(parts)
+                    parts, held = [], 0
+            if parts:
+                yield settle(parts)
+
+    def settle(parts: list[tuple]) -> pa.RecordBatch:
+        sign, fingerprint, owner = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.lexsort((fingerprint, sign))
+        sign, fingerprint, owner = sign[order], fingerprint[order], owner[order]
+        new = np.ones(sign.size, dtype=bool)
+        new[1:] = (sign[1:] != sign[:-1]) | (fingerprint[1:] != fingerprint[:-1])
+        sign, owner = sign[new], owner[new]
+        begins = np.ones(sign.size + 1, dtype=bool)
+        begins[1:-1] = sign[1:] != sign[:-1]
+        asks, shared = begins[:-1], ~(begins[:-1] & begins[1:])
+        slot = np.concatenate([sign[asks], mix(sign[shared] ^ mix(owner[shared].astype(np.uint64)))])
+        named = np.concatenate([np.zeros(asks.sum(), np.uint64), sign[shared]])
+        marks = np.repeat([False, True], [asks.sum(), shared.sum()])
+        columns = [slot.view(np.int64), named.view(np.int64), np.concatenate([owner[asks], owner[shared]]), marks]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["slot", "sign", "id", "shared"])
 
     return run
 
@@ -214,11 +223,14 @@ def _sift(similarity: float):
     return run
 
 
-def _compare(similarity: float):
-    """Pairs of different components in a bucket that can be similar.  Rows come sorted by bucket and block pair."""
+def _compare(similarity: float, forest: bool):
+    """Pairs of different components in a bucket that can be similar.  Rows come sorted by bucket and block pair.
+
+    With ``forest``, only so many pairs as would join the bucket's components if all were similar.
+    """
 
     def pairs(table: dict[str, np.ndarray], start: int, end: int) -> Iterator[tuple[int, int]]:
-        sizes, component, side = (table[k][start:end] for k in ("n", "component", "side"))
+        sizes, side, component = table["n"][start:end], table["side"][start:end], table["component"][start:end].copy()
         cells = _histograms(table["cells"][start:end])
         both = table["i"][start] != table["j"][start]
         for i in range(end - start - 1):
@@ -227,7 +239,10 @@ def _compare(similarity: float):
             if both:
                 rest = rest[side[rest] != side[i]]
             for j in rest[_may_link(sizes[i], cells[i], sizes[rest], cells[rest], similarity)]:
-                yield table["print"][start + i], table["print"][start + j]
+                if component[j] != component[i]:
+                    yield table["print"][start + i], table["print"][start + j]
+                    if forest:
+                        component[component == component[j]] = component[i]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -311,17 +326,19 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     stars = members.join(hubs, "sign").where("hub < print").select(F.col("hub").alias("a"), F.col("print").alias("b")).distinct()
     links = cut_lineage(_verify(stars, texts, sets, shingle, percent))
     free_shuffles(docs.sparkSession)
-    # Then the members of different components.
+    # Then the members of different components: first a few pairs that would join them, then all that are left.
+    for forest in (True, False):
+        groups = connected_components(links)
+        placed = members.join(groups, members["print"] == groups["node"], "left").select("sign", "print", F.coalesce("component", "print").alias("component"))
+        mixed = placed.groupBy("sign").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+        cut = placed.join(mixed.select("sign", blocks.alias("blocks")), "sign").join(known, "print").withColumn("side", F.pmod("print", "blocks").cast("int"))
+        cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        cut = cut.select("sign", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "print", "component", "n", "cells")
+        pairs = cut.repartition("sign", "i", "j").sortWithinPartitions("sign", "i", "j").mapInArrow(_compare(similarity, forest), "a long, b long")
+        pairs = cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        links = cut_lineage(links.union(_verify(pairs, texts, sets, shingle, percent)))
     groups = connected_components(links)
-    placed = members.join(groups, members["print"] == groups["node"], "left").select("sign", "print", F.coalesce("component", "print").alias("component"))
-    mixed = placed.groupBy("sign").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    cut = placed.join(mixed.select("sign", blocks.alias("blocks")), "sign").join(known, "print").withColumn("side", F.pmod("print", "blocks").cast("int"))
-    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cut = cut.select("sign", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "print", "component", "n", "cells")
-    rest = cut.repartition("sign", "i", "j").sortWithinPartitions("sign", "i", "j").mapInArrow(_compare(similarity), "a long, b long")
-    rest = cut_lineage(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = connected_components(links.union(_verify(rest, texts, sets, shingle, percent)))
     # Fingerprint groups to the smallest document id in them.
     placed = sets.join(groups, sets["print"] == groups["node"], "left").select("print", "id", F.coalesce("component", "print").alias("group"))
     smallest = placed.groupBy("group").agg(F.min("id").alias("component"))

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm import containment, mixing, part_enum, quality_classifier, relative_lz, robust_outliers, suffix_dedup
+from eventide.llm import (
+    containment,
+    host_reputation,
+    mixing,
+    part_enum,
+    quality_classifier,
+    relative_lz,
+    robust_outliers,
+    suffix_dedup,
+    text_density,
+    unigram_tokens,
+)
 from eventide.session import prepare, table_path
 
 
@@ -71,3 +82,39 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         F.col("id").alias("doc_id"), held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+#: Hosts and path prefixes that are decided by hand.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by rule or by the labelled quality of its host's pages.
+
+    A page's path ends in the number of the document that it shows, whose quality
+    label is the page's outcome.
+    """
+    pages, labels = _table(spark, data_dir, "pages"), _table(spark, data_dir, "labels")
+    number = F.regexp_extract(host_reputation.split_url(F.col("url"))[1], r"/([0-9]{1,18})(?:/|\.html)?$", 1)
+    shown = pages.select("page_id", "url", F.when(number != "", number).cast("long").alias("shown"))
+    known = labels.groupBy(F.col("doc_id").alias("shown")).agg(F.max("quality").alias("good"))
+    outcomes = shown.join(known, "shown", "left")
+    return host_reputation.judge_urls(outcomes, F.col("good"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under a unigram model with the pieces of a public vocabulary."""
+    vocabulary = unigram_tokens.Vocabulary.from_model_file(unigram_tokens.default_model())
+    return unigram_tokens.count_tokens(_table(spark, data_dir, "documents"), vocabulary).withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = text_density.extract_text(_table(spark, data_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))

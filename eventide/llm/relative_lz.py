@@ -49,12 +49,13 @@ def _cut(min_words: int):
                     out["kept"].append(b"".join(kept).decode())
             kinds = (pa.int64(), pa.int64(), pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()})), pa.string())
             columns = [pa.array(v, type=kind) for v, kind in zip(out.values(), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["id"], *columns], names=["id", *out])
+            rest = [n for n in batch.schema.names if n == "row"]
+            yield pa.RecordBatch.from_arrays([batch["id"], *columns, *(batch[n] for n in rest)], names=["id", *out, *rest])
 
     return run
 
 
-def drop_copied_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
+def drop_copied_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50, carry: bool = False) -> DataFrame:
     """Cut every passage of ``min_words`` words or more that starts in an earlier document.
 
     A word (characters other than ASCII white space) goes if some window of
@@ -65,9 +66,10 @@ def drop_copied_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Null and empty texts have no words and give an empty ``kept``.  A null id
     comes after all others; rows with equal ids are no copies of one another.
-    Other columns are not read.
+    Other columns are read only with ``carry``, which adds them as a struct ``row``.
     """
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
-    spans = with_copied_spans(docs, id_col, text_col, _words, min_words, (min(8, min_words - 1),))
-    return spans.mapInArrow(_cut(min_words), _OUT)
+    spans = with_copied_spans(docs, id_col, text_col, _words, min_words, (min(8, min_words - 1),), carry)
+    row = f", row {spans.schema['row'].dataType.simpleString()}" if carry else ""
+    return spans.mapInArrow(_cut(min_words), _OUT + row)
