@@ -284,6 +284,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, perc
     few = chosen.count() <= BROADCAST_IDS
     read = texts.join(F.broadcast(chosen) if few else chosen, "id").select("text")
     content = cut_lineage(read.mapInArrow(_read_sets(size), "print long, shingles array<long>"))
+    free_shuffles(texts.sparkSession)
     a = content.select(F.col("print").alias("a"), F.col("shingles").alias("of_a"))
     b = content.select(F.col("print").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -338,6 +339,8 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         pairs = cut.repartition("sign", "i", "j").sortWithinPartitions("sign", "i", "j").mapInArrow(_compare(similarity, forest), "a long, b long")
         pairs = cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         links = cut_lineage(links.union(_verify(pairs, texts, sets, shingle, percent)))
+        del groups, placed, mixed, cut, pairs
+        free_shuffles(docs.sparkSession)
     groups = connected_components(links)
     # Fingerprint groups to the smallest document id in them.
     placed = sets.join(groups, sets["print"] == groups["node"], "left").select("print", "id", F.coalesce("component", "print").alias("group"))

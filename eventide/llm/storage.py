@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import SparkSession
 
@@ -14,5 +15,8 @@ def free_shuffles(spark: SparkSession) -> None:
     refers to their plan, which may otherwise happen long after the next step has
     filled the disks.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    # The listeners still hold the plan for a moment, and the files go in the background.
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.7)
