@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.storage import join_groups
 from eventide.session import cut_lineage
 
 #: Hash ranges per source whose sizes are summed; only documents of one range are put in order.
@@ -64,7 +65,7 @@ def _cut(rows: DataFrame, plan: DataFrame, step: int) -> DataFrame:
     """One more cut per source: documents that fit into its room, in hash order, as long as their sum fits."""
     room = F.col(f"room{step}")
     bucket = F.shiftright("draw", 64 - _RANGES_BITS)
-    left = rows.join(plan, "source").where((F.col("size") > 0) & (F.col("size") <= room) & ~_taken(step)).select("source", "size", "draw", room.alias("room"), bucket.alias("bucket"))
+    left = join_groups(rows, plan, "source").where((F.col("size") > 0) & (F.col("size") <= room) & ~_taken(step)).select("source", "size", "draw", room.alias("room"), bucket.alias("bucket"))
     ordered = Window.partitionBy("source").orderBy("bucket")
     sums = left.groupBy("source", "bucket").agg(F.sum("size").alias("sum"), F.max("draw").alias("last"), F.first("room").alias("room"))
     sums = sums.withColumn("upto", F.sum("sum").over(ordered))
@@ -92,7 +93,6 @@ def mix_sources(
     source_col: str = "source",
     max_epochs: int = 3,
     seed: int = 17,
-    broadcast_rows: int = 100_000,
 ) -> DataFrame:
     """How often each document enters the mix.
 
@@ -103,8 +103,7 @@ def mix_sources(
     (``size * copies``).  The result depends on the seed and the documents alone.
 
     Null and empty texts have size 0; they are copied as often as their source is
-    taken whole.  Rows that repeat an id and text are drawn together.  The plan of
-    up to ``broadcast_rows`` sources is broadcast; a larger one is joined.
+    taken whole.  Rows that repeat an id and text are drawn together.
     """
     key = F.to_json(F.array(F.col(source_col).cast("string")))
     draw = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
@@ -120,12 +119,12 @@ def mix_sources(
     for step in range(_PASSES):
         plan = _cut(rows, plan, step)
     # The smallest document left over goes in as well if that comes nearer to the target.
-    left = rows.join(plan, "source").where((F.col("size") > 0) & ~_taken(_PASSES) & (F.col("whole") < max_epochs))
+    left = join_groups(rows, plan, "source").where((F.col("size") > 0) & ~_taken(_PASSES) & (F.col("whole") < max_epochs))
     least = left.groupBy("source").agg(F.min(F.struct("size", "draw")).alias("least"))
     extra = F.when(F.col("least.size") < 2 * F.col(f"room{_PASSES}"), F.col("least.draw"))
     plan = cut_lineage(plan.join(least, "source", "left").withColumn("extra", extra).drop("least"))
     chosen = _taken(_PASSES) | (F.col("draw") == F.col("extra"))
     copies = F.col("whole") + F.when((F.col("size") > 0) & chosen, 1).otherwise(0)
-    joined = frame.join(F.broadcast(plan) if plan.count() <= broadcast_rows else plan, "source")
+    joined = join_groups(frame, plan, "source")
     mixed = joined.select("row", "size", "source_size", "target", F.coalesce(copies, F.col("whole")).cast("int").alias("copies"))
     return mixed.withColumn("taken", F.col("size") * F.col("copies"))

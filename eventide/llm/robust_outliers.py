@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.hashing import BLANK, SpanHasher, find_words, owners, text_slices, word_codes
+from eventide.llm.storage import join_groups
 from eventide.session import cut_lineage
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -159,7 +160,7 @@ def fit_groups(rows: DataFrame, x: list[str], keys: list[str], support: float =
     of the rows nearest to the estimate.  ``keys`` must not be null.
     """
     medians = rows.groupBy(*keys).agg(*(F.percentile_approx(v, 0.5, 1000).alias(f"m{i}") for i, v in enumerate(x)))
-    spread = rows.join(medians, keys).groupBy(*keys)
+    spread = join_groups(rows, cut_lineage(medians), keys).groupBy(*keys)
     diagonal = [
         1 / (F.pow(1.4826 * F.percentile_approx(F.abs(F.col(v) - F.col(f"m{i}")), 0.5, 1000), 2) + F.lit(FLOORS[i] ** 2)) for i, v in enumerate(x)
     ]
@@ -167,9 +168,9 @@ def fit_groups(rows: DataFrame, x: list[str], keys: list[str], support: float =
     fit = spread.agg(F.array(*(F.first(f"m{i}") for i in range(len(x)))).alias("centre"), F.array(*inverse).alias("inverse"))
     for _ in range(steps):
         fit = cut_lineage(fit)
-        near = rows.join(fit, keys).withColumn("distance", _distance([F.col(v) for v in x], F.col("centre"), F.col("inverse")))
+        near = join_groups(rows, fit, keys).withColumn("distance", _distance([F.col(v) for v in x], F.col("centre"), F.col("inverse")))
         cuts = near.groupBy(*keys).agg(F.percentile_approx("distance", support, 1000).alias("cut"))
-        fit = _estimate(near.join(cuts, keys).where("distance <= cut"), x, keys)
+        fit = _estimate(join_groups(near, cut_lineage(cuts), keys).where("distance <= cut"), x, keys)
     return cut_lineage(fit)
 
 
@@ -201,6 +202,6 @@ def flag_outliers(
     rows = cut_lineage(counts.select("*", failed.alias("base_failed"), *(f.alias(v) for f, v in zip(_features(), x, strict=True))))
     fit = fit_groups(rows.where("not base_failed"), x, groups)
     distance = F.sqrt(_distance([F.col(v) for v in x], F.col("centre"), F.col("inverse")))
-    judged = rows.join(fit, groups, "left").withColumn("distance", distance)
+    judged = join_groups(rows, fit, groups, "left").withColumn("distance", distance)
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(False))
     return judged.select("id", *COUNTS, "base_failed", "distance", kept.alias("kept"))

@@ -5,7 +5,11 @@ from __future__ import annotations
 import gc
 import time
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows up to which a table of one row per group is sent to every task.
+FEW_ROWS = 100_000
 
 
 def free_shuffles(spark: SparkSession) -> None:
@@ -20,3 +24,12 @@ def free_shuffles(spark: SparkSession) -> None:
         gc.collect()
         spark.sparkContext._jvm.System.gc()
         time.sleep(0.7)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str] | str, how: str = "inner") -> DataFrame:
+    """Join rows to a stored table with one small row per group.
+
+    Up to ``FEW_ROWS`` groups are broadcast, so that a group with a large share of
+    the rows is not gathered anywhere; more groups are joined by a shuffle.
+    """
+    return rows.join(F.broadcast(groups) if groups.count() <= FEW_ROWS else groups, keys, how)

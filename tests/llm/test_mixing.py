@@ -40,7 +40,7 @@ def test_taken_words_come_near_targets_and_repeat(spark):
     rows += [(900, None, "mid", 0, 0), (901, "", "none", 0, 0), (None, "a b", "mid", 0, 0), (None, None, None, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
     found = mix_sources(docs.repartition(3), equal).collect()
-    again = mix_sources(docs.repartition(7), equal, broadcast_rows=0).collect()
+    again = mix_sources(docs.repartition(7), equal).collect()
     plain = lambda rs: sorted(repr((r.row.doc_id, r.size, r.source_size, r.target, r.copies, r.taken)) for r in rs)
     assert plain(found) == plain(again)
     assert len(found) == len(rows)
