@@ -21,34 +21,17 @@ from pyspark.sql import types as T
 from eventide.operators.scan import Measure, running
 
 
-# The argument columns each command needs; a command missing one is
-# malformed (a store rejects it) and is ignored.
-REQUIRED_ARGUMENTS = {
-    "set": ["value"],
-    "setnx": ["value"],
-    "incrby": ["num"],
-    "lpush": ["value"],
-    "lpop": [],
-    "linsert": ["member", "value"],
-    "sadd": ["member"],
-    "zadd": ["member", "score"],
-    "zincrby": ["member", "score"],
-    "hset": ["member", "value"],
-    "hsetnx": ["member", "value"],
-    "hincrby": ["member", "num"],
-}
-
-
-def well_formed(cmds: DataFrame) -> DataFrame:
-    """Commands of known kinds that carry every argument their kind needs."""
-    op = F.col("op")
-    cond = None
-    for name, args in REQUIRED_ARGUMENTS.items():
-        c = op == name
-        for a in args:
-            c = c & F.col(a).isNotNull()
-        cond = c if cond is None else cond | c
-    return cmds.where(cond)
+# Stands for a null member where commands are joined by member.
+NO_MEMBER = "\x01"
+
+
+def complete(cmds: DataFrame) -> DataFrame:
+    """Commands with a member and score that can be compared: a null score counts as 0."""
+    return cmds.withColumns({"member": F.coalesce("member", F.lit(NO_MEMBER)), "score": F.coalesce("score", F.lit(0.0))})
+
+
+def restore_member(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("member", F.nullif("member", F.lit(NO_MEMBER)))
 
 
 def _last_assignment_plus_increments(
@@ -170,7 +153,7 @@ def rank_members(scores: DataFrame) -> DataFrame:
 
 def distinct_members(cmds: DataFrame, op: str = "sadd") -> DataFrame:
     """Distinct (key, member) pairs of the set-add commands."""
-    return cmds.where(F.col("op") == op).select("key", "member").distinct()
+    return cmds.where((F.col("op") == op) & F.col("member").isNotNull()).select("key", "member").distinct()
 
 
 def with_key_size(pairs: DataFrame, name: str) -> DataFrame:
@@ -247,7 +230,7 @@ def _replay_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             elif op == "lpop":
                 if items:
                     items.popleft()
-            elif op == "linsert":
+            elif op == "linsert" and member is not None:
                 for i, x in enumerate(items):
                     if x == member:
                         items.insert(i + 1, value)

@@ -8,8 +8,8 @@ to one task.  A key that holds a third of the rows then becomes one enormous
 task.
 
 The scan here splits the order column into ranges of about equal row count
-(``percentile_approx``, one pass, returning only the split points), so every
-key is cut into at most ``n_buckets`` pieces:
+(quantiles of a hashed sample, whose size depends on the number of ranges
+only), so every key is cut into at most ``n_buckets`` pieces:
 
 1. each row gets the index of its order range (``Bucketizer``: a JVM binary
    search over the split points);
@@ -18,9 +18,10 @@ key is cut into at most ``n_buckets`` pieces:
    the aggregate of all earlier ranges of the key;
 4. joined back, a window over each (key, range) finishes the running value.
 
-With no key the summary has at most ``n_buckets`` rows and is broadcast;
-with keys it is joined on (key, range), a partitioning the final window
-reuses, so the rows cross the network once, as the plain window would.
+The summary is joined on (key, range), a partitioning the final window
+reuses, so the rows cross the network once, as the plain window would.  Keys
+are joined in a form that is never null, because a null-safe comparison would
+hash on another expression and move every row again.
 """
 
 from __future__ import annotations
@@ -55,49 +56,31 @@ def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-# Largest number of rows a range should hold, and the most ranges a scan uses.
+# Largest number of rows a range should hold, and sampled rows per range that place the split points.
 ROWS_PER_RANGE = 4_000_000
-MAX_RANGES = 65_536
+SAMPLE_PER_RANGE = 1_000
 
 
 def auto_splits(df: DataFrame, order_col: str, rows_per_range: int = ROWS_PER_RANGE) -> list[float]:
-    """Split points giving at least the default number of ranges and at most ``rows_per_range`` rows each.
+    """Split points giving at least the default number of ranges and about ``rows_per_range`` rows each at most."""
+    rows = df.count()
+    return order_splits(df, order_col, max(default_buckets(df), -(-rows // rows_per_range)), rows)
 
-    One pass computes the row count and the default split points together;
-    only when the data needs more ranges than the default (a low
-    ``spark.sql.shuffle.partitions`` for the data size) does a second pass
-    compute finer ones, capped at ``MAX_RANGES``.
-    """
-    n = default_buckets(df)
-    probs = [i / n for i in range(1, n)]
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    if probs:
-        aggs.append(F.percentile_approx(F.col(order_col), probs, max(10000, 20 * n)).alias("p"))
-    row = df.agg(*aggs).first()
-    wanted = min(MAX_RANGES, -(-row["rows"] // rows_per_range))
-    if wanted > n:
-        return order_splits(df, order_col, wanted)
-    points = row["p"] if probs else None
-    return sorted({float(x) for x in points if x is not None}) if points else []
-
-
-def order_splits(df: DataFrame, order_col: str, n_buckets: int, accuracy: int | None = None) -> list[float]:
+
+def order_splits(df: DataFrame, order_col: str, n_buckets: int, rows: int | None = None) -> list[float]:
     """Split points cutting ``order_col`` into ``n_buckets`` near-equal ranges.
 
-    Only ``n_buckets - 1`` numbers come back to the driver, whatever the size
-    of the data.  The sketch's rank error (``1 / accuracy``) is kept at a
-    twentieth of a range, so ranges stay within about 10% of equal size
-    however many there are.
+    They are quantiles of a sample drawn by a hash of the order value, so what
+    meets in one task grows with the number of ranges, not with the rows.
     """
     if n_buckets <= 1:
         return []
-    accuracy = accuracy or max(10000, 20 * n_buckets)
+    rows = df.count() if rows is None else rows
+    every = max(1, rows // (n_buckets * SAMPLE_PER_RANGE))
+    sample = df.where(F.pmod(F.xxhash64(order_col), F.lit(every)) == 0)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    row = df.agg(F.percentile_approx(F.col(order_col), probs, accuracy).alias("p")).first()
-    points = row["p"] if row is not None else None
-    if not points:
-        return []
-    return sorted({float(p) for p in points if p is not None})
+    points = sample.agg(F.percentile_approx(F.col(order_col), probs, max(10000, 20 * n_buckets)).alias("p")).first()["p"]
+    return sorted({float(p) for p in points or [] if p is not None})
 
 
 def with_range(df: DataFrame, order_col: str, splits: list[float], name: str = BUCKET) -> DataFrame:
@@ -169,6 +152,14 @@ def _finish(m: Measure, keys: list[str], order: list) -> Column:
     return F.when(first_in_range, pre).otherwise(F.lag(m.column, 1).over(w)).alias(m.name)
 
 
+def _never_null(df: DataFrame, key: str) -> Column:
+    """A key as text that tells null from every value."""
+    value = F.col(key)
+    if df.schema[key].dataType.typeName() in ("double", "float"):
+        value = value + F.lit(0.0)  # -0.0 and 0.0 are one key
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
+
+
 def running(
     df: DataFrame,
     keys: list[str],
@@ -185,28 +176,15 @@ def running(
     """
     splits = order_splits(df, order[0], n_buckets) if n_buckets else auto_splits(df, order[0])
     ranged = with_range(df, order[0], splits)
-    part = [*keys, BUCKET]
+    names = [f"_e{i}" for i in range(len(keys))]
+    ranged = ranged.withColumns({name: _never_null(df, key) for name, key in zip(names, keys)})
+    part = [*names, BUCKET]
 
     summary = ranged.groupBy(*part).agg(*[_summary_agg(m, order) for m in measures])
-    summary = summary.select(*part, *[_prefix(m, keys) for m in measures])
-
-    if keys:
-        renamed = summary.select(
-            *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-            F.col(BUCKET).alias("_kb"),
-            *[F.col(f"_p_{m.name}") for m in measures],
-        )
-        cond = [ranged[k].eqNullSafe(renamed[f"_k{i}"]) for i, k in enumerate(keys)]
-        cond.append(ranged[BUCKET] == renamed["_kb"])
-        joined = ranged.join(renamed, cond, "inner").drop(
-            *[f"_k{i}" for i in range(len(keys))], "_kb"
-        )
-    else:
-        # At most n_buckets rows: a bounded broadcast.
-        joined = ranged.join(F.broadcast(summary), [BUCKET], "inner")
-
-    out = joined.select("*", *[_finish(m, keys, order) for m in measures])
-    return out.drop(BUCKET, *[f"_p_{m.name}" for m in measures])
+    summary = summary.select(*part, *[_prefix(m, names) for m in measures])
+    joined = ranged.join(summary, part)
+    out = joined.select("*", *[_finish(m, names, order) for m in measures])
+    return out.drop(*part, *[f"_p_{m.name}" for m in measures])
 
 
 def row_numbers(df: DataFrame, keys: list[str], order: list[str], name: str = "row_no",

@@ -2,9 +2,8 @@
 
 The store's commands are replayed per key in ``seq`` order from an empty
 store, retries included; each query answers for every key at once.
-Commands missing an argument their kind needs (a ``set`` without a value, an
-``incrby`` without an amount, a ``zadd`` without a score or member) are
-malformed, as a store would reject them, and are ignored.
+A null value is stored like any other, a null amount or score counts as 0, and
+a null field or ranked member is one of its own; sets hold no null members.
 """
 
 from __future__ import annotations
@@ -18,24 +17,20 @@ from eventide.sources.tables import read_table
 
 
 def _all_cmds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.well_formed(read_table(spark, data_dir, "store_commands"))
+    return read_table(spark, data_dir, "store_commands")
 
 
 def _cmds(spark: SparkSession, data_dir: str, *ops: str) -> DataFrame:
     return _all_cmds(spark, data_dir).where(F.col("op").isin(*ops))
 
 
-_WELL_FORMED = """wf AS (
-  SELECT * FROM store_commands WHERE
-    (op IN ('set', 'setnx', 'lpush') AND value IS NOT NULL)
-    OR (op = 'incrby' AND num IS NOT NULL)
-    OR op = 'lpop'
-    OR (op IN ('linsert', 'hset', 'hsetnx') AND member IS NOT NULL AND value IS NOT NULL)
-    OR (op = 'sadd' AND member IS NOT NULL)
-    OR (op IN ('zadd', 'zincrby') AND member IS NOT NULL AND score IS NOT NULL)
-    OR (op = 'hincrby' AND member IS NOT NULL AND num IS NOT NULL)
+_COMMANDS = """wf AS (
+  SELECT * REPLACE (coalesce(score, 0) AS score,
+                    CASE WHEN op IN ('zadd', 'zincrby', 'hset', 'hsetnx') THEN coalesce(member, chr(1)) ELSE member END AS member)
+  FROM store_commands WHERE op <> 'sadd' OR member IS NOT NULL
 )"""
 
+
 def latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final value and UTF-8 byte length of every text key."""
     cmds = _cmds(spark, data_dir, "set", "setnx", "incrby")
@@ -44,13 +39,13 @@ def latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _TEXT_REPLAY_CTE = """
-WITH """ + _WELL_FORMED + """, c AS (SELECT * FROM wf WHERE op IN ('set', 'setnx', 'incrby')),
+WITH """ + _COMMANDS + """, c AS (SELECT * FROM wf WHERE op IN ('set', 'setnx', 'incrby')),
 h AS (
   SELECT key,
          max(seq) FILTER (WHERE op = 'set') AS last_set,
-         arg_max(value, seq) FILTER (WHERE op = 'set') AS set_value,
+         arg_max_null(value, seq) FILTER (WHERE op = 'set') AS set_value,
          min(seq) FILTER (WHERE op = 'setnx') AS first_nx,
-         arg_min(value, seq) FILTER (WHERE op = 'setnx') AS nx_value,
+         arg_min_null(value, seq) FILTER (WHERE op = 'setnx') AS nx_value,
          min(seq) FILTER (WHERE op = 'incrby') AS first_incr
   FROM c GROUP BY key
 ), b AS (
@@ -61,13 +56,13 @@ h AS (
          last_set
   FROM h
 ), i AS (
-  SELECT b.key, sum(c.num) AS inc, count(c.num) AS n
+  SELECT b.key, coalesce(sum(c.num), 0) AS inc, count(*) AS n
   FROM b JOIN c ON c.key = b.key AND c.op = 'incrby' AND (b.last_set IS NULL OR c.seq > b.last_set)
   GROUP BY b.key
 )
 SELECT b.key,
        CASE WHEN coalesce(i.n, 0) = 0 THEN b.base
-            WHEN b.has_base THEN CAST(CAST(b.base AS BIGINT) + i.inc AS VARCHAR)
+            WHEN b.has_base THEN CAST(coalesce(TRY_CAST(b.base AS BIGINT), 0) + i.inc AS VARCHAR)
             ELSE CAST(i.inc AS VARCHAR) END AS value
 FROM b LEFT JOIN i ON i.key = b.key
 """
@@ -82,7 +77,7 @@ def first_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return cmds.groupBy("key").agg(F.min_by("value", "seq").alias("value"))
 
 
-FIRST_VALUE_SQL = "WITH " + _WELL_FORMED + """
+FIRST_VALUE_SQL = "WITH " + _COMMANDS + """
 SELECT key, arg_min_null(value, seq) AS value FROM wf WHERE op IN ('set', 'setnx') GROUP BY key
 """
 
@@ -91,11 +86,11 @@ def counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of all increments per counter key and per map field."""
     cmds = _cmds(spark, data_dir, "incrby", "hincrby")
     keyed = cmds.select("key", F.when(F.col("op") == "hincrby", F.col("member")).alias("member"), "num")
-    return keyed.groupBy("key", "member").agg(F.sum("num").cast("bigint").alias("total"))
+    return keyed.groupBy("key", "member").agg(F.coalesce(F.sum("num"), F.lit(0)).cast("bigint").alias("total"))
 
 
-COUNTERS_SQL = "WITH " + _WELL_FORMED + """
-SELECT key, CASE WHEN op = 'hincrby' THEN member END AS member, CAST(sum(num) AS BIGINT) AS total
+COUNTERS_SQL = "WITH " + _COMMANDS + """
+SELECT key, CASE WHEN op = 'hincrby' THEN member END AS member, CAST(coalesce(sum(num), 0) AS BIGINT) AS total
 FROM wf WHERE op IN ('incrby', 'hincrby') GROUP BY 1, 2
 """
 
@@ -106,7 +101,7 @@ def recent_items(spark: SparkSession, data_dir: str, start: int = 0, stop: int =
     return K.newest_first(pushes, start, stop)
 
 
-RECENT_ITEMS_SQL = "WITH " + _WELL_FORMED + """
+RECENT_ITEMS_SQL = "WITH " + _COMMANDS + """
 SELECT key, CAST(pos AS INTEGER) AS pos, value, length FROM (
   SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY seq DESC) - 1 AS pos,
          count(*) OVER (PARTITION BY key) AS length
@@ -126,7 +121,7 @@ def member_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.with_key_size(pairs, "set_size").select("key", "member", "set_size")
 
 
-MEMBER_SETS_SQL = "WITH " + _WELL_FORMED + """
+MEMBER_SETS_SQL = "WITH " + _COMMANDS + """
 SELECT key, member, count(*) OVER (PARTITION BY key) AS set_size
 FROM (SELECT DISTINCT key, member FROM wf WHERE op = 'sadd')
 """
@@ -138,7 +133,7 @@ def set_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("member").agg(F.count(F.lit(1)).alias("key_count"))
 
 
-SET_UNION_SQL = "WITH " + _WELL_FORMED + """
+SET_UNION_SQL = "WITH " + _COMMANDS + """
 SELECT member, count(*) AS key_count FROM (SELECT DISTINCT key, member FROM wf WHERE op = 'sadd')
 GROUP BY member
 """
@@ -151,7 +146,7 @@ def sample_members(spark: SparkSession, data_dir: str, n: int = 3, seed: int = 4
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.replay_scores(_cmds(spark, data_dir, "zadd", "zincrby"))
+    return K.replay_scores(K.complete(_cmds(spark, data_dir, "zadd", "zincrby")))
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,11 +155,11 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     The replayed scores feed several ranking passes, so they are written to
     the checkpoint folder once instead of replaying the commands each time.
     """
-    return K.rank_members(cut_lineage(_scores(spark, data_dir)))
+    return K.restore_member(K.rank_members(cut_lineage(_scores(spark, data_dir))))
 
 
 _SCORES_CTE = """
-WITH """ + _WELL_FORMED + """, c AS (SELECT * FROM wf WHERE op IN ('zadd', 'zincrby')),
+WITH """ + _COMMANDS + """, c AS (SELECT * FROM wf WHERE op IN ('zadd', 'zincrby')),
 h AS (
   SELECT key, member, max(seq) FILTER (WHERE op = 'zadd') AS last_set,
          arg_max(score, seq) FILTER (WHERE op = 'zadd') AS set_score
@@ -178,9 +173,9 @@ h AS (
 """
 
 LEADERBOARD_SQL = _SCORES_CTE + """
-SELECT key, member, score,
-       row_number() OVER (PARTITION BY key ORDER BY score DESC, member DESC) - 1 AS rank,
-       row_number() OVER (PARTITION BY key ORDER BY score ASC, member ASC) - 1 AS asc_rank
+SELECT key, nullif(member, chr(1)) AS member, score,
+       row_number() OVER (PARTITION BY key ORDER BY score DESC, s.member DESC) - 1 AS rank,
+       row_number() OVER (PARTITION BY key ORDER BY score ASC, s.member ASC) - 1 AS asc_rank
 FROM s
 """
 
@@ -198,6 +193,6 @@ SELECT key, count(*) FILTER (WHERE score BETWEEN 0 AND 20) AS in_range FROM s GR
 
 def field_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final field values of every map, with the map's number of fields."""
-    cmds = _cmds(spark, data_dir, "hset", "hsetnx", "hincrby")
+    cmds = K.complete(_cmds(spark, data_dir, "hset", "hsetnx", "hincrby"))
     fields = K.replay_text(cmds, ["key", "member"], "hset", "hsetnx", "hincrby")
-    return K.with_key_size(fields, "n_fields").select("key", "member", "value", "n_fields")
+    return K.restore_member(K.with_key_size(fields, "n_fields")).select("key", "member", "value", "n_fields")

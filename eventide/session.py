@@ -31,13 +31,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    ``spark.checkpoint.dir`` is read from the session.  Only when it is unset
-    (a local test session) is a fresh folder under the system temporary
-    directory made and registered, so every later call in this session agrees.
+    ``spark.checkpoint.dir`` is read from the session.  Where it is unset, a
+    local session gets a fresh temporary folder, registered so that every later
+    call agrees; a cluster's executors would not share one, so that is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="eventide-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

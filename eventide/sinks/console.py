@@ -13,10 +13,15 @@ def labelled_lines(df: DataFrame, label: str | None = None) -> DataFrame:
     return df.select(F.lit(label).cast("string").alias("label"), line.alias("line"))
 
 
-def print_rows(df: DataFrame, label: str | None = None, n: int = 20):
-    """Print rows: ``show`` for a table, a console sink for a stream (returns the query)."""
-    lines = labelled_lines(df, label)
+def _print_lines(rows) -> None:
+    for row in rows:
+        print(row["line"], flush=True)
+
+
+def print_rows(df: DataFrame, label: str | None = None):
+    """Print every row, from the tasks that hold it; a stream returns its query."""
+    lines = labelled_lines(df, label).select("line")
     if df.isStreaming:
-        return lines.writeStream.format("console").option("truncate", "false").start()
-    lines.select("line").show(n, truncate=False)
+        return lines.writeStream.foreachBatch(lambda batch, _: batch.foreachPartition(_print_lines)).start()
+    lines.foreachPartition(_print_lines)
     return None

@@ -45,5 +45,6 @@ def drop_redelivered(records: DataFrame, delay: str = "10 minutes") -> DataFrame
     rid = F.try_element_at(F.filter(F.col("headers"), lambda h: h["key"] == "id"), F.lit(1))["value"]
     with_id = records.withColumn("record_id", F.decode(rid, "UTF-8"))
     if records.isStreaming:
-        return with_id.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["record_id"])
+        time = "msg_time" if "msg_time" in records.columns else "timestamp"
+        return with_id.withWatermark(time, delay).dropDuplicatesWithinWatermark(["record_id"])
     return with_id.dropDuplicates(["record_id"])

@@ -3,7 +3,8 @@
 Records have the columns ``topic, msg_partition, msg_offset, msg_key,
 msg_value, msg_time``.  ``read_kafka`` maps Spark's Kafka source onto them,
 so every downstream operator runs unchanged on a live topic or a stored
-copy of one.
+copy of one.  Live records also keep their ``headers``, which hold the record
+ids of published records.
 """
 
 from __future__ import annotations
@@ -50,6 +51,7 @@ def read_kafka(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topics)
         .option("startingOffsets", "earliest")
+        .option("includeHeaders", "true")
     )
     if streaming and max_offsets_per_trigger:
         r = r.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
@@ -62,6 +64,7 @@ def read_kafka(
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
         F.col("timestamp").alias("msg_time"),
+        "headers",
     )
 
 

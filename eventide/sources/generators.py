@@ -9,23 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The five users and five pages a generated click is drawn from, uniformly.
-CLICK_USERS = ["zhangsan", "lisi", "wangwu", "chenliu", "xieqi"]
-CLICK_URLS = ["/home", "/cart", "/pay", "/detail", "/list"]
+# How many users and pages generated clicks are drawn from, uniformly.
+N_CHOICES = 5
 
 
-def _pick(choices: list[str], index, salt: int):
-    arr = F.array(*[F.lit(c) for c in choices])
-    h = F.pmod(F.xxhash64(F.lit(salt), index), F.lit(len(choices)))
-    return F.element_at(arr, (h + 1).cast("int"))
+def _pick(prefix: str, index, salt: int):
+    return F.concat(F.lit(prefix), F.pmod(F.xxhash64(F.lit(salt), index), F.lit(N_CHOICES)).cast("string"))
 
 
 def clicks_from_index(df: DataFrame, index: str, start_ms: int, step_ms: int, seed: int) -> DataFrame:
     """One click per row: user and URL drawn uniformly by a seeded hash of the index."""
     i = F.col(index)
     return df.select(
-        _pick(CLICK_USERS, i, seed).alias("user"),
-        _pick(CLICK_URLS, i, seed + 1).alias("url"),
+        _pick("user-", i, seed).alias("user"),
+        _pick("/page/", i, seed + 1).alias("url"),
         (F.lit(start_ms) + i * F.lit(step_ms)).alias("ts"),
     )
 
@@ -39,8 +36,8 @@ def stream_clicks(spark: SparkSession, rows_per_second: int = 1, seed: int = 1)
     """An endless click stream at ``rows_per_second``, stamped with the rate source's time."""
     rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
     return rate.select(
-        _pick(CLICK_USERS, F.col("value"), seed).alias("user"),
-        _pick(CLICK_URLS, F.col("value"), seed + 1).alias("url"),
+        _pick("user-", F.col("value"), seed).alias("user"),
+        _pick("/page/", F.col("value"), seed + 1).alias("url"),
         F.unix_millis("timestamp").alias("ts"),
     )
 

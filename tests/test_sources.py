@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.udf import url_depth, vectorised
 from eventide.sinks.console import labelled_lines
-from eventide.sources.generators import CLICK_URLS, CLICK_USERS, generate_clicks, generate_sequence
+from eventide.sources.generators import N_CHOICES, generate_clicks, generate_sequence
 from eventide.sources.text import read_lines
 from tests.streamkit import scratch
 
@@ -16,8 +16,8 @@ def test_generated_clicks_are_repeatable_and_uniform(spark):
     b = generate_clicks(spark, 5000, seed=3)
     assert a.exceptAll(b).count() == 0
     users = {r[0]: r[1] for r in a.groupBy("user").count().collect()}
-    assert set(users) == set(CLICK_USERS) and min(users.values()) > 800
-    assert {r[0] for r in a.select("url").distinct().collect()} == set(CLICK_URLS)
+    assert set(users) == {f"user-{i}" for i in range(N_CHOICES)} and min(users.values()) > 800
+    assert {r[0] for r in a.select("url").distinct().collect()} == {f"/page/{i}" for i in range(N_CHOICES)}
     assert a.agg(F.max("ts")).first()[0] == 4999 * 1000
 
 

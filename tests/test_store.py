@@ -6,7 +6,6 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from eventide.operators.keyed import REQUIRED_ARGUMENTS
 from eventide.plans import store as st
 from tests.conftest import data_root
 from tests.oracle import assert_same, rows_of_spark
@@ -18,9 +17,8 @@ def replay(data_dir):
     cmds = sorted(pq.read_table(os.path.join(data_dir, "store_commands.parquet")).to_pylist(), key=lambda r: r["seq"])
     text, lists, sets, boards, maps = {}, defaultdict(list), defaultdict(set), defaultdict(dict), defaultdict(dict)
     for c in cmds:
-        if any(c[a] is None for a in REQUIRED_ARGUMENTS.get(c["op"], [])):
-            continue
-        k, op, m, v, n, s = c["key"], c["op"], c["member"], c["value"], c["num"], c["score"]
+        # A null amount or score counts as 0.
+        k, op, m, v, n, s = c["key"], c["op"], c["member"], c["value"], c["num"] or 0, c["score"] or 0.0
         if op == "set":
             text[k] = v
         elif op == "setnx":
@@ -34,9 +32,9 @@ def replay(data_dir):
                 lists[k].pop(0)
         elif op == "linsert":
             lst = lists[k]
-            if m in lst:
+            if m is not None and m in lst:
                 lst.insert(lst.index(m) + 1, v)
-        elif op == "sadd":
+        elif op == "sadd" and m is not None:
             sets[k].add(m)
         elif op == "zadd":
             boards[k][m] = s
@@ -86,7 +84,7 @@ def test_leaderboard(spark, folder):
     boards = replay(d)[3]
     exp = set()
     for k, b in boards.items():
-        desc = sorted(b.items(), key=lambda kv: (kv[1], kv[0]), reverse=True)
+        desc = sorted(b.items(), key=lambda kv: (kv[1], kv[0] or ""), reverse=True)
         for r, (m, s) in enumerate(desc):
             exp.add((k, m, round(s, 9), r, len(desc) - 1 - r))
     assert set(rows_of_spark(st.leaderboard(spark, d))) == exp
