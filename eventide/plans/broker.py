@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.json import click_json
 from eventide.functions.time import micros
 from eventide.operators import parsing as P
 from eventide.operators.scan import Measure, running
@@ -140,3 +141,44 @@ def union_click_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     decoded = decode_click_json(spark, data_dir).where(F.col("error").isNull())
     return logged.unionByName(decoded.select(F.lit("feed").alias("source"), "user", "url", "ts"))
+
+
+def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, redelivered copies, gaps and rejects per topic and partition.
+
+    Every record is parsed once, after its copies are gone, by its topic's own rule.
+    """
+    feed, place = _feed(spark, data_dir), ["topic", "msg_partition"]
+    rows = feed.groupBy(*place).agg(F.count("*").alias("rows"))
+    parsed = [
+        decode_click_json(spark, data_dir).withColumn("topic", F.lit(CLICKS_JSON)),
+        parse_click_lines(spark, data_dir).withColumn("topic", F.lit(CLICKS_CSV)),
+        parse_sensor_lines(spark, data_dir).withColumn("topic", F.lit(LEVELS_CSV)),
+        parse_order_lines(spark, data_dir),
+    ]
+    bad = F.count(F.when(F.col("error").isNotNull(), 1))
+    spans = [
+        part.groupBy(*place).agg(
+            F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"), F.count("*").alias("records"), bad.alias("rejected")
+        )
+        for part in parsed
+    ]
+    found = spans[0].unionByName(spans[1]).unionByName(spans[2]).unionByName(spans[3]).join(rows, place)
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")
+    return found.select(
+        *place, "first_offset", "last_offset", "records", (F.col("rows") - F.col("records")).alias("copies"), missing.alias("missing"), "rejected"
+    )
+
+
+def clean_click_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good clicks of both click topics as keyed JSON records, each with an id that never changes."""
+    decoded = decode_click_json(spark, data_dir).withColumn("topic", F.lit(CLICKS_JSON))
+    clicks = decoded.unionByName(parse_click_lines(spark, data_dir).withColumn("topic", F.lit(CLICKS_CSV)))
+    return clicks.where(F.col("error").isNull()).select(
+        "topic",
+        "msg_partition",
+        "msg_offset",
+        F.concat_ws("/", "topic", "msg_partition", "msg_offset").alias("record_id"),
+        F.encode("user", "UTF-8").alias("msg_key"),
+        F.encode(click_json(), "UTF-8").alias("msg_value"),
+    )

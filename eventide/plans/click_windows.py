@@ -347,3 +347,22 @@ SELECT session_start - ((session_start % 3600000) + 3600000) % 3600000 AS window
        count(*) FILTER (WHERE last_checkout > first_basket) / NULLIF(count(first_basket), 0) AS rate
 FROM s GROUP BY 1, 2
 """
+
+
+def new_visitor_counts(spark: SparkSession, data_dir: str, size_ms: int = 10000) -> DataFrame:
+    """Distinct visitors per window, and how many of them the site had never seen before."""
+    clicks = W.assign_tumbling(_clicks(spark, data_dir).where(F.col("user").isNotNull()), "ts", size_ms)
+    bounds = ["window_start", "window_end"]
+    seen = clicks.groupBy(*bounds, "user").agg(F.min("seq").alias("seq"))
+    first = clicks.groupBy("user").agg(F.min("seq").alias("first_seq"))
+    is_new = F.count(F.when(F.col("seq") == F.col("first_seq"), 1))
+    return seen.join(first, "user").groupBy(*bounds).agg(F.count("*").alias("visitors"), is_new.alias("new_visitors"))
+
+
+NEW_VISITOR_COUNTS_SQL = """
+WITH c AS (SELECT *, ts - ((ts % 10000) + 10000) % 10000 AS w, min(seq) OVER (PARTITION BY "user") AS first_seq
+           FROM click_log WHERE "user" IS NOT NULL)
+SELECT w AS window_start, w + 10000 AS window_end, count(DISTINCT "user") AS visitors,
+       count(*) FILTER (WHERE seq = first_seq) AS new_visitors
+FROM c GROUP BY w
+"""

@@ -166,3 +166,32 @@ SELECT order_ts - ((order_ts % 3600000) + 3600000) % 3600000 AS window_start,
        quantile_disc(offset_ms, 0.75) AS q3_offset_ms
 FROM p GROUP BY 1, 2
 """
+
+
+def order_match_exceptions(spark: SparkSession, data_dir: str, lower_ms: int = -2000, upper_ms: int = 3000) -> DataFrame:
+    """Orders without a detail line in their interval, and lines without an order, with the reason."""
+    orders = read_table(spark, data_dir, "order_events").select("order_id", "ts").distinct()
+    lines = read_table(spark, data_dir, "order_details").select("detail_id", "order_id", "ts").distinct()
+
+    def alone(side: str, rows: DataFrame, others: DataFrame, low: int, high: int, detail_id) -> DataFrame:
+        near = others.select(F.col("order_id").alias("other_id"), F.col("ts").alias("other_ts"))
+        match = (F.col("order_id") == F.col("other_id")) & F.col("other_ts").between(F.col("ts") + low, F.col("ts") + high)
+        known = near.select("other_id").distinct()
+        left = rows.join(near, match, "left_anti").join(known, F.col("order_id") == F.col("other_id"), "left")
+        reason = F.when(F.col("other_id").isNotNull(), "outside").otherwise("absent")
+        return left.select(F.lit(side).alias("side"), "order_id", detail_id.alias("detail_id"), "ts", reason.alias("reason"))
+
+    without_line = alone("order", orders, lines, lower_ms, upper_ms, F.lit(None).cast("string"))
+    return without_line.unionByName(alone("line", lines, orders, -upper_ms, -lower_ms, F.col("detail_id")))
+
+
+ORDER_MATCH_EXCEPTIONS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, ts FROM order_events), l AS (SELECT DISTINCT detail_id, order_id, ts FROM order_details)
+SELECT 'order' AS side, order_id, CAST(NULL AS VARCHAR) AS detail_id, ts,
+       CASE WHEN order_id IN (SELECT order_id FROM l WHERE order_id IS NOT NULL) THEN 'outside' ELSE 'absent' END AS reason
+FROM o WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.order_id = o.order_id AND l.ts BETWEEN o.ts - 2000 AND o.ts + 3000)
+UNION ALL
+SELECT 'line', order_id, detail_id, ts,
+       CASE WHEN order_id IN (SELECT order_id FROM o WHERE order_id IS NOT NULL) THEN 'outside' ELSE 'absent' END
+FROM l WHERE NOT EXISTS (SELECT 1 FROM o WHERE l.order_id = o.order_id AND l.ts BETWEEN o.ts - 2000 AND o.ts + 3000)
+"""

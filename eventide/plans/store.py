@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import keyed as K
+from eventide.operators.windows import assign_tumbling
 from eventide.session import cut_lineage
 from eventide.sources.tables import read_table
 
@@ -196,3 +197,29 @@ def field_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     cmds = K.complete(_cmds(spark, data_dir, "hset", "hsetnx", "hincrby"))
     fields = K.replay_text(cmds, ["key", "member"], "hset", "hsetnx", "hincrby")
     return K.restore_member(K.with_key_size(fields, "n_fields")).select("key", "member", "value", "n_fields")
+
+
+def city_traffic(spark: SparkSession, data_dir: str, size_ms: int = 3_600_000) -> DataFrame:
+    """Clicks and exact visitors per hour and the city that the store has for the user.
+
+    Clicks are summed per (window, user) before the look-up, so a busy user costs
+    one row per window in the join.
+    """
+    fields = _cmds(spark, data_dir, "hset", "hsetnx").where(F.col("member") == "city")
+    cities = K.replay_text(fields, ["key"], "hset", "hsetnx", "").select("key", F.col("value").alias("city"))
+    clicks = assign_tumbling(read_table(spark, data_dir, "click_log"), "ts", size_ms)
+    users = clicks.groupBy("window_start", "window_end", "user").agg(F.count("*").alias("clicks"))
+    placed = users.withColumn("key", F.concat(F.lit("profile:"), "user")).join(cities, "key", "left")
+    return placed.groupBy("window_start", "window_end", "city").agg(F.sum("clicks").alias("clicks"), F.count("user").alias("visitors"))
+
+
+CITY_TRAFFIC_SQL = """
+WITH f AS (
+  SELECT key, CASE WHEN count(*) FILTER (WHERE op = 'hset') > 0 THEN arg_max_null(value, seq) FILTER (WHERE op = 'hset')
+                   ELSE arg_min_null(value, seq) END AS city
+  FROM store_commands WHERE op IN ('hset', 'hsetnx') AND member = 'city' GROUP BY key
+)
+SELECT ts - ((ts % 3600000) + 3600000) % 3600000 AS window_start, window_start + 3600000 AS window_end, city,
+       count(*) AS clicks, count(DISTINCT "user") AS visitors
+FROM click_log LEFT JOIN f ON f.key = 'profile:' || "user" GROUP BY ALL
+"""
