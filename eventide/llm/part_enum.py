@@ -181,8 +181,23 @@ def _sign(size: int, similarity: float):
     return run
 
 
+def fine_histogram(values: np.ndarray) -> bytes:
+    """A set's counts over 2**k cells, two to four shingles a cell, one byte each."""
+    cells = max(CELLS, 1 << int(values.size // 4).bit_length())
+    counts = np.bincount((values % np.uint64(cells)).astype(np.int64), minlength=cells)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def least_apart(one: bytes, other: bytes) -> int:
+    """A lower bound on the number of shingles that only one of two sets has, by their fine histograms."""
+    a, b = (np.frombuffer(x, dtype=np.uint8).astype(np.int64) for x in (one, other))
+    # Cells are hashes modulo a power of two, so the longer histogram folds onto the shorter.
+    shorter = min(a.size, b.size)
+    return int(np.abs(a.reshape(-1, shorter).sum(axis=0) - b.reshape(-1, shorter).sum(axis=0)).sum())
+
+
 def _read_sets(size: int):
-    """Shingle sets as arrays of hashes."""
+    """Shingle sets as arrays of hashes, with their fine histograms."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +207,9 @@ def _read_sets(size: int):
                 bounds = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
                 sets = pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.view(np.int64)))
                 prints = _fingerprints(row, values, rows)[1].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(prints), sets], names=["print", "shingles"])
+                fine = [fine_histogram(values[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+                columns = [pa.array(prints), sets, pa.array(fine, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["print", "shingles", "fine"])
 
     return run
 
@@ -223,6 +240,20 @@ def _sift(similarity: float):
     return run
 
 
+def _sift_finely(similarity: float):
+    """Drops pairs that cannot be similar by their fine histograms."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = (batch["n_a"].to_numpy() + batch["n_b"].to_numpy()).tolist()
+            rows = zip(total, batch["fine_a"].to_pylist(), batch["fine_b"].to_pylist(), strict=True)
+            most = (1 - similarity) / (1 + similarity)
+            kept = pa.array([least_apart(a, b) <= most * n + 1e-6 for n, a, b in rows], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(kept), batch["b"].filter(kept)], names=["a", "b"])
+
+    return run
+
+
 def _compare(similarity: float, forest: bool):
     """Pairs of different components in a bucket that can be similar.  Rows come sorted by bucket and block pair.
 
@@ -283,8 +314,13 @@ def _verify(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, perc
     chosen = cut_lineage(sets.join(named, "print").select("id").distinct())
     few = chosen.count() <= BROADCAST_IDS
     read = texts.join(F.broadcast(chosen) if few else chosen, "id").select("text")
-    content = cut_lineage(read.mapInArrow(_read_sets(size), "print long, shingles array<long>"))
+    content = cut_lineage(read.mapInArrow(_read_sets(size), "print long, shingles array<long>, fine binary"))
     free_shuffles(texts.sparkSession)
+    # A set travels once for every pair it is in, so long sets are first compared by a thirtieth of their bytes.
+    for side in ("a", "b"):
+        fine = content.select(F.col("print").alias(side), F.size("shingles").alias(f"n_{side}"), F.col("fine").alias(f"fine_{side}"))
+        pairs = pairs.join(fine, side)
+    pairs = cut_lineage(pairs.mapInArrow(_sift_finely(percent / 100), "a long, b long"))
     a = content.select(F.col("print").alias("a"), F.col("shingles").alias("of_a"))
     b = content.select(F.col("print").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))

@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from eventide.llm.components import connected_components
-from eventide.llm.part_enum import group_similar
+from eventide.llm.part_enum import fine_histogram, group_similar, least_apart
 
 SCHEMA = "doc_id long, text string, n string, component long"
 
@@ -63,3 +64,16 @@ def test_components_of_a_long_chain(spark):
 
 def test_empty_table(spark):
     assert group_similar(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_fine_histograms_never_overstate_the_difference():
+    rng = np.random.default_rng(5)
+    for size, other, common in [(0, 3, 0), (5, 5, 5), (900, 1100, 850), (4000, 4200, 0), (9000, 7300, 7000)]:
+        pool = rng.integers(0, 1 << 63, size + other - common, dtype=np.uint64)
+        a, b = pool[:size], pool[size - common :]
+        apart = size + other - 2 * common
+        bound = least_apart(fine_histogram(a), fine_histogram(b))
+        assert bound <= apart
+        if not common:
+            # Unrelated sets are told apart: at a similarity of 0.8, at most a ninth of all shingles may differ.
+            assert bound > (size + other) / 9
