@@ -3,12 +3,15 @@
 Rows go to the database through Spark's parallel JDBC writer into a staging
 table; one statement, run on the database, then moves them into the target
 inside a transaction together with a marker of the batch id.  A replayed
-micro-batch finds its marker and changes nothing.  The statements are
-standard SQL ``MERGE``; connection options come from the caller.
+micro-batch finds its marker and changes nothing.  Column names are quoted as
+the database does it.  Merging is ``MERGE``, or on MySQL an insert that updates
+on a duplicate key.  Table names and connection options come from the caller.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,23 +42,48 @@ def _run_statements(spark: SparkSession, url: str, props: dict[str, str], statem
         conn.close()
 
 
-def _marker_guard(batch_table: str, job: str, batch_id: int) -> str:
-    return f"NOT EXISTS (SELECT 1 FROM {batch_table} WHERE job = '{job}' AND batch_id = {batch_id})"
+def column_quoter(spark: SparkSession, url: str) -> Callable[[str], str]:
+    """Quotes column names for the database behind ``url``."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+
+
+def append_statements(columns: list[str], table: str, staging: str, job: str, batch_id: int, batch_table: str,
+                      quote: Callable[[str], str]) -> list[str]:
+    """Statements that move staged rows into ``table`` unless the batch has its marker."""
+    cols, name = ", ".join(map(quote, columns)), job.replace("'", "''")
+    new = f"NOT EXISTS (SELECT 1 FROM {batch_table} WHERE job = '{name}' AND batch_id = {batch_id})"
+    return [
+        f"CREATE TABLE IF NOT EXISTS {batch_table} (job VARCHAR(200), batch_id BIGINT, PRIMARY KEY (job, batch_id))",
+        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} WHERE {new}",
+        f"INSERT INTO {batch_table} (job, batch_id) SELECT DISTINCT '{name}', {batch_id} FROM {staging} WHERE {new}",
+        f"DROP TABLE {staging}",
+    ]
+
+
+def upsert_statements(columns: list[str], keys: list[str], updated: list[str], table: str, staging: str,
+                      quote: Callable[[str], str], mysql: bool) -> list[str]:
+    """Statements that merge staged rows, one per key, into ``table``."""
+    cols, source = ", ".join(map(quote, columns)), ", ".join(f"s.{quote(c)}" for c in columns)
+    sets = ", ".join(f"{quote(c)} = s.{quote(c)}" for c in updated)
+    if mysql:
+        merge = f"INSERT INTO {table} ({cols}) SELECT {source} FROM {staging} s ON DUPLICATE KEY UPDATE {sets}"
+    else:
+        on = " AND ".join(f"t.{quote(k)} = s.{quote(k)}" for k in keys)
+        merge = (
+            f"MERGE INTO {table} t USING {staging} s ON {on} WHEN MATCHED THEN UPDATE SET {sets} "
+            f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({source})"
+        )
+    return [merge, f"DROP TABLE {staging}"]
 
 
 def append(df: DataFrame, url: str, table: str, props: dict[str, str], job: str, batch_id: int,
            batch_table: str = "eventide_batches") -> None:
-    """Append ``df`` to ``table`` once per (job, batch id)."""
+    """Append ``df`` to ``table`` once per (job, batch id).  ``job`` is part of the staging table's name."""
     staging = f"{table}_stage_{job}_{batch_id}"
     df.write.jdbc(url, staging, mode="overwrite", properties=props)
-    cols = ", ".join(df.columns)
-    guard = _marker_guard(batch_table, job, batch_id)
-    _run_statements(df.sparkSession, url, props, [
-        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} WHERE {guard}",
-        f"INSERT INTO {batch_table} (job, batch_id) SELECT '{job}', {batch_id} FROM {staging} "
-        f"WHERE {guard} FETCH FIRST 1 ROWS ONLY",
-        f"DROP TABLE {staging}",
-    ])
+    quote = column_quoter(df.sparkSession, url)
+    _run_statements(df.sparkSession, url, props,
+                    append_statements(df.columns, table, staging, job, batch_id, batch_table, quote))
 
 
 def upsert(df: DataFrame, url: str, table: str, keys: list[str], order: str, props: dict[str, str],
@@ -64,20 +92,13 @@ def upsert(df: DataFrame, url: str, table: str, keys: list[str], order: str, pro
 
     ``update_cols`` limits which columns an update overwrites; by default
     every non-key column is (the replace form).  Merging the same rows again
-    leaves the table unchanged, so a replayed batch is harmless.
+    leaves the table unchanged, so a replayed batch is harmless.  On MySQL the
+    table needs a unique key on ``keys``.
     """
     latest = latest_per_key(df, keys, order)
     staging = f"{table}_stage"
     latest.write.jdbc(url, staging, mode="overwrite", properties=props)
-    values = [c for c in latest.columns if c not in keys]
-    sets = update_cols if (update_cols and not replace_all) else values
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    cols = ", ".join(latest.columns)
-    src = ", ".join(f"s.{c}" for c in latest.columns)
-    _run_statements(df.sparkSession, url, props, [
-        f"MERGE INTO {table} t USING {staging} s ON {on} "
-        f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{c} = s.{c}' for c in sets)} "
-        f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({src})",
-        f"DROP TABLE {staging}",
-    ])
-
+    updated = update_cols if (update_cols and not replace_all) else [c for c in latest.columns if c not in keys]
+    quote = column_quoter(df.sparkSession, url)
+    _run_statements(df.sparkSession, url, props,
+                    upsert_statements(latest.columns, keys, updated, table, staging, quote, url.startswith("jdbc:mysql:")))

@@ -39,12 +39,13 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str, checkpoint: s
 def drop_redelivered(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Reader side of at-least-once publishing: keep each record id once.
 
-    The id is read from the ``id`` header; ids are remembered for ``delay``
-    of broker time, which bounds the state.
+    The id is read from the ``id`` header.  A stream remembers ids for ``delay``
+    after their arrival, which bounds the state; as the clock is that of arrival,
+    old records are never late.
     """
     rid = F.try_element_at(F.filter(F.col("headers"), lambda h: h["key"] == "id"), F.lit(1))["value"]
     with_id = records.withColumn("record_id", F.decode(rid, "UTF-8"))
     if records.isStreaming:
-        time = "msg_time" if "msg_time" in records.columns else "timestamp"
-        return with_id.withWatermark(time, delay).dropDuplicatesWithinWatermark(["record_id"])
+        arrived = with_id.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", delay)
+        return arrived.dropDuplicatesWithinWatermark(["record_id"]).drop("arrived")
     return with_id.dropDuplicates(["record_id"])

@@ -9,10 +9,44 @@ ids of published records.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def add_offsets(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add unseen, distinct offsets to sorted runs ``[start, end)``; runs that touch become one."""
+    starts, ends = np.concatenate([starts, offsets]), np.concatenate([ends, offsets + 1])
+    order = np.argsort(starts)
+    starts, ends = starts[order], ends[order]
+    apart = starts[1:] != ends[:-1]
+    return starts[np.append(True, apart)[: starts.size]], ends[np.append(apart, True)[: ends.size]]
+
 
-IDENTITY = ["topic", "msg_partition", "msg_offset"]
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """Records of a stream without redelivered copies, however old a record or its copy is.
+
+    The state of a topic partition is the runs of offsets seen so far: one run
+    when all have arrived, one more per gap.  Records need a partition and an offset.
+    """
+    def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        starts, ends = (np.array(x, dtype=np.int64) for x in (state.get if state.exists else ([], [])))
+        for chunk in chunks:
+            chunk = chunk.drop_duplicates("msg_offset")
+            offsets = chunk["msg_offset"].to_numpy()
+            # An offset inside a run has more starts than ends at or below it.
+            new = np.searchsorted(starts, offsets, "right") == np.searchsorted(ends, offsets, "right")
+            starts, ends = add_offsets(starts, ends, offsets[new])
+            yield chunk[new]
+        state.update((starts.tolist(), ends.tolist()))
+
+    return records.groupBy("topic", "msg_partition").applyInPandasWithState(
+        step, records.schema, "starts array<long>, ends array<long>", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def topic_records(feed: DataFrame, topic: str | None = None) -> DataFrame:
@@ -21,12 +55,11 @@ def topic_records(feed: DataFrame, topic: str | None = None) -> DataFrame:
     A redelivered copy repeats every column of its record, including
     partition and offset, so ``distinct`` removes exactly the copies -- as a
     hash aggregation, where a dedupe on the identity alone would have to
-    sort to carry the binary payloads.  On a stream the identity is
-    deduplicated within a watermark on ``msg_time``, which bounds the state.
+    sort to carry the binary payloads.  On a stream the offsets seen decide.
     """
     recs = feed.where(F.col("topic") == topic) if topic is not None else feed
     if recs.isStreaming:
-        return recs.dropDuplicatesWithinWatermark(IDENTITY)
+        return first_deliveries(recs)
     return recs.distinct()
 
 

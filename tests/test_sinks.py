@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators.parsing import LONG, TEXT, fail_on_error, parse_delimited, split_quarantine
 from eventide.plans import exports
 from eventide.sinks.files import write_bucketed_lines
+from eventide.sinks.jdbc import append_statements, column_quoter, upsert_statements
 from eventide.sinks.kafka import drop_redelivered, records
 from eventide.sinks.routes import write_routes
 from tests.conftest import data_root
@@ -57,3 +58,22 @@ def test_routes_written_once_each(spark):
     write_routes(routed, writers)
     total = sum(spark.read.parquet(f"{root}/{n}").count() for n in writers)
     assert total == routed.count()
+
+
+def test_database_statements_quote_names(spark):
+    mysql, postgres = (column_quoter(spark, f"jdbc:{name}://host/shop") for name in ("mysql", "postgresql"))
+    assert upsert_statements(["user", "url"], ["user"], ["url"], "clicks", "staged", mysql, mysql=True) == [
+        "INSERT INTO clicks (`user`, `url`) SELECT s.`user`, s.`url` FROM staged s ON DUPLICATE KEY UPDATE `url` = s.`url`",
+        "DROP TABLE staged",
+    ]
+    assert upsert_statements(["user", "url"], ["user"], ["url"], "clicks", "staged", postgres, mysql=False) == [
+        'MERGE INTO clicks t USING staged s ON t."user" = s."user" WHEN MATCHED THEN UPDATE SET "url" = s."url" '
+        'WHEN NOT MATCHED THEN INSERT ("user", "url") VALUES (s."user", s."url")',
+        "DROP TABLE staged",
+    ]
+    for quote, name in [(mysql, "`user`"), (postgres, '"user"')]:
+        create, rows, marker, _ = append_statements(["user"], "clicks", "staged", "daily", 7, "batches", quote)
+        new = "NOT EXISTS (SELECT 1 FROM batches WHERE job = 'daily' AND batch_id = 7)"
+        assert create.startswith("CREATE TABLE IF NOT EXISTS batches (job ")
+        assert rows == f"INSERT INTO clicks ({name}) SELECT {name} FROM staged WHERE {new}"
+        assert marker == f"INSERT INTO batches (job, batch_id) SELECT DISTINCT 'daily', 7 FROM staged WHERE {new}"

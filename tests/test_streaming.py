@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from eventide.plans import click_order, sensors, text
 from eventide.schemas import TABLES
 from eventide.sinks.guard import GateFailure, guarded_stream
+from eventide.sinks.kafka import drop_redelivered
+from eventide.sources.broker import first_deliveries
 from eventide.streaming import jobs
 from tests.conftest import data_root
 from tests.oracle import rows_of_spark
@@ -112,7 +114,7 @@ def test_dedupe_stream_keeps_each_record_once(spark):
     root = scratch()
     drop_files(f"{root}/in", chunks(feed, "msg_time", 3))
     stream = spark.readStream.schema(TABLES["feed_messages"]).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
-    run_available_now(jobs.dedupe_records(stream, "1 hour"), f"{root}/out", f"{root}/ck")
+    run_available_now(first_deliveries(stream), f"{root}/out", f"{root}/ck")
     got = spark.read.parquet(f"{root}/out")
     ident = ["topic", "msg_partition", "msg_offset"]
     assert got.count() == got.select(*ident).distinct().count() == spark.read.parquet(
@@ -176,7 +178,7 @@ def test_url_counts_stream_publishes_latest_counts(spark):
 
     def run():
         stream = spark.readStream.schema(TABLES["feed_messages"]).option("maxFilesPerTrigger", 1).parquet(f"{root}/in")
-        recs = jobs.url_count_records(jobs.url_counts(stream.where("topic = 'web.clicks.json'"), "1 day"))
+        recs = jobs.url_count_records(jobs.url_counts(stream.where("topic = 'web.clicks.json'")))
         q = (recs.writeStream.outputMode("update").foreachBatch(keep)
              .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
         q.awaitTermination()
@@ -373,3 +375,30 @@ def test_session_and_visitor_streams_match_batch(spark):
     exact = {r["window_start"]: (r["pv"], r["uv"]) for r in click_windows.visitor_ratio(spark, d).collect()}
     for start, (pv, uv) in exact.items():
         assert got_v[start][0] == pv and abs(got_v[start][1] - uv) <= 0.05 * uv
+
+
+def test_old_records_are_kept_and_their_copies_dropped(spark):
+    # Made-up broker records for the test: (offset, hours, record id); offsets 1 and 3 are redelivered, 0 comes late.
+    waves = [[(3, 9, "d"), (1, 5, "b"), (3, 9, "d")], [(0, 0, "a"), (1, 5, "b")], [(2, 7, "c"), (3, 9, "d"), (0, 0, "a")]]
+    root = scratch()
+    files = []
+    for wave in waves:
+        table = _feed_table([(offset, "line") for offset, _, _ in wave])
+        times = pa.array([hours * 3_600_000_000 for _, hours, _ in wave], pa.timestamp("us", tz="UTC"))
+        ids = pa.array([[{"key": "id", "value": name.encode()}] for _, _, name in wave],
+                       pa.list_(pa.struct([("key", pa.string()), ("value", pa.binary())])))
+        files.append(table.set_column(table.schema.get_field_index("msg_time"), "msg_time", times).append_column("headers", ids))
+    schema = TABLES["feed_messages"]
+    text_schema = schema if isinstance(schema, str) else ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+
+    def stream(folder):
+        reader = spark.readStream.schema(text_schema + ", headers array<struct<key: string, value: binary>>")
+        return reader.option("maxFilesPerTrigger", 1).parquet(folder)
+
+    for name, once in [("offsets", first_deliveries), ("ids", drop_redelivered)]:
+        for last in (2, 3):
+            drop_files(f"{root}/{name}-in", files[:last])
+            run_available_now(once(stream(f"{root}/{name}-in")), f"{root}/{name}", f"{root}/{name}-ck")
+        got = spark.read.parquet(f"{root}/{name}")
+        assert sorted(r[0] for r in got.select("msg_offset").collect()) == [0, 1, 2, 3]
+        assert {bytes(r[0]) for r in got.selectExpr("headers[0].value").collect()} == {b"a", b"b", b"c", b"d"}
