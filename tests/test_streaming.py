@@ -376,6 +376,11 @@ def test_session_and_visitor_streams_match_batch(spark):
     for start, (pv, uv) in exact.items():
         assert got_v[start][0] == pv and abs(got_v[start][1] - uv) <= 0.05 * uv
 
+    run_available_now(jobs.exact_visitor_counts(_stream(spark, f"{root}/in", "click_log"), delay="3 hours"),
+                      f"{root}/e", f"{root}/ck3")
+    got_e = {r["window_start"]: (r["pv"], r["uv"]) for r in spark.read.parquet(f"{root}/e").collect()}
+    assert got_e == exact
+
 
 def test_old_records_are_kept_and_their_copies_dropped(spark):
     # Made-up broker records for the test: (offset, hours, record id); offsets 1 and 3 are redelivered, 0 comes late.
