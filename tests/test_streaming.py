@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators.parsing import parse_delimited
 from eventide.plans import click_order, sensors, text
 from eventide.schemas import TABLES
 from eventide.sinks.guard import GateFailure, guarded_stream
 from eventide.sinks.kafka import drop_redelivered
+from eventide.sinks.quarantine import write_quarantine
 from eventide.sources.broker import first_deliveries
 from eventide.streaming import jobs
 from tests.conftest import data_root
@@ -407,3 +409,16 @@ def test_old_records_are_kept_and_their_copies_dropped(spark):
         got = spark.read.parquet(f"{root}/{name}")
         assert sorted(r[0] for r in got.select("msg_offset").collect()) == [0, 1, 2, 3]
         assert {bytes(r[0]) for r in got.selectExpr("headers[0].value").collect()} == {b"a", b"b", b"c", b"d"}
+
+
+def test_quarantine_holds_each_bad_record_once(spark):
+    # Made-up lines for the test; offset 1 is delivered again after the restart.
+    files = [_feed_table([(0, "a,/x,1000"), (1, "bad line")]), _feed_table([(1, "bad line"), (2, "a,/x,soon")])]
+    root = scratch()
+    for last in (1, 2):
+        drop_files(f"{root}/in", files[:last])
+        stream = _stream(spark, f"{root}/in", "feed_messages")
+        parsed = parse_delimited(first_deliveries(stream), "msg_value", jobs.CLICK_FIELDS)
+        write_quarantine(parsed, f"{root}/bad", f"{root}/ck", available_now=True).awaitTermination()
+    got = spark.read.parquet(f"{root}/bad").select("msg_partition", "msg_offset", "reason").collect()
+    assert sorted(map(tuple, got)) == [(0, 1, "fewer than 3 fields"), (0, 2, "ts is not a 64-bit integer")]
