@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators.lateness import classify_lateness, revised_totals
 from eventide.operators.parsing import parse_delimited
 from eventide.plans import click_order, sensors, text
 from eventide.schemas import TABLES
@@ -107,7 +108,27 @@ def test_allowed_lateness_classes(spark):
     assert got[12000][0] == "on_time" and got[17000][0] == "on_time"
     fired = sorted((r["window_start"], r["total"]) for r in out if r["lateness"] == "fired")
     # [0, 10000) emits 1 when it closes, then 2 and 3 for its allowed rows.
-    assert fired == [(0, 1)]
+    assert fired == [(0, 1), (10000, 3)]
+
+
+def test_late_windows_match_batch_after_restart(spark):
+    # Made-up clicks; user b's only click of the first window comes late.
+    times = [("a", 1000), ("b", 12000), ("b", 3000), ("a", 16999), ("a", 4000), ("a", 17000), ("a", 5000), ("b", 31000),
+             ("a", 14000), ("a", 40000), ("b", 41000)]
+    rows = [(i, user, "/p", t) for i, (user, t) in enumerate(times)]
+    root = scratch()
+    for part in (rows[:5], rows[5:]):
+        drop_files(f"{root}/in", [_clicks_table([r]) for r in part], start=part[0][0])
+        run_available_now(jobs.classify_late(_stream(spark, f"{root}/in", "click_log")), f"{root}/out", f"{root}/ck")
+    out = spark.read.parquet(f"{root}/out").where("total is not null")
+    got = sorted((r["user"], r["window_start"], r["seq"] if r["seq"] is not None else -1, r["total"]) for r in out.collect())
+    clicks = spark.createDataFrame(rows, "seq long, user string, url string, ts long")
+    totals = revised_totals(classify_lateness(clicks, "ts", "seq", 10000, 2000, 5000), ["user"], "seq")
+    closed = totals.where("window_end <= 39000").select("user", "window_start", F.coalesce("emitted_at", F.lit(-1)), "total")
+    assert got == sorted(tuple(r) for r in closed.collect())
+    # Only windows that the watermark, 39000, has not reached are still in the state.
+    held = spark.read.format("statestore").load(f"{root}/ck").select("key.*").collect()
+    assert sorted(tuple(r) for r in held) == [("a", 40000), ("b", 30000), ("b", 40000)]
 
 
 def test_dedupe_stream_keeps_each_record_once(spark):
