@@ -13,6 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def default_parallelism(df: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def in_set(col: str, members: Iterable[str]) -> Column:
     """Byte-for-byte membership; a null value never matches.
 
@@ -40,13 +45,17 @@ def route_by_rules(df: DataFrame, rules: list[tuple[str, Column]], default: str,
     return df.withColumn(name, expr)
 
 
-def partition_by_rule(df: DataFrame, rule: Column, n: int, name: str = "partition_id") -> DataFrame:
-    """Place each row in output partition ``rule`` (0..n-1), exactly, not by hash.
+def partition_by_rule(df: DataFrame, rule: Column, n: int, name: str = "partition_id", width: int | None = None) -> DataFrame:
+    """Place each row by ``rule`` (0..n-1), exactly, not by hash.
 
-    ``repartitionById`` uses the value itself as the partition number, so
-    physical partition ``i`` holds exactly the rows whose rule gives ``i``.
+    Every rule value has ``width`` physical partitions of its own, over which a
+    hash of the row spreads it, so a value that most rows share is not one task.
+    By default all values together fill the session's shuffle partitions.
     """
-    return df.withColumn(name, rule.cast("int")).repartitionById(n, F.col(name))
+    width = width or -(-default_parallelism(df) // n)
+    ruled = df.withColumn(name, rule.cast("int"))
+    place = F.col(name) * width + F.pmod(F.xxhash64(*df.columns), F.lit(width)).cast("int")
+    return ruled.repartitionById(n * width, place)
 
 
 def replicate(df: DataFrame, n: int, name: str = "replica") -> DataFrame:
@@ -54,13 +63,16 @@ def replicate(df: DataFrame, n: int, name: str = "replica") -> DataFrame:
     return df.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
 
 
-def redistribute(df: DataFrame, mode: str, n: int, seed: int = 7) -> DataFrame:
+def redistribute(df: DataFrame, mode: str, n: int | None = None, seed: int = 7) -> DataFrame:
     """Round-robin, random, or single-partition placement of the rows.
 
+    ``n`` partitions, by default the session's shuffle partitions.
+
     "random" places rows by a seeded hash of their content rather than
     ``rand()``, so a retried task sends every row where the first attempt
     did and no row is lost or doubled after an executor loss.
     """
+    n = n or default_parallelism(df)
     if mode == "round_robin":
         return df.repartition(n)
     if mode == "random":

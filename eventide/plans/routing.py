@@ -45,7 +45,7 @@ FROM click_log
 
 def partition_by_user_rule(spark: SparkSession, data_dir: str, side_a=SIDE_A_USERS,
                            side_b=SIDE_B_USERS) -> DataFrame:
-    """Every click placed in partition 0, 1 or 2 by a user rule."""
+    """Every click placed in group 0, 1 or 2 by a user rule; each group has physical partitions of its own."""
     clicks = _clicks(spark, data_dir).select("seq", "user")
     rule = F.when(R.in_set("user", side_a), 0).when(R.in_set("user", side_b), 1).otherwise(2)
     return R.partition_by_rule(clicks, rule, 3)
@@ -70,7 +70,7 @@ SELECT seq, CAST(r AS INTEGER) AS replica, url FROM click_log, range(3) t(r)
 """
 
 
-def redistribute_rows(spark: SparkSession, data_dir: str, mode: str = "round_robin", n: int = 8) -> DataFrame:
+def redistribute_rows(spark: SparkSession, data_dir: str, mode: str = "round_robin", n: int | None = None) -> DataFrame:
     """Clicks spread round-robin, randomly or into one partition; ``partition_id`` shows where."""
     clicks = _clicks(spark, data_dir).select("seq", "user", "url", "ts")
     return R.redistribute(clicks, mode, n).withColumn("partition_id", F.spark_partition_id())

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import exports as e
 from eventide.plans import routing as r
@@ -34,10 +35,11 @@ def test_matches_sql(spark, query, sql, folder):
 def test_partitions_hold_only_their_rows(spark):
     d = os.path.join(data_root(), "sf0.001")
     df = r.partition_by_user_rule(spark, d)
-    from pyspark.sql import functions as F
-
-    bad = df.where(F.spark_partition_id() != F.col("partition_id")).count()
-    assert bad == 0 and df.rdd.getNumPartitions() == 3
+    held = df.groupBy(F.spark_partition_id().alias("place")).agg(F.min("partition_id").alias("low"), F.max("partition_id").alias("high"))
+    held = held.collect()
+    assert all(row["low"] == row["high"] for row in held)
+    # Most rows belong to group 2, which fills several partitions.
+    assert sum(row["low"] == 2 for row in held) > 1
 
 
 def test_redistribute_keeps_every_row(spark):
