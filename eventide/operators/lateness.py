@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.scan import Measure, running
 from eventide.operators.windows import assign_tumbling
+from eventide.session import cut_lineage
 
 ON_TIME = "on_time"
 ALLOWED = "allowed"
@@ -135,11 +136,11 @@ def followup_timers(df: DataFrame, keys: list[str], ts: str, seq: str, delay_ms:
         .groupBy(*keys, "due_ts")
         .agg(F.min(seq).alias("_registered"))
     )
-    points = df.groupBy(ts).agg(F.min(seq).alias("_s")).select(
-        (-F.col(ts)).alias("_neg_t"), F.lit(1).alias("_kind"), "_s"
-    )
-    dues = due.select("due_ts").distinct().select(
-        (-F.col("due_ts")).alias("_neg_t"), F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("_s")
+    # One small row per distinct time, read by every pass of the scan.
+    times = cut_lineage(df.groupBy(F.col(ts).alias("_t")).agg(F.min(seq).alias("_s")))
+    points = times.select((-F.col("_t")).alias("_neg_t"), F.lit(1).alias("_kind"), "_s")
+    dues = times.select(
+        (-F.col("_t") - F.lit(delay_ms)).alias("_neg_t"), F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("_s")
     )
     scanned = running(points.unionByName(dues), [], ["_neg_t", "_kind"], [Measure("_first_after", "min", "_s")])
     answers = scanned.where(F.col("_kind") == 0).select((-F.col("_neg_t")).alias("due_ts"), "_first_after")

@@ -152,7 +152,7 @@ def _finish(m: Measure, keys: list[str], order: list) -> Column:
     return F.when(first_in_range, pre).otherwise(F.lag(m.column, 1).over(w)).alias(m.name)
 
 
-def _never_null(df: DataFrame, key: str) -> Column:
+def never_null(df: DataFrame, key: str) -> Column:
     """A key as text that tells null from every value."""
     value = F.col(key)
     if df.schema[key].dataType.typeName() in ("double", "float"):
@@ -177,7 +177,7 @@ def running(
     splits = order_splits(df, order[0], n_buckets) if n_buckets else auto_splits(df, order[0])
     ranged = with_range(df, order[0], splits)
     names = [f"_e{i}" for i in range(len(keys))]
-    ranged = ranged.withColumns({name: _never_null(df, key) for name, key in zip(names, keys)})
+    ranged = ranged.withColumns({name: never_null(df, key) for name, key in zip(names, keys)})
     part = [*names, BUCKET]
 
     summary = ranged.groupBy(*part).agg(*[_summary_agg(m, order) for m in measures])

@@ -9,13 +9,13 @@ many tasks; the state carried across range borders is a small summary per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventide.operators.ordered import walk_groups
+from eventide.operators.scan import BUCKET, Measure, auto_splits, never_null, order_splits, running, with_range
 from eventide.session import cut_lineage
-from eventide.operators.scan import BUCKET, Measure, auto_splits, order_splits, running, with_range
+
+KEY = "_key_text"
 
 
 def jump_alerts(df: DataFrame, key: str, seq: str, value: str, threshold: int) -> DataFrame:
@@ -25,70 +25,55 @@ def jump_alerts(df: DataFrame, key: str, seq: str, value: str, threshold: int) -
     return prev.where(p.isNotNull() & (F.abs(F.col(value) - p) > F.lit(threshold)))
 
 
-def _ranged(df: DataFrame, seq: str, n_buckets: int | None) -> DataFrame:
+def _ranged(df: DataFrame, key: str, seq: str, n_buckets: int | None) -> DataFrame:
+    """Rows with their order range and a form of the key that is never null."""
     splits = order_splits(df, seq, n_buckets) if n_buckets else auto_splits(df, seq)
-    return with_range(df, seq, splits)
+    return with_range(df, seq, splits).withColumn(KEY, never_null(df, key))
 
 
-def _join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    renamed = summary.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(BUCKET).alias("_kb"), *cols
-    )
-    cond = [rows[k].eqNullSafe(renamed[f"_k{i}"]) for i, k in enumerate(keys)]
-    cond.append(rows[BUCKET] == renamed["_kb"])
-    return rows.join(renamed, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))], "_kb")
+def _push(rows: DataFrame, value: str, window: WindowSpec, n: int, carried: bool = False) -> DataFrame:
+    """Add ``_top0`` to ``_top{n-1}``: the ``n`` largest values so far.
+
+    The largest is a running maximum.  What it leaves behind on each row, the
+    smaller of the new value and the maximum before, has the second largest as
+    its own running maximum, and so on.  With ``carried``, the columns
+    ``_from{i}`` hold the largest values before the first row.
+    """
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_pushed", F.col(value))
+    for i in range(n):
+        highest = F.max("_pushed").over(before)
+        rows = rows.withColumn("_held", F.greatest(F.col(f"_from{i}"), highest) if carried else highest)
+        held, pushed = F.col("_held"), F.col("_pushed")
+        rows = rows.withColumns({
+            f"_top{i}": F.greatest(held, pushed),
+            "_pushed": F.when(held.isNotNull() & pushed.isNotNull(), F.least(held, pushed)),
+        })
+    return rows
 
 
 def running_top_n(df: DataFrame, key: str, seq: str, value: str, n: int,
                   n_buckets: int | None = None) -> DataFrame:
     """After each row, the key's ``n`` largest values so far, descending, repeats kept.
 
-    A range's own top ``n`` comes from a per-(key, range) group limit; the top
-    ``n`` carried into each range is folded over the key's at most
-    ``n_buckets`` small lists; inside a range the rows are folded in order
-    holding ``n`` values, so no per-row list is rebuilt from the key's history.
+    The largest values of each (key, range), found by a group limit, are small;
+    running over them gives what is carried into every range.
     """
-    ranged = _ranged(df.select(key, seq, value), seq, n_buckets)
-    part = [key, BUCKET]
-    w_top = Window.partitionBy(*part).orderBy(F.col(value).desc())
-    range_top = (
-        ranged.withColumn("_r", F.row_number().over(w_top))
+    ranged = _ranged(df.select(key, seq, value), key, seq, n_buckets)
+    part = [KEY, BUCKET]
+    tops = [f"_top{i}" for i in range(n)]
+    largest = (
+        ranged.withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy(F.col(value).desc())))
         .where(F.col("_r") <= n)
-        .groupBy(*part)
-        .agg(F.collect_list(value).alias("_range_top"))
-    )
-    carry_schema = T.StructType(
-        [
-            T.StructField(key, T.StringType()),
-            T.StructField(BUCKET, T.IntegerType()),
-            T.StructField("_carried", T.ArrayType(T.IntegerType())),
-        ]
     )
-
-    def carry_step(acc, row):
-        emitted = [(getattr(row, key), int(getattr(row, BUCKET)), list(acc))]
-        return sorted(acc + [int(v) for v in row._range_top], reverse=True)[:n], emitted
-
-    carried = walk_groups(range_top, [key], [BUCKET], lambda k: [], carry_step, lambda k, acc: [], carry_schema)
-    joined = _join_summary(ranged, carried, [key], ["_carried"])
-    out_schema = T.StructType(
-        [
-            T.StructField(seq, T.LongType()),
-            T.StructField(key, T.StringType()),
-            T.StructField("top", T.ArrayType(T.IntegerType())),
-        ]
-    )
-
-    def fold_step(acc, row):
-        if acc is None:
-            start = row._carried
-            acc = [int(v) for v in start] if start is not None else []
-        acc.append(int(getattr(row, value)))
-        acc.sort(reverse=True)
-        del acc[n:]
-        return acc, [(int(getattr(row, seq)), getattr(row, key), list(acc))]
-
-    return walk_groups(joined, part, [seq], lambda k: None, fold_step, lambda k, acc: [], out_schema)
+    by_range = Window.partitionBy(KEY).orderBy(BUCKET)
+    pushed = _push(largest, value, Window.partitionBy(KEY).orderBy(BUCKET, "_r"), n)
+    # Running maxima never fall, so a range's last ones are its largest.
+    after = pushed.groupBy(*part).agg(*[F.max(t).alias(t) for t in tops])
+    carried = after.select(*part, *[F.lag(t).over(by_range).alias(f"_from{i}") for i, t in enumerate(tops)])
+    joined = ranged.join(carried, part)
+    out = _push(joined, value, Window.partitionBy(*part).orderBy(seq), n, carried=True)
+    return out.select(seq, key, F.array_compact(F.array(*tops)).alias("top"))
 
 
 def running_distinct(df: DataFrame, key: str, seq: str, value: str,
@@ -102,15 +87,15 @@ def running_distinct(df: DataFrame, key: str, seq: str, value: str,
     first = df.groupBy(key, value).agg(F.min(seq).alias("_first_seq"))
     flagged = df.join(first, [key, value]).withColumn("new_level", F.col(seq) == F.col("_first_seq"))
     # The flagged rows feed the split, summary and finishing passes.
-    ranged = _ranged(cut_lineage(flagged.drop("_first_seq")), seq, n_buckets)
-    part = [key, BUCKET]
+    ranged = _ranged(cut_lineage(flagged.drop("_first_seq")), key, seq, n_buckets)
+    part = [KEY, BUCKET]
     new_value = F.when(F.col("new_level"), F.col(value))
     summary = ranged.groupBy(*part).agg(F.collect_list(new_value).alias("_range_new"))
-    ordered = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         *part, F.flatten(F.collect_list("_range_new").over(ordered)).alias("_carried")
     )
-    joined = _join_summary(ranged, summary, [key], ["_carried"])
+    joined = ranged.join(summary, part)
     w = Window.partitionBy(*part).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
     inner = F.collect_list(new_value).over(w)
     return joined.select(
@@ -126,27 +111,34 @@ def recent_history(df: DataFrame, key: str, seq: str, value: str, cap: int,
     """After each row, the values of the key's last ``cap`` rows, oldest first, nulls kept.
 
     Inside a range a bounded ``rowsBetween(1 - cap, 0)`` frame collects the
-    tail; the part of the tail lying in earlier ranges comes from the last
-    ``cap`` values of at most ``cap`` preceding ranges of the key.
+    tail.  Only the first ``cap - 1`` rows of a range reach into earlier ranges;
+    they alone are given the last values from there.
     """
-    ranged = _ranged(df.select(key, seq, value), seq, n_buckets)
-    part = [key, BUCKET]
+    ranged = _ranged(df.select(key, seq, value), key, seq, n_buckets)
+    part = [KEY, BUCKET]
     boxed = F.struct(F.col(seq).alias("s"), F.col(value).alias("v"))
     w_last = Window.partitionBy(*part).orderBy(F.col(seq).desc())
     tails = (
         ranged.withColumn("_r", F.row_number().over(w_last))
-        .where(F.col("_r") <= cap)
+        .where(F.col("_r") < cap)
         .groupBy(*part)
         .agg(F.array_sort(F.collect_list(boxed)).alias("_tail"))
     )
-    before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(-cap, -1)
-    carried = tails.select(*part, F.flatten(F.collect_list("_tail").over(before)).alias("_carried"))
-    joined = _join_summary(ranged, carried, [key], ["_carried"])
-    w = Window.partitionBy(*part).orderBy(seq).rowsBetween(1 - cap, 0)
-    empty = F.array().cast("array<struct<s:bigint,v:string>>")
-    with_inner = joined.withColumn("_inner", F.collect_list(boxed).over(w)).withColumn(
-        "_merged", F.concat(F.coalesce(F.array_sort("_carried"), empty), F.col("_inner"))
+    before = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(-cap, -1)
+    earlier = F.array_sort(F.flatten(F.collect_list("_tail").over(before)))
+    carried = tails.select(*part, earlier.alias("_all")).select(
+        F.col(KEY).alias("_k"), F.col(BUCKET).alias("_b"), _last("_all", cap - 1).alias("_carried")
     )
-    merged = F.col("_merged")
-    tail = F.slice(merged, F.greatest(F.size(merged) - F.lit(cap) + 1, F.lit(1)), cap)
-    return with_inner.select(seq, key, F.transform(tail, lambda x: x["v"]).alias("history"))
+    w = Window.partitionBy(*part).orderBy(seq)
+    rows = ranged.select(
+        "*", F.row_number().over(w).alias("_n"), F.collect_list(boxed).over(w.rowsBetween(1 - cap, 0)).alias("_inner")
+    )
+    joined = rows.join(carried, (F.col(KEY) == F.col("_k")) & (F.col(BUCKET) == F.col("_b")) & (F.col("_n") < cap), "left")
+    merged = joined.withColumn("_merged", F.when(F.col("_carried").isNull(), F.col("_inner")).otherwise(F.concat("_carried", "_inner")))
+    return merged.select(seq, key, F.transform(_last("_merged", cap), lambda x: x["v"]).alias("history"))
+
+
+def _last(array: str, n: int) -> Column:
+    """The last ``n`` elements of an array column."""
+    size = F.size(array)
+    return F.slice(array, F.greatest(size - F.lit(n) + 1, F.lit(1)), F.lit(n))
