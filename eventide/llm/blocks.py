@@ -77,6 +77,8 @@ def _pieces(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
 
 
 COPIED, OPEN, ASKED = 2, 1, 0
+#: Asks for the open blocks of an anchor: whoever else has the anchor is open too.
+CONTESTED = 3
 _ROWS = "slot long, block long, key long, first int, last int, state byte"
 
 
@@ -85,7 +87,8 @@ def _settle(anchor, content, key, first, last) -> dict[str, np.ndarray]:
 
     A repeat of another document's block in the batch is copied.  If several
     documents have an anchor with different surroundings, their blocks are open
-    for sure, and one of them asks for all.
+    for sure, and one of them asks for all: the judge sees that one block only,
+    so it opens every other task's blocks with the anchor.
     """
     order = np.lexsort((key, content, anchor))
     anchor, content, key, first, last = (x[order] for x in (anchor, content, key, first, last))
@@ -104,10 +107,10 @@ def _settle(anchor, content, key, first, last) -> dict[str, np.ndarray]:
         # Of the open blocks, the first one of the anchor's earliest document asks for the others.
         asks = np.flatnonzero(contested & (key == lowest[group]))
         asks = asks[np.unique(group[asks], return_index=True)[1]]
-        state = np.append(state, np.full(asks.size, ASKED, dtype=np.int8))
+        state = np.append(state, np.full(asks.size, CONTESTED, dtype=np.int8))
         anchor, content, key, first, last = (np.append(x, x[asks]) for x in (anchor, content, key, first, last))
     # Settled rows need no judge: they spread evenly.
-    slot = np.where(state == ASKED, anchor, mix(content ^ mix(key.astype(np.uint64))))
+    slot = np.where((state == ASKED) | (state == CONTESTED), anchor, mix(content ^ mix(key.astype(np.uint64))))
     return {"slot": slot.view(np.int64), "block": content.view(np.int64), "key": key, "first": first, "last": last, "state": state}
 
 
@@ -206,17 +209,19 @@ def _next_level(symbols: Symbols, size: int, before: int | None, anchor: int):
 def _judge(rows: DataFrame, found: Column) -> DataFrame:
     """Per document, what is copied and what stays open, as arrays of ``found``."""
     anchor, block = Window.partitionBy("slot"), Window.partitionBy("slot", "block")
-    asked = F.col("state") == ASKED
+    asked = F.col("state").isin(ASKED, CONTESTED)
     seen = rows.repartition("slot").select(
         "*",
         F.min("key").over(anchor).alias("earliest"),
         F.max("key").over(anchor).alias("latest"),
         F.min("block").over(anchor).alias("low"),
         F.max("block").over(anchor).alias("high"),
+        F.max(F.col("state") == CONTESTED).over(anchor).alias("contested"),
     )
-    shared = seen.where(~asked | (F.col("earliest") < F.col("latest"))).withColumn("owner", F.min("key").over(block))
+    shared = seen.where(~asked | F.col("contested") | (F.col("earliest") < F.col("latest"))).withColumn("owner", F.min("key").over(block))
     copied = (F.col("state") == COPIED) | (asked & (F.col("owner") < F.col("key")))
-    opened = (F.col("state") == OPEN) | (asked & (F.col("owner") == F.col("key")) & (F.col("low") < F.col("high")))
+    differs = F.col("contested") | (F.col("low") < F.col("high"))
+    opened = (F.col("state") == OPEN) | ((F.col("state") == ASKED) & (F.col("owner") == F.col("key")) & differs)
     return (
         shared.select("key", found.alias("found"), copied.alias("is_copied"), opened.alias("is_open"))
         .where("is_copied or is_open")

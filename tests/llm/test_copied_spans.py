@@ -67,6 +67,25 @@ def test_bytes_match_brute_force(spark, seed, alphabet):
         assert len(found[i].spans) == runs
 
 
+def test_passage_in_several_surroundings_of_one_task(spark):
+    """Made-up texts: one task has a passage three times, one of them as the other task's earlier document has it."""
+    rng = random.Random(7)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    words = lambda n: [word() for _ in range(n)]
+    early, late = {}, {}
+    for i in range(0, 400, 10):
+        passage = words(12)
+        shared = words(20) + passage + words(20)
+        early |= {i: shared, i + 2: words(20)}
+        late[i + 1] = shared + words(20) + passage + words(20)
+        late[i + 5] = words(20) + passage + words(20)
+    rows = [(i, " ".join(w)) for i, w in (*early.items(), *late.items())]
+    gone = removed(early | late, 12)
+    halves = spark.sparkContext.parallelize(rows, 2)
+    found = drop_copied_passages(spark.createDataFrame(halves, "doc_id long, text string"), min_words=12).collect()
+    assert {r.id: r.n_removed for r in found} == {i: len(g) for i, g in gone.items()}
+
+
 def test_untouched_text_is_returned_unchanged(spark):
     text = " two  spaces\n and a line "
     row = drop_copied_passages(spark.createDataFrame([(1, text, "x", 1)], SCHEMA)).first()
