@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.hashing import SpanHasher, mix, sliding_min, text_slices
-from eventide.llm.storage import free_shuffles
+from eventide.llm.storage import FEW_ROWS, free_shuffles
 from eventide.session import cut_lineage
 
 #: Stands in for a null document id: such documents come after all others.
@@ -79,10 +79,10 @@ def _pieces(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
 COPIED, OPEN, ASKED = 2, 1, 0
 #: Asks for the open blocks of an anchor: whoever else has the anchor is open too.
 CONTESTED = 3
-_ROWS = "slot long, block long, key long, first int, last int, state byte"
+_ROWS = "slot long, block long, key long, twin long, first int, last int, state byte"
 
 
-def _settle(anchor, content, key, first, last) -> dict[str, np.ndarray]:
+def _settle(anchor, content, key, twin, first, last) -> dict[str, np.ndarray]:
     """One task's blocks as rows for the judge, settled among themselves as far as possible.
 
     A repeat of another document's block in the batch is copied.  If several
@@ -91,7 +91,7 @@ def _settle(anchor, content, key, first, last) -> dict[str, np.ndarray]:
     so it opens every other task's blocks with the anchor.
     """
     order = np.lexsort((key, content, anchor))
-    anchor, content, key, first, last = (x[order] for x in (anchor, content, key, first, last))
+    anchor, content, key, twin, first, last = (x[order] for x in (anchor, content, key, twin, first, last))
     new_anchor = np.ones(anchor.size, dtype=bool)
     new_anchor[1:] = anchor[1:] != anchor[:-1]
     new_block = new_anchor.copy()
@@ -108,10 +108,10 @@ def _settle(anchor, content, key, first, last) -> dict[str, np.ndarray]:
         asks = np.flatnonzero(contested & (key == lowest[group]))
         asks = asks[np.unique(group[asks], return_index=True)[1]]
         state = np.append(state, np.full(asks.size, CONTESTED, dtype=np.int8))
-        anchor, content, key, first, last = (np.append(x, x[asks]) for x in (anchor, content, key, first, last))
+        anchor, content, key, twin, first, last = (np.append(x, x[asks]) for x in (anchor, content, key, twin, first, last))
     # Settled rows need no judge: they spread evenly.
-    slot = np.where((state == ASKED) | (state == CONTESTED), anchor, mix(content ^ mix(key.astype(np.uint64))))
-    return {"slot": slot.view(np.int64), "block": content.view(np.int64), "key": key, "first": first, "last": last, "state": state}
+    slot = np.where((state == ASKED) | (state == CONTESTED), anchor, mix(content ^ mix((key ^ twin).astype(np.uint64))))
+    return {"slot": slot.view(np.int64), "block": content.view(np.int64), "key": key, "twin": twin, "first": first, "last": last, "state": state}
 
 
 def _record(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -123,7 +123,7 @@ def _concat(parts: list[tuple], like: tuple) -> tuple:
     return tuple(np.concatenate(x) if parts else y[:0] for x, y in zip(zip(*parts) if parts else like, like, strict=True))
 
 
-_NONE = (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+_NONE = (*[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 4)
 
 
 def _first_level(symbols: Symbols, size: int, anchor: int):
@@ -131,12 +131,12 @@ def _first_level(symbols: Symbols, size: int, anchor: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, parts = batch["key"].to_numpy(), []
+            keys, twins, parts = batch["key"].to_numpy(), batch["twin"].to_numpy(), []
             for row, data, offsets in text_slices(batch["text"]):
                 codes, bounds = symbols(data, offsets)
                 found = cut_blocks(SpanHasher(codes), bounds, size, anchor)
                 zero = np.zeros(found.row.size, dtype=np.int64)
-                parts.append((found.anchor, found.content, keys[row + found.row], zero, zero))
+                parts.append((found.anchor, found.content, keys[row + found.row], twins[row + found.row], zero, zero))
             yield _record(_settle(*_concat(parts, _NONE)))
 
     return run
@@ -173,7 +173,7 @@ def _next_level(symbols: Symbols, size: int, before: int | None, anchor: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, parts, settled = batch["key"].to_numpy(), [], []
+            keys, twins, parts, settled = batch["key"].to_numpy(), batch["twin"].to_numpy(), [], []
             copied, copied_row = _flat(batch["copied"])
             opened, opened_row = _flat(batch["opened"])
             for row, data, offsets in text_slices(batch["text"]):
@@ -193,21 +193,27 @@ def _next_level(symbols: Symbols, size: int, before: int | None, anchor: int):
                     spans = [tuple(x[np.lexsort((s[1], s[0]))] for x in s) for s in spans]
                 (row_done, first_done, last_done), (row_todo, first_todo, last_todo) = spans[0], _merge(*spans[1])
                 row_done, first_done, last_done = _merge(row_done, first_done, last_done)
-                settled.append((keys[row + row_done], first_done - bounds[row_done], last_done - bounds[row_done]))
+                of = row + row_done
+                settled.append((keys[of], twins[of], first_done - bounds[row_done], last_done - bounds[row_done]))
                 inner, starts = _pieces(codes, first_todo, last_todo + size)
                 found = cut_blocks(SpanHasher(inner), starts, size, anchor)
                 shift = first_todo[found.row] - starts[found.row] - bounds[row_todo[found.row]]
-                parts.append((found.anchor, found.content, keys[row + row_todo[found.row]], found.first + shift, found.last + shift))
+                of = row + row_todo[found.row]
+                parts.append((found.anchor, found.content, keys[of], twins[of], found.first + shift, found.last + shift))
             yield _record(_settle(*_concat(parts, _NONE)))
-            key, first, last = _concat(settled, _NONE[2:])
-            slot = mix(key.astype(np.uint64) ^ mix(first.astype(np.uint64))).view(np.int64)
-            yield _record({"slot": slot, "block": slot, "key": key, "first": first, "last": last, "state": np.full(key.size, COPIED, dtype=np.int8)})
+            key, twin, first, last = _concat(settled, _NONE[2:])
+            slot = mix((key ^ twin).astype(np.uint64) ^ mix(first.astype(np.uint64))).view(np.int64)
+            state = np.full(key.size, COPIED, dtype=np.int8)
+            yield _record({"slot": slot, "block": slot, "key": key, "twin": twin, "first": first, "last": last, "state": state})
 
     return run
 
 
 def _judge(rows: DataFrame, found: Column) -> DataFrame:
-    """Per document, what is copied and what stays open, as arrays of ``found``."""
+    """Per document, what is copied and what stays open, as arrays of ``found``.
+
+    Sets, since equal rows send the same spans.
+    """
     anchor, block = Window.partitionBy("slot"), Window.partitionBy("slot", "block")
     asked = F.col("state").isin(ASKED, CONTESTED)
     seen = rows.repartition("slot").select(
@@ -223,16 +229,31 @@ def _judge(rows: DataFrame, found: Column) -> DataFrame:
     differs = F.col("contested") | (F.col("low") < F.col("high"))
     opened = (F.col("state") == OPEN) | ((F.col("state") == ASKED) & (F.col("owner") == F.col("key")) & differs)
     return (
-        shared.select("key", found.alias("found"), copied.alias("is_copied"), opened.alias("is_open"))
+        shared.select("key", "twin", found.alias("found"), copied.alias("is_copied"), opened.alias("is_open"))
         .where("is_copied or is_open")
-        .groupBy("key")
+        .groupBy("key", "twin")
         .agg(
-            F.collect_list(F.when(F.col("is_copied"), F.col("found"))).alias("copied"),
-            F.collect_list(F.when(~F.col("is_copied"), F.col("found"))).alias("opened"),
+            F.collect_set(F.when(F.col("is_copied"), F.col("found"))).alias("copied"),
+            F.collect_set(F.when(~F.col("is_copied"), F.col("found"))).alias("opened"),
         )
     )
 
 
+def _with_twins(texts: DataFrame) -> DataFrame:
+    """Adds ``key``, the id to order by, and ``twin``, which tells apart the rows that share an id.
+
+    A hash in every row would take much of the temporary files, so ``twin`` is 0
+    where an id has one row, and the text's hash elsewhere.
+    """
+    repeated = cut_lineage(texts.where("id is not null").groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("repeated")))
+    if repeated.count() <= FEW_ROWS:
+        texts = texts.join(F.broadcast(repeated), "id", "left")
+    else:
+        texts = texts.withColumn("repeated", F.lit(True))
+    twin = F.when(F.col("id").isNull() | F.col("repeated"), F.xxhash64("text")).otherwise(F.lit(0).cast("long"))
+    return texts.select("*", F.coalesce("id", F.lit(LAST_ID)).alias("key"), twin.alias("twin")).drop("repeated")
+
+
 def with_copied_spans(docs: DataFrame, id_col: str, text_col: str, symbols: Symbols, size: int, anchors: tuple[int, ...], carry: bool = False) -> DataFrame:
     """Each document with the spans of windows that a document with a smaller id has too.
 
@@ -243,8 +264,8 @@ def with_copied_spans(docs: DataFrame, id_col: str, text_col: str, symbols: Symb
     """
     rest = [F.struct(*(c for c in docs.columns if c != text_col)).alias("row")] if carry else []
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *rest)
-    texts = texts.select("*", F.coalesce("id", F.lit(LAST_ID)).alias("key"))
-    rows = texts.select("key", "text").mapInArrow(_first_level(symbols, size, anchors[0]), _ROWS)
+    texts = _with_twins(texts)
+    rows = texts.select("key", "twin", "text").mapInArrow(_first_level(symbols, size, anchors[0]), _ROWS)
     found, before = F.col("block"), anchors[0]
     for anchor in (*anchors[1:], size):
         verdicts = _judge(rows, found)
@@ -252,10 +273,10 @@ def with_copied_spans(docs: DataFrame, id_col: str, text_col: str, symbols: Symb
             # The first level moves most rows; the others need not keep its files.
             verdicts = cut_lineage(verdicts)
             free_shuffles(docs.sparkSession)
-        open_texts = texts.join(verdicts, "key")
+        open_texts = texts.join(verdicts, ["key", "twin"])
         rows = open_texts.mapInArrow(_next_level(symbols, size, before, anchor), _ROWS)
         found, before = F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("last").cast("long")), None
-    return texts.join(_judge(rows, found), "key", "left").select("id", "text", "copied", *(["row"] if carry else []))
+    return texts.join(_judge(rows, found), ["key", "twin"], "left").select("id", "text", "copied", *(["row"] if carry else []))
 
 
 def covered(copied: list[int] | None, size: int) -> list[tuple[int, int]]:

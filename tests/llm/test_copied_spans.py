@@ -86,6 +86,23 @@ def test_passage_in_several_surroundings_of_one_task(spark):
     assert {r.id: r.n_removed for r in found} == {i: len(g) for i, g in gone.items()}
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_rows_that_share_an_id_are_cut_apart(spark, shared_id):
+    """Made-up texts: under one id, some copy an earlier document at various places, others are clean or short."""
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    first = words(60)
+    clean = words(90)
+    rows = [(1, first, 0), (shared_id, words(70) + first[:30], 30), (shared_id, clean, 0), (shared_id, clean, 0), (shared_id, first[5:20] + words(3), 15)]
+    rows += [(shared_id, words(20), 0), (shared_id, words(5), 0), (shared_id, [], 0)]
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w, _ in rows], "doc_id long, text string").repartition(3)
+    passages = drop_copied_passages(table, min_words=12).collect()
+    assert sorted((r.n_words, r.n_removed) for r in passages) == sorted((len(w), n) for _, w, n in rows)
+    assert {r.id for r in passages} == {1, shared_id}
+    kept = sorted(len(r.kept) for r in drop_copied_bytes(table).collect() if r.n_removed == 0)
+    assert kept == sorted(len(" ".join(w)) for _, w, n in rows if n == 0)
+
+
 def test_untouched_text_is_returned_unchanged(spark):
     text = " two  spaces\n and a line "
     row = drop_copied_passages(spark.createDataFrame([(1, text, "x", 1)], SCHEMA)).first()
