@@ -6,7 +6,9 @@ element's density sum adds up its children, so it peaks at the element that hold
 the article's paragraphs side by side.  The lowest density on the path from there
 to the body is the threshold that neighbouring parts must reach to belong to the
 article too.  Elements that name themselves as something else (navigation,
-adverts, forms, reader comments) count for nothing.
+adverts, forms, reader comments) count for nothing.  A class or id may also name
+something that the element merely has beside the article ("has-sidebar"), so one
+that holds the article or most of the text stays, with a lower score.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements without content.
@@ -35,6 +37,7 @@ _BLOCK = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An element that ends when one of these starts beside it.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "p": _BLOCK}
 #: Where the search for such an element ends.
@@ -46,6 +49,22 @@ _NAMED = frozenset(
     " modal dialog newsletter subscribe subscription signup login share sharing social related recommended comment comments disqus"
     " respond replies pagination pager toolbar search".split()
 )
+#: Those for readers' comments, which are often longer than the article.
+_REPLIES = frozenset("comment comments disqus respond replies".split())
+#: What an element's score is multiplied by if its name speaks against it.
+_DOUBT = 0.5
+
+
+def _name_words(tag: str, attributes: str, in_article: bool) -> set[str]:
+    """The words in an element's class, id and role."""
+    words = set()
+    for kind, *values in _NAMES.findall(attributes):
+        parts = {part.lower() for part in _PART.findall("".join(values))}
+        if kind.lower() == "id" and (tag in _HEADINGS or (tag == "section" and in_article and not parts <= _REPLIES)):
+            # A link target, made from the heading's own words.
+            continue
+        words |= parts
+    return words
 
 
 class _Page:
@@ -53,6 +72,8 @@ class _Page:
 
     def __init__(self, html: str):
         self.tag, self.parent, self.noise = ["#root"], [-1], [False]
+        self.doubted = [False]  # the element or one around it stays in spite of its name
+        self._named: dict[int, set[str]] = {}
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self._stack, self._block = [0], 0
         at, end = 0, len(html)
@@ -69,12 +90,17 @@ class _Page:
             tag = found[2].lower()
             if found[1]:
                 self._close(tag)
+            elif tag in ("svg", "math") and found[3].endswith("/"):
+                continue
             elif tag in _RAW:
                 # Its content ends at its own end tag only.
                 closing = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
                 at = closing.end() if closing else end
             else:
                 self._open(tag, found[3])
+        self.doubted *= len(self.tag)
+        if self._named:
+            self._judge_names()
 
     def _text(self, text: str) -> None:
         text = unescape(text)
@@ -99,13 +125,44 @@ class _Page:
         above = self._stack[-1]
         noise = self.noise[above] or tag in _OTHER or (tag == "header" and not self._inside_article())
         if not noise and attributes and tag not in ("html", "body", "article", "main"):
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-            noise = any(part.lower() in _NAMED for part in _PART.findall(names))
+            words = _name_words(tag, attributes, self._inside_article())
+            if words & _NAMED:
+                self._named[len(self.tag)] = words
         self._stack.append(len(self.tag))
         self.tag.append(tag)
         self.parent.append(above)
         self.noise.append(noise)
 
+    def _judge_names(self) -> None:
+        """Make noise of the elements with a telling name, except those that hold the article or most of the text.
+
+        Much text alone does not save an element that is named as something else and nothing more.
+        """
+        size = len(self.tag)
+        plain, links, article = [0] * size, [False] * size, [0] * size
+        for i in range(1, size):
+            above = self.parent[i]
+            links[i] = self.tag[i] == "a" or links[above]
+            article[i] = article[above] or (i if self.tag[i] in ("article", "main") else 0)
+        for element, _, text in self.texts:
+            plain[element] += 0 if links[element] else len("".join(text.split()))
+        for i in range(size - 1, 0, -1):
+            plain[self.parent[i]] += plain[i]
+        # The outermost article or main element with the most text, and all around it.
+        around, i = set(), max(set(article) - {0}, key=lambda i: (plain[i], -i), default=0)
+        while i > 0:
+            i = self.parent[i]
+            around.add(i)
+        for i in range(1, size):
+            above = self.parent[i]
+            self.noise[i] |= self.noise[above]
+            self.doubted[i] = self.doubted[above]
+            if i in self._named and not self.noise[i]:
+                unclear = not (self._named[i] <= _NAMED or self._named[i] & _REPLIES)
+                self.doubted[i] = i in around or (unclear and 2 * plain[i] > plain[article[i]])
+                self.noise[i] = not self.doubted[i]
+        self.texts = [part for part in self.texts if not self.noise[part[0]]]
+
     def _inside_article(self) -> bool:
         return any(self.tag[i] in ("article", "main") for i in self._stack)
 
@@ -157,7 +214,8 @@ def _densities(page: _Page) -> tuple[list[float], list[float], list[int]]:
 def _article(page: _Page) -> int:
     """The element that holds the main text."""
     density, sums, chars = _densities(page)
-    best = max(range(len(sums)), key=lambda i: (sums[i], -i)) if any(sums) else 0
+    scores = [s * _DOUBT if doubted else s for s, doubted in zip(sums, page.doubted, strict=True)]
+    best = max(range(len(scores)), key=lambda i: (scores[i], -i)) if any(scores) else 0
     path = [best]
     while path[-1] > 0:
         path.append(page.parent[path[-1]])

@@ -19,6 +19,14 @@ PAGES = {
     "unclosed": ("<article><p><b>One  two<br><p>three\n four<li>five<li>six &lt;tag&gt; a < b", "One two\nthree four\nfive\nsix <tag> a < b"),
     "quotes": ('<article><p title="a > b">In</p><img alt="x>y"><p>line</article>', "In\nline"),
     "header": ("<body><header>Site</header><article><header><h1>Own</h1></header><p>Text here</p></article></body>", "Own\nText here"),
+    "named after its neighbour": (f'<body><div class="content has-sidebar"><article><p>{PROSE}</p></article></div><div class="sidebar"><p>Aside</p></div></body>', PROSE),
+    "named, without an article": (f'<body><div class="page with-menu"><p>{PROSE}</p><p>{PROSE}</p></div><div class="menu">{MENU}</div></body>', f"{PROSE}\n{PROSE}"),
+    "teasers": (f'<body><article><p>{PROSE}</p><p>{PROSE}</p></article><div class="related"><article><p>Read on</p></article></div></body>', f"{PROSE}\n{PROSE}"),
+    "link targets": (
+        f'<article><p>{PROSE}</p><h2 id="search-results">Results</h2><p>{PROSE}</p><section id="related-work"><h2>Related work</h2><p>Some.</p></section></article>',
+        f"{PROSE}\nResults\n{PROSE}\nRelated work\nSome.",
+    ),
+    "empty drawings": ('<article><p>One <svg class="icon"/>two <math/>three</p><svg><text>no</text></svg><p>Four</p></article>', "One two three\nFour"),
     "no markup": ("just  text", "just text"),
     "empty": ("", ""),
     "nothing but a menu": (f"<nav>{MENU}</nav>", ""),
