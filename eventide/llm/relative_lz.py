@@ -1,12 +1,11 @@
-"""Substring deduplication by relative Lempel-Ziv parsing.
+"""Removal of word passages that an earlier document has.
 
-Every document is a reference for those with larger ids.  The references are
-indexed in content-defined blocks (``eventide.llm.blocks``); a document is
-parsed greedily from left to right into factors, each the longest run of
-windows that the index has from earlier documents, possibly of several
-references in turn.  Blocks that match only in part, at the ends of a factor,
-are checked window by window, so factor boundaries are exact.  Factors of at
-least ``min_words`` words are duplicate spans and are cut from the text.
+Every document is a reference for those with larger ids.  No document is parsed
+greedily against its references, as relative Lempel-Ziv compression does: that
+needs all references at hand in every task.  Instead, equal windows of
+``min_words`` words are found by anchored hashes (``eventide.llm.blocks``) and
+merged into factors, which cover the same words as all matches of at least that
+length.  Factors are cut from the text.
 """
 
 from __future__ import annotations

@@ -1,13 +1,10 @@
-"""Byte-exact substring deduplication by sorting suffixes in external memory.
+"""Byte-exact removal of strings that an earlier document has.
 
-A suffix tuple is the hash of a suffix's prefix, its document and its position.
-Sorting all of them would need more than ten times the corpus in temporary
-files, so only sampled suffixes are sorted: those at content-defined anchors
-(``eventide.llm.blocks``).  Spark's external sorter, which merges spilled runs
-through a priority queue, brings equal prefixes together and carries the
-earliest document among them; the suffixes around an anchor take their verdict
-from it.  Suffixes whose surroundings still differ recurse with a longer common
-prefix (20, 32, then ``min_bytes`` bytes).  Shards may be far larger than memory.
+Sorting all suffixes would need more than ten times the corpus in temporary
+files, so no suffix array is built.  Instead, equal windows of ``min_bytes``
+bytes are found by anchored hashes (``eventide.llm.blocks``): what Spark sorts
+are hashes of strings of 20, 32 and ``min_bytes`` bytes, each length only where
+the one before left a window open.  Shards may be far larger than memory.
 """
 
 from __future__ import annotations
