@@ -10,6 +10,7 @@ from eventide.llm import (
     host_reputation,
     mixing,
     part_enum,
+    postings_search,
     quality_classifier,
     relative_lz,
     robust_outliers,
@@ -118,3 +119,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     found = text_density.extract_text(_table(spark, data_dir, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product."""
+    found = postings_search.top_products(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
+    return found.withColumnRenamed("id", "vec_id")
