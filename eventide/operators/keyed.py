@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.scan import Measure, running
+from eventide.session import cut_lineage
 
 
 # Stands for a null member where commands are joined by member.
@@ -109,45 +110,29 @@ def replay_scores(cmds: DataFrame, set_op: str = "zadd", incr_op: str = "zincrby
     return r.select("key", "member", score.cast("double").alias("score"))
 
 
-def byte_prefix(col: str, n: int = 6) -> Column:
-    """The first ``n`` (<= 6) UTF-8 bytes of a string as a number, in the string's byte order.
-
-    Shorter strings are padded with zero bytes, so the number never
-    decreases as strings grow in byte order; strings sharing a prefix tie.
-    Six bytes keep the value exact as a double.
-    """
-    head = F.substring(F.encode(F.col(col), "UTF-8"), 1, n)
-    return F.conv(F.rpad(F.hex(head), 2 * n, "0"), 16, 10).cast("double")
-
-
 def rank_members(scores: DataFrame) -> DataFrame:
     """0-based rank by descending score (ties: member descending) and its mirror.
 
-    The rank is the number of members with a higher score plus the position
-    among members with the same score.  The first part is a running sum
-    over the key's distinct scores; the second a running count inside each
-    (key, score), with ranges cut on a byte prefix of the member -- so
-    neither a huge ranked set nor a huge group of equal scores sits in one
-    task.  The ascending rank is ``size - 1 - rank``: the two orders are
-    exact reverses.
+    Members are dealt into ranges of the whole order, so neither a huge ranked set
+    nor a huge group of equal scores, alike as its members' names may be, sits in one
+    task.  A rank is the number of members in the earlier ranges of the set plus the
+    position in the range.  The ascending rank is ``size - 1 - rank``: the two orders
+    are exact reverses.
     """
-    per_score = scores.groupBy("key", "score").agg(F.count(F.lit(1)).alias("_n"))
-    above = running(
-        per_score.withColumn("_neg_score", -F.col("score")), ["key"], ["_neg_score"],
-        [Measure("_above", "sum", "_n", inclusive=False)],
-    ).select("key", "score", F.coalesce(F.col("_above"), F.lit(0)).alias("_above"))
-    within = running(
-        scores.withColumn("_neg_prefix", -byte_prefix("member")),
-        ["key", "score"],
-        ["_neg_prefix", F.col("member").desc()],
-        [Measure("_pos", "count")],
+    order = [F.col("score").desc(), F.col("member").desc()]
+    ranges = scores.select("key", "member", "score").repartitionByRange("key", *order)
+    # Stored, because the ranges must be the same for the counts and the rows.
+    dealt = cut_lineage(ranges.withColumn("_range", F.spark_partition_id()))
+    counts = dealt.groupBy("key", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy("key")
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        "key", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.sum("_n").over(whole).alias("_size")
     )
-    sizes = scores.groupBy("key").agg(F.count(F.lit(1)).alias("_size"))
-    rank = F.col("_above") + F.col("_pos") - 1
-    return (
-        within.join(above, ["key", "score"])
-        .join(sizes, ["key"])
-        .select("key", "member", "score", rank.alias("rank"), (F.col("_size") - 1 - rank).alias("asc_rank"))
+    position = F.row_number().over(Window.partitionBy("key", "_range").orderBy(*order))
+    rank = F.col("_before") + position - 1
+    return dealt.join(starts, ["key", "_range"]).select(
+        "key", "member", "score", rank.alias("rank"), (F.col("_size") - 1 - rank).alias("asc_rank")
     )
 
 

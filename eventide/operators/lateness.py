@@ -20,7 +20,7 @@ scan (``eventide.operators.scan``): no single task ever sees every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import Measure, running
@@ -42,9 +42,14 @@ def max_seen_so_far(df: DataFrame, ts: str, order: list, name: str = "max_ts_see
     return running(df, [], order, [Measure(name, "max", ts, inclusive=True)])
 
 
-def lateness_audit(df: DataFrame, ts: str, seq: str, delay_ms: int) -> DataFrame:
-    """Per row: largest time so far, the watermark it implies, and how late the row is."""
+def lateness_audit(df: DataFrame, ts: str, seq: str, delay_ms: int, floor: Column | None = None) -> DataFrame:
+    """Per row: largest time so far, the watermark it implies, and how late the row is.
+
+    ``floor`` is the largest time of rows that came before all of ``df``.
+    """
     m = max_seen_so_far(df, ts, [seq])
+    if floor is not None:
+        m = m.withColumn("max_ts_seen", F.greatest("max_ts_seen", floor))
     return m.select(
         seq,
         ts,

@@ -189,6 +189,21 @@ def count_windows(df: DataFrame, keys: list[str], order: list[str], n: int, valu
     )
 
 
+def whole_feed_groups(clicks: DataFrame, n: int, done: int = 0) -> DataFrame:
+    """Consecutive groups of ``n`` clicks of one feed in order of ``seq``, ``done`` clicks having come before.
+
+    Per group: ``group_no``, its ``rows`` in ``clicks``, ``first_seq``, ``first_url`` and ``max_ts``.
+    """
+    numbered = running(clicks, [], ["seq"], [Measure("_row_no", "count")])
+    group = F.floor((F.col("_row_no") - 1 + done) / n).cast("bigint")
+    return numbered.groupBy(group.alias("group_no")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("seq").alias("first_seq"),
+        F.min_by("url", "seq").alias("first_url"),
+        F.max("ts").alias("max_ts"),
+    )
+
+
 def sliding_count_windows(
     df: DataFrame, keys: list[str], seq: str, size: int, slide: int, value: str
 ) -> DataFrame:

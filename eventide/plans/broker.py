@@ -7,6 +7,8 @@ records here; ``eventide.sources.broker`` reads the same shape from Kafka.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from eventide.functions.time import micros
 from eventide.operators import parsing as P
 from eventide.operators.scan import Measure, running
 from eventide.operators.windows import assign_tumbling
-from eventide.session import cut_lineage
+from eventide.session import cut_lineage, fresh_path, table_path
 from eventide.sources.broker import topic_records
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.offsets import after_commits, committed_offsets, committing, create_commits
 
 CLICKS_JSON = "web.clicks.json"
 CLICKS_CSV = "web.clicks.csv"
@@ -182,3 +185,63 @@ def clean_click_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         F.encode("user", "UTF-8").alias("msg_key"),
         F.encode(click_json(), "UTF-8").alias("msg_value"),
     )
+
+
+def _read_by_job(records: DataFrame, folder: str, commits: str | None = None) -> DataFrame:
+    """Run a stream of broker records to its end; the number of records that it read per partition.
+
+    The records' places go to a table, where copies and repeated batches count once.
+    """
+    spark, read = records.sparkSession, f"{folder}/read"
+    places = records.select("topic", "msg_partition", "msg_offset")
+    spark.createDataFrame([], places.schema).write.parquet(read)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(read)
+
+    writer = places.writeStream.foreachBatch(committing(keep, commits) if commits else keep)
+    writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return spark.read.parquet(read).distinct().groupBy("topic", "msg_partition").count()
+
+
+def topic_handover(spark: SparkSession, data_dir: str, stop: datetime = datetime(2025, 11, 3, 11, tzinfo=UTC)) -> DataFrame:
+    """Records read by a job that ends at ``stop``, and by one that goes on at its committed offsets.
+
+    The second job has a checkpoint of its own and knows the first only by the offsets
+    that it committed.  Partitions without a commit start at their earliest record.
+    """
+    feed, place = _feed(spark, data_dir), ["topic", "msg_partition"]
+    # A pattern, because the table may be one file.
+    stream = stream_table(spark, table_path(data_dir, "{feed_messages}"), "feed_messages")
+    folder = fresh_path(spark, "topic-handover")
+    commits = f"{folder}/commits"
+    create_commits(spark, commits)
+
+    ends = feed.where(F.col("msg_time") >= F.lit(stop)).groupBy(*place).agg(F.min("msg_offset").alias("end"))
+    until_stop = stream.join(F.broadcast(ends), place, "left").where("end is null or msg_offset < end")
+    first = _read_by_job(until_stop, f"{folder}/first", commits)
+    committed = committed_offsets(spark, commits)
+    second = _read_by_job(after_commits(stream, committed), f"{folder}/second")
+
+    counts = first.withColumnRenamed("count", "first"), second.withColumnRenamed("count", "second")
+    found = feed.select(*place).distinct().join(committed, place, "left").join(counts[0], place, "left").join(counts[1], place, "left")
+    return found.select(
+        *place,
+        F.col("next_offset").alias("committed_offset"),
+        F.coalesce("first", F.lit(0)).alias("first_records"),
+        F.coalesce("second", F.lit(0)).alias("second_records"),
+    )
+
+
+TOPIC_HANDOVER_SQL = """
+WITH ends AS (
+  SELECT topic, msg_partition, min(msg_offset) FILTER (WHERE msg_time >= TIMESTAMP '2025-11-03 11:00:00') AS stop_at
+  FROM feed_messages GROUP BY ALL
+), records AS (
+  SELECT DISTINCT topic, msg_partition, msg_offset, coalesce(msg_offset < stop_at, true) AS first
+  FROM feed_messages JOIN ends USING (topic, msg_partition)
+)
+SELECT topic, msg_partition, max(msg_offset) FILTER (WHERE first) + 1 AS committed_offset,
+       count(*) FILTER (WHERE first) AS first_records, count(*) FILTER (WHERE NOT first) AS second_records
+FROM records GROUP BY ALL
+"""

@@ -28,20 +28,8 @@ def _user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_window_all_max(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Largest event time per consecutive group of ``n`` clicks of the whole feed."""
-    clicks = _clicks(spark, data_dir).select("seq", "url", "ts")
-    numbered = running(clicks, [], ["seq"], [Measure("_row_no", "count")])
-    grouped = numbered.withColumn("group_no", F.floor((F.col("_row_no") - 1) / n).cast("bigint"))
-    return (
-        grouped.groupBy("group_no")
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.min("seq").alias("first_seq"),
-            F.min_by("url", "seq").alias("first_url"),
-            F.max("ts").alias("max_ts"),
-        )
-        .where(F.col("_rows") == n)
-        .select("group_no", "first_seq", "first_url", "max_ts")
-    )
+    groups = W.whole_feed_groups(_clicks(spark, data_dir).select("seq", "url", "ts"), n)
+    return groups.where(F.col("rows") == n).select("group_no", "first_seq", "first_url", "max_ts")
 
 
 COUNT_WINDOW_ALL_MAX_SQL = """

@@ -70,8 +70,12 @@ def read_kafka(
     streaming: bool = True,
     options: dict[str, str] | None = None,
     max_offsets_per_trigger: int | None = None,
+    starting_offsets: str = "earliest",
 ) -> DataFrame:
-    """A Kafka topic from its earliest offset, as broker records.
+    """Kafka topics from their earliest offsets, or from ``starting_offsets``, as broker records.
+
+    A job without a checkpoint goes on where an earlier one stopped if it gets that
+    one's commits (``eventide.streaming.offsets.starting_offsets``).
 
     Streams resume from the offsets stored in their checkpoint, so
     ``startingOffsets`` only matters on the first run.  Stateful jobs should
@@ -83,7 +87,7 @@ def read_kafka(
         reader.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topics)
-        .option("startingOffsets", "earliest")
+        .option("startingOffsets", starting_offsets)
         .option("includeHeaders", "true")
     )
     if streaming and max_offsets_per_trigger:

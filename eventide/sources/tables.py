@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A folder of parquet files of one table, read as a stream."""
+    """Parquet files of one table, read as a stream; ``path`` is their folder, or a pattern for files or folders."""
     prepare(spark)
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:

@@ -163,7 +163,7 @@ def test_row_count_raises_the_range_count(spark):
 
 
 def test_ranks_with_many_ties(spark):
-    from eventide.operators.keyed import byte_prefix, rank_members
+    from eventide.operators.keyed import rank_members
 
     # Made-up ranked set: most members share one score; members differ in case, accents and length.
     members = ["a", "ab", "abc", "B", "b", "é", "e", "zz", "z", "abé", "", "a b"]
@@ -174,5 +174,20 @@ def test_ranks_with_many_ties(spark):
     for pos, (s, m) in enumerate(ordered):
         assert got[("k", m.decode())] == (pos, len(ordered) - 1 - pos)
     assert got[("j", "solo")] == (0, 0)
-    vals = [r[0] for r in df.where("key = 'k'").orderBy("member").select(byte_prefix("member")).collect()]
-    assert vals == sorted(vals)
+
+
+def test_a_large_tie_is_ranked_by_many_tasks(spark, monkeypatch):
+    from eventide.operators import keyed
+
+    stored = []
+    monkeypatch.setattr(keyed, "cut_lineage", lambda df: stored.append(df.checkpoint()) or stored[-1])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        members = spark.range(40000).select(F.lit("k").alias("key"), F.format_string("same-prefix-%06d", "id").alias("member"), F.lit(5.0).alias("score"))
+        ranks = keyed.rank_members(members)
+        wrong = ranks.where("rank != 39999 - int(substr(member, 13)) or asc_rank != 39999 - rank")
+        assert (ranks.count(), wrong.count()) == (40000, 0)
+        sizes = [row["count"] for row in stored[0].groupBy("_range").count().collect()]
+        assert len(sizes) == 8 and max(sizes) < 10000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

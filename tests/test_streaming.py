@@ -232,7 +232,7 @@ def test_control_flags_apply_without_restart(spark):
 
     def run():
         stream = _stream(spark, clicks_dir, "click_log")
-        q = (stream.writeStream.foreachBatch(jobs.tag_with_control(control_dir, sink))
+        q = (stream.writeStream.foreachBatch(jobs.tag_with_control(control_dir, sink, f"{root}/state"))
              .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start())
         q.awaitTermination()
 
