@@ -10,8 +10,8 @@ decides.
 Groups of near copies are never expanded into all their pairs.  Candidates are
 first checked against one member of each signature's bucket, which joins true
 groups.  Then only members of different components are compared, inside tasks,
-by a histogram that bounds the number of differences from below; what passes is
-counted exactly.
+by parity bits that bound the number of differences from below, within a few per
+cent; what passes is counted exactly.
 """
 
 from __future__ import annotations
@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 from eventide.llm.blocks import LAST_ID
 from eventide.llm.components import connected_components
 from eventide.llm.hashing import SpanHasher, find_words, mix, owners, text_slices, word_codes
-from eventide.llm.storage import free_shuffles
+from eventide.llm.storage import join_groups, short_lived_shuffles
 from eventide.session import cut_lineage
 
 #: Spare partitions: a shared signature exists even if so many of the untouched partitions hold no shingle.
 SPARE = 2
-#: Cells of a set's histogram.
-CELLS = 256
+#: Least parity bits per shingle of a set; with up to twice as many, two sets' bits show nearly all their differences.
+BITS_PER_SHINGLE = 2
 #: Members of a bucket compared in one go; a larger bucket is cut into pairs of such blocks.
 BLOCK = 1000
 #: Signatures that a task settles among themselves in one go.
@@ -72,22 +72,41 @@ def _fingerprints(row: np.ndarray, values: np.ndarray, rows: int) -> tuple[np.nd
     return sizes, mix(sums + sizes.astype(np.uint64))
 
 
+def parity_bits(row: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """For every row's set, whether each of 2**k cells holds an odd number of its shingles."""
+    cells = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(BITS_PER_SHINGLE * sizes, 1))).astype(np.int64))
+    first = np.concatenate([[0], np.cumsum(cells)])
+    cell = first[row] + (values % cells[row].astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=first[-1]) & 1).astype(np.uint8)
+    offsets = (first // 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), sizes.size, [None, pa.py_buffer(offsets), pa.py_buffer(np.packbits(odd))])
+
+
+def stack_bits(bits: list[bytes], length: int) -> np.ndarray:
+    """Parity bits of many sets as one matrix; cells are hashes modulo a power of two, so longer ones fold to ``length`` bytes."""
+    sizes, stacked = np.array([len(b) for b in bits]), np.zeros((len(bits), length // 8), dtype=np.uint64)
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        joined = np.frombuffer(b"".join(bits[row] for row in rows), dtype=np.uint64)
+        stacked[rows] = np.bitwise_xor.reduce(joined.reshape(rows.size, size // length, length // 8), axis=1)
+    return stacked
+
+
 def _describe(size: int):
-    """Per document: set size, fingerprint and histogram."""
+    """Per document: set size, fingerprint and parity bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, cells = [], [], []
+            sizes, prints, bits = [], [], []
             for _, data, offsets in text_slices(batch["text"]):
-                rows = offsets.size - 1
                 row, values = shingle_sets(data, offsets, size)
-                n, fingerprint = _fingerprints(row, values, rows)
-                count = np.bincount(row * CELLS + (values % np.uint64(CELLS)).astype(np.int64), minlength=rows * CELLS)
+                n, fingerprint = _fingerprints(row, values, offsets.size - 1)
                 sizes.append(n)
                 prints.append(fingerprint.view(np.int64))
-                cells += [x.tobytes() for x in np.minimum(count, 255).astype(np.uint8).reshape(rows, CELLS)]
+                bits.append(parity_bits(row, values, n))
             columns = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (sizes, prints)]
-            yield pa.RecordBatch.from_arrays([batch["id"], *columns, pa.array(cells, pa.binary())], names=["id", "n", "print", "cells"])
+            held = pa.chunked_array(bits, pa.binary()).combine_chunks()
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["id"], *columns, held], names=["key", "id", "n", "print", "bits"])
 
     return run
 
@@ -146,7 +165,7 @@ def _sign(size: int, similarity: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, parts, held = batch["id"].to_numpy(), [], 0
+            keys, parts, held = batch["key"].to_numpy(), [], 0
             for start, data, offsets in text_slices(batch["text"]):
                 row, values = shingle_sets(data, offsets, size)
                 sizes, fingerprint = _fingerprints(row, values, offsets.size - 1)
@@ -154,7 +173,7 @@ def _sign(size: int, similarity: float):
                 first[np.unique(fingerprint, return_index=True)[1]] = True
                 kept = first[row]
                 of, signed = signatures(row[kept], values[kept], np.where(first, sizes, 0), similarity)
-                parts.append((signed, fingerprint[of], ids[start + of]))
+                parts.append((signed, fingerprint[of], keys[start + of]))
                 held += signed.size
                 if held > SIGNATURES:
                     yield settle(parts)
@@ -175,29 +194,15 @@ def _sign(size: int, similarity: float):
         slot = np.concatenate([sign[asks], mix(sign[shared] ^ mix(owner[shared].astype(np.uint64)))])
         named = np.concatenate([np.zeros(asks.sum(), np.uint64), sign[shared]])
         marks = np.repeat([False, True], [asks.sum(), shared.sum()])
+        # Keys are mostly small numbers, which compress far better than fingerprints.
         columns = [slot.view(np.int64), named.view(np.int64), np.concatenate([owner[asks], owner[shared]]), marks]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["slot", "sign", "id", "shared"])
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["slot", "sign", "key", "shared"])
 
     return run
 
 
-def fine_histogram(values: np.ndarray) -> bytes:
-    """A set's counts over 2**k cells, two to four shingles a cell, one byte each."""
-    cells = max(CELLS, 1 << int(values.size // 4).bit_length())
-    counts = np.bincount((values % np.uint64(cells)).astype(np.int64), minlength=cells)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
-
-
-def least_apart(one: bytes, other: bytes) -> int:
-    """A lower bound on the number of shingles that only one of two sets has, by their fine histograms."""
-    a, b = (np.frombuffer(x, dtype=np.uint8).astype(np.int64) for x in (one, other))
-    # Cells are hashes modulo a power of two, so the longer histogram folds onto the shorter.
-    shorter = min(a.size, b.size)
-    return int(np.abs(a.reshape(-1, shorter).sum(axis=0) - b.reshape(-1, shorter).sum(axis=0)).sum())
-
-
 def _read_sets(size: int):
-    """Shingle sets as arrays of hashes, with their fine histograms."""
+    """Shingle sets as arrays of hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,49 +212,35 @@ def _read_sets(size: int):
                 bounds = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
                 sets = pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.view(np.int64)))
                 prints = _fingerprints(row, values, rows)[1].view(np.int64)
-                fine = [fine_histogram(values[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-                columns = [pa.array(prints), sets, pa.array(fine, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["print", "shingles", "fine"])
+                yield pa.RecordBatch.from_arrays([pa.array(prints), sets], names=["print", "shingles"])
 
     return run
 
 
-def _may_link(size: np.ndarray, cells: np.ndarray, sizes: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
-    """Whether sets can be similar, by size and histogram: no true link is turned away."""
+def _may_link(size: np.ndarray, bits: np.ndarray, sizes: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether sets can be similar, by size and parity bits: no true link is turned away."""
     most = (1 - similarity) / (1 + similarity) * (sizes + size) + 1e-6
     maybe = np.abs(sizes - size) <= most
-    apart = np.abs(others[maybe] - (cells if cells.ndim == 1 else cells[maybe])).sum(axis=1, dtype=np.int64)
+    # A cell whose parity differs holds a shingle that only one of the sets has.
+    apart = np.bitwise_count(others[maybe] ^ (bits if bits.ndim == 1 else bits[maybe])).sum(axis=1, dtype=np.int64)
     maybe[maybe] = apart <= most[maybe]
     return maybe
 
 
-def _histograms(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype=np.uint8).reshape(-1, CELLS).astype(np.int16)
-
-
 def _sift(similarity: float):
     """Drops pairs that cannot be similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [batch[c].to_numpy() for c in ("n_a", "n_b")]
-            cells = [_histograms(batch[c].to_pylist()) for c in ("cells_a", "cells_b")]
-            kept = pa.array(_may_link(sizes[0], cells[0], sizes[1], cells[1], similarity))
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(kept), batch["b"].filter(kept)], names=["a", "b"])
-
-    return run
-
-
-def _sift_finely(similarity: float):
-    """Drops pairs that cannot be similar by their fine histograms."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total = (batch["n_a"].to_numpy() + batch["n_b"].to_numpy()).tolist()
-            rows = zip(total, batch["fine_a"].to_pylist(), batch["fine_b"].to_pylist(), strict=True)
-            most = (1 - similarity) / (1 + similarity)
-            kept = pa.array([least_apart(a, b) <= most * n + 1e-6 for n, a, b in rows], pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(kept), batch["b"].filter(kept)], names=["a", "b"])
+            bits = [np.array(batch[c].to_pylist(), dtype=object) for c in ("bits_a", "bits_b")]
+            lengths = np.array([min(len(a), len(b)) for a, b in zip(*bits)], dtype=np.int64)
+            kept = np.zeros(batch.num_rows, dtype=bool)
+            for length in np.unique(lengths):
+                rows = np.flatnonzero(lengths == length)
+                a, b = (stack_bits(side[rows].tolist(), length) for side in bits)
+                kept[rows] = _may_link(sizes[0][rows], a, sizes[1][rows], b, similarity)
+            yield pa.RecordBatch.from_arrays([batch[c].filter(pa.array(kept)) for c in ("a", "b")], names=["a", "b"])
 
     return run
 
@@ -262,14 +253,15 @@ def _compare(similarity: float, forest: bool):
 
     def pairs(table: dict[str, np.ndarray], start: int, end: int) -> Iterator[tuple[int, int]]:
         sizes, side, component = table["n"][start:end], table["side"][start:end], table["component"][start:end].copy()
-        cells = _histograms(table["cells"][start:end])
+        # Sets that share a signature are of similar size, so folding to the shortest loses little.
+        bits = stack_bits(table["bits"][start:end], min(map(len, table["bits"][start:end])))
         both = table["i"][start] != table["j"][start]
         for i in range(end - start - 1):
             rest = np.arange(i + 1, end - start)
             rest = rest[component[rest] != component[i]]
             if both:
                 rest = rest[side[rest] != side[i]]
-            for j in rest[_may_link(sizes[i], cells[i], sizes[rest], cells[rest], similarity)]:
+            for j in rest[_may_link(sizes[i], bits[i], sizes[rest], bits[rest], similarity)]:
                 if component[j] != component[i]:
                     yield table["print"][start + i], table["print"][start + j]
                     if forest:
@@ -279,7 +271,7 @@ def _compare(similarity: float, forest: bool):
         held: list[pa.RecordBatch] = []
 
         def compare(batch: pa.RecordBatch, last: bool) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-            table = {n: batch[n].to_pylist() if n == "cells" else batch[n].to_numpy() for n in batch.schema.names}
+            table = {n: batch[n].to_pylist() if n == "bits" else batch[n].to_numpy() for n in batch.schema.names}
             new = np.ones(batch.num_rows, dtype=bool)
             new[1:] = False
             for n in ("sign", "i", "j"):
@@ -306,21 +298,15 @@ def _compare(similarity: float, forest: bool):
 def _verify(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Of candidate pairs of fingerprints, those whose sets are similar enough, by exact count."""
     for side in ("a", "b"):
-        known = sets.select(F.col("print").alias(side), F.col("n").alias(f"n_{side}"), F.col("cells").alias(f"cells_{side}"))
+        known = sets.select(F.col("print").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}"))
         pairs = pairs.join(known, side)
     pairs = cut_lineage(pairs.mapInArrow(_sift(percent / 100), "a long, b long"))
     # Only the sets that a pair names are read again, one document for each.
     named = pairs.select(F.col("a").alias("print")).union(pairs.select("b")).distinct()
-    chosen = cut_lineage(sets.join(named, "print").select("id").distinct())
+    chosen = cut_lineage(sets.join(named, "print").select("key").distinct())
     few = chosen.count() <= BROADCAST_IDS
-    read = texts.join(F.broadcast(chosen) if few else chosen, "id").select("text")
-    content = cut_lineage(read.mapInArrow(_read_sets(size), "print long, shingles array<long>, fine binary"))
-    free_shuffles(texts.sparkSession)
-    # A set travels once for every pair it is in, so long sets are first compared by a thirtieth of their bytes.
-    for side in ("a", "b"):
-        fine = content.select(F.col("print").alias(side), F.size("shingles").alias(f"n_{side}"), F.col("fine").alias(f"fine_{side}"))
-        pairs = pairs.join(fine, side)
-    pairs = cut_lineage(pairs.mapInArrow(_sift_finely(percent / 100), "a long, b long"))
+    read = texts.join(F.broadcast(chosen) if few else chosen, "key").select("text")
+    content = cut_lineage(read.mapInArrow(_read_sets(size), "print long, shingles array<long>"))
     a = content.select(F.col("print").alias("a"), F.col("shingles").alias("of_a"))
     b = content.select(F.col("print").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -328,60 +314,67 @@ def _verify(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, perc
     return pairs.join(a, "a").join(b, "b").where(100 * common >= percent * either).select("a", "b")
 
 
-def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
-    """Put documents into groups linked by similar word shingles.
-
-    A document's set holds its distinct runs of ``shingle`` words, A-Z read as
-    a-z; with fewer words, the whole sequence as one.  Two documents link if
-    ``100 * |intersection| >= percent * |union|``.  Returns, per input row, ``id``,
-    ``n_shingles`` and ``component``, the smallest id that links reach.
-
-    Null and empty texts have no shingle and link with nothing.  Rows with a null
-    id keep it, join groups like others, and get a null component if no row of
-    their group has an id.  Repeated rows are copies.  Other columns are not read.
-    """
+def _linked_sets(texts: DataFrame, described: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The component of every set that is similar to another: ``node`` and ``component``, by fingerprint."""
     similarity = percent / 100
-    ids = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID))
-    texts = docs.select(ids.alias("id"), F.col(text_col).alias("text"))
-    described = cut_lineage(texts.mapInArrow(_describe(shingle), "id long, n long, print long, cells binary"))
-    # One document stands for all with the same set.
-    sets = described.where("n > 0").groupBy("print").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("cells").alias("cells"))
     bucket = Window.partitionBy("slot")
-    signed = texts.mapInArrow(_sign(shingle, similarity), "slot long, sign long, id long, shared boolean")
+    signed = texts.mapInArrow(_sign(shingle, similarity), "slot long, sign long, key long, shared boolean")
     shared = (
         signed.repartition("slot")
-        .select("*", F.min("id").over(bucket).alias("low"), F.max("id").over(bucket).alias("high"))
+        .select("*", F.min("key").over(bucket).alias("low"), F.max("key").over(bucket).alias("high"))
         .where("shared or low < high")
-        .select(F.when(F.col("shared"), F.col("sign")).otherwise(F.col("slot")).alias("sign"), "id")
+        .select(F.when(F.col("shared"), F.col("sign")).otherwise(F.col("slot")).alias("sign"), "key")
     )
-    members = cut_lineage(shared.join(described.select("id", "print"), "id").select("sign", "print").distinct())
-    del signed, shared
-    free_shuffles(docs.sparkSession)
-    known = sets.select("print", "n", "cells")
+    members = cut_lineage(shared.join(described.select("key", "print"), "key").select("sign", "print").distinct())
+    known = sets.select("print", "n", "bits")
     # First, every member against one of its bucket.
     hubs = members.groupBy("sign").agg(F.min("print").alias("hub"))
     stars = members.join(hubs, "sign").where("hub < print").select(F.col("hub").alias("a"), F.col("print").alias("b")).distinct()
     links = cut_lineage(_verify(stars, texts, sets, shingle, percent))
-    free_shuffles(docs.sparkSession)
     # Then the members of different components: first a few pairs that would join them, then all that are left.
     for forest in (True, False):
         groups = connected_components(links)
         placed = members.join(groups, members["print"] == groups["node"], "left").select("sign", "print", F.coalesce("component", "print").alias("component"))
-        mixed = placed.groupBy("sign").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        members_hash = F.bit_xor(F.xxhash64("print")).alias("content")
+        buckets = placed.groupBy("sign").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), members_hash)
+        # Close sets share many signatures; buckets with the same members are compared once.
+        mixed = buckets.where("low < high").groupBy("content", "size", "low", "high").agg(F.min("sign").alias("sign"))
         blocks = F.ceil(F.col("size") / BLOCK).cast("int")
         cut = placed.join(mixed.select("sign", blocks.alias("blocks")), "sign").join(known, "print").withColumn("side", F.pmod("print", "blocks").cast("int"))
         cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        cut = cut.select("sign", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "print", "component", "n", "cells")
+        cut = cut.select("sign", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "print", "component", "n", "bits")
         pairs = cut.repartition("sign", "i", "j").sortWithinPartitions("sign", "i", "j").mapInArrow(_compare(similarity, forest), "a long, b long")
         pairs = cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         links = cut_lineage(links.union(_verify(pairs, texts, sets, shingle, percent)))
-        del groups, placed, mixed, cut, pairs
-        free_shuffles(docs.sparkSession)
-    groups = connected_components(links)
-    # Fingerprint groups to the smallest document id in them.
-    placed = sets.join(groups, sets["print"] == groups["node"], "left").select("print", "id", F.coalesce("component", "print").alias("group"))
-    smallest = placed.groupBy("group").agg(F.min("id").alias("component"))
-    named = placed.join(smallest, "group").select("print", "component")
+    return connected_components(links)
+
+
+def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
+    """Put documents into groups linked by similar word shingles.
+
+    A document's set holds its distinct runs of ``shingle`` words, A-Z read as
+    a-z; with fewer words, the whole sequence as one.  Two documents link if
+    ``100 * |intersection| >= percent * |union|``.  Returns, per input row, ``id``,
+    ``n_shingles`` and ``component``, the smallest id that links reach.
+
+    Null and empty texts have no shingle and link with nothing.  Rows with a null
+    id keep it, join groups like others, and get a null component if no row of
+    their group has an id.  Repeated rows are copies.  Other columns are not read.
+    """
+    ids = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID))
+    # A row without an id is known by its text.
+    key = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col).bitwiseOR(F.lit(-1 << 63)))
+    texts = docs.select(key.alias("key"), ids.alias("id"), F.col(text_col).alias("text"))
+    described = cut_lineage(texts.mapInArrow(_describe(shingle), "key long, id long, n long, print long, bits binary"))
+    # One document stands for all with the same set.
+    sets = described.where("n > 0").groupBy("print").agg(F.min("key").alias("key"), F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits"))
+    with short_lived_shuffles(docs.sparkSession):
+        groups = _linked_sets(texts, described, sets, shingle, percent)
+        # Fingerprint groups to the smallest document id in them.
+        linked = cut_lineage(sets.join(groups, sets["print"] == groups["node"]).select("print", "id", "component"))
+        smallest = cut_lineage(linked.groupBy("component").agg(F.min("id").alias("least")))
+    reached = join_groups(linked, smallest, "component").select("print", "least")
+    named = sets.join(reached, "print", "left").select("print", F.coalesce("least", "id").alias("component"))
     joined = described.select("id", "n", "print").join(named, "print", "left")
     component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
     return joined.select(

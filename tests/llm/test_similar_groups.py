@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from eventide.llm.components import connected_components
-from eventide.llm.part_enum import fine_histogram, group_similar, least_apart
+from eventide.llm.part_enum import group_similar, parity_bits, stack_bits
 
 SCHEMA = "doc_id long, text string, n string, component long"
 
@@ -45,7 +45,7 @@ def documents(seed, lengths):
                 words[at : at + 1] = rng.choice([[], [f"w{rng.randrange(400)}"], [words[at], "extra"]])
                 words = words or ["x"]
             rows.append((len(rows) * 3 % 1000, " ".join(w.upper() if rng.random() < 0.1 else w for w in words), "x", 5))
-    return [*rows, (2001, None, None, None), (2002, " \n", "x", 0), (2003, "one", "x", 0), (2004, "ONE", "x", 0), (None, rows[0][1], "x", 0), (2005, "É a", "x", 0), (2006, "é a", "x", 0)]
+    return [*rows, (2001, None, None, None), (2002, " \n", "x", 0), (2003, "one", "x", 0), (2004, "ONE", "x", 0), (None, rows[0][1], "x", 0), (None, rows[2][1] + " end", "x", 0), (None, rows[5][1], "x", 0), (2005, "É a", "x", 0), (2006, "é a", "x", 0)]
 
 
 @pytest.mark.parametrize(("seed", "lengths", "size", "percent"), [(1, [5, 9, 14, 20], 4, 85), (2, [30, 60, 120], 4, 85), (3, [40, 300], 5, 80), (4, [100, 101], 4, 60)])
@@ -66,14 +66,14 @@ def test_empty_table(spark):
     assert group_similar(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
-def test_fine_histograms_never_overstate_the_difference():
+def test_parity_bits_never_overstate_the_difference():
     rng = np.random.default_rng(5)
-    for size, other, common in [(0, 3, 0), (5, 5, 5), (900, 1100, 850), (4000, 4200, 0), (9000, 7300, 7000)]:
+    for size, other, common in [(0, 3, 0), (5, 5, 5), (900, 1100, 850), (4000, 4200, 0), (9000, 7300, 7000), (300, 310, 250)]:
         pool = rng.integers(0, 1 << 63, size + other - common, dtype=np.uint64)
-        a, b = pool[:size], pool[size - common :]
-        apart = size + other - 2 * common
-        bound = least_apart(fine_histogram(a), fine_histogram(b))
+        values, sizes = np.concatenate([pool[:size], pool[size - common :]]), np.array([size, other])
+        bits = parity_bits(np.repeat([0, 1], sizes), values, sizes).to_pylist()
+        a, b = stack_bits(bits, min(map(len, bits)))
+        apart, bound = size + other - 2 * common, int(np.bitwise_count(a ^ b).sum())
         assert bound <= apart
-        if not common:
-            # Unrelated sets are told apart: at a similarity of 0.8, at most a ninth of all shingles may differ.
-            assert bound > (size + other) / 9
+        # At a similarity of 0.8, at most a ninth of all shingles may differ.
+        assert bound >= 0.8 * min(apart, (size + other) / 9)
