@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import hop_starts, tumble_start
-from eventide.operators.scan import BUCKET, Measure, auto_splits, order_splits, running, with_range
+from eventide.operators.scan import BUCKET, Measure, auto_splits, never_null, order_splits, running, with_range
 
 
 def assign_tumbling(df: DataFrame, ts: str, size_ms: int) -> DataFrame:
@@ -112,7 +112,10 @@ def sessionize(
     order = [ts] + ([seq] if seq else [])
     splits = order_splits(df, ts, n_buckets) if n_buckets else auto_splits(df, ts)
     ranged = with_range(df, ts, splits)
-    part = [*keys, BUCKET]
+    # Keys that are never null, so that windows and join share one exchange.
+    names = [f"_e{i}" for i in range(len(keys))]
+    ranged = ranged.withColumns({name: never_null(df, key) for name, key in zip(names, keys)})
+    part = [*names, BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
     t = F.col(ts)
     prev = F.lag(t, 1).over(w)
@@ -125,7 +128,7 @@ def sessionize(
     summary = inner.groupBy(*part).agg(
         F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_inner_start").alias("_inner_max")
     )
-    ordered = Window.partitionBy(*keys).orderBy(BUCKET)
+    ordered = Window.partitionBy(*names).orderBy(BUCKET)
     prev_last = F.lag("_last", 1).over(ordered)
     summary = summary.select(
         *part,
@@ -142,21 +145,11 @@ def sessionize(
         .over(ordered.rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carried_start"),
     )
-    renamed = summary.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-        F.col(BUCKET).alias("_kb"),
-        "_range_start",
-        "_carried_start",
-    )
-    cond = [inner[k].eqNullSafe(renamed[f"_k{i}"]) for i, k in enumerate(keys)]
-    cond.append(inner[BUCKET] == renamed["_kb"])
-    joined = inner.join(renamed, cond, "inner")
+    joined = inner.join(summary, part)
     return joined.withColumn(
         "session_start", F.greatest("_inner_running", "_range_start", "_carried_start")
     ).drop(
-        *[f"_k{i}" for i in range(len(keys))],
-        "_kb",
-        BUCKET,
+        *part,
         "_inner_start",
         "_inner_running",
         "_range_start",

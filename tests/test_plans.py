@@ -4,9 +4,11 @@ import contextlib
 import inspect
 import io
 import os
+import re
 
 import pytest
 
+from eventide.operators.windows import sessionize
 from eventide.plans import broker, click_order, click_windows, custom, exports, orders, routing, sensors, store, text
 from tests.conftest import data_root
 
@@ -54,3 +56,14 @@ def test_user_filter_reaches_the_scan(spark):
 def test_global_scan_partitions_rows_by_range(spark):
     plan = plan_text(click_order.lateness_audit(spark, os.path.join(data_root(), "sf0.001")))
     assert "hashpartitioning(_range_no" in plan
+
+
+def test_sessions_exchange_the_rows_once(spark):
+    clicks = spark.read.parquet(os.path.join(data_root(), "sf0.001", "click_log.parquet")).select("user", "url", "ts")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(sessionize(clicks, ["user"], "ts", 5000, n_buckets=4))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", plan)
+    assert len([columns for columns in exchanged if "url" in columns]) == 1
