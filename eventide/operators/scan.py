@@ -9,11 +9,13 @@ task.
 
 The scan here splits the order column into ranges of about equal row count
 (quantiles of a hashed sample, whose size depends on the number of ranges
-only), so every key is cut into at most ``n_buckets`` pieces:
+only).  A key with more rows than a range holds is cut along these ranges;
+there are fewer such keys than ranges.  Any other key stays whole:
 
-1. each row gets the index of its order range (``Bucketizer``: a JVM binary
-   search over the split points);
-2. one partial aggregate per (key, range) gives a small summary table;
+1. each row of a large key gets the index of its order range (``Bucketizer``:
+   a JVM binary search over the split points);
+2. one partial aggregate per (large key, range) gives a small summary table,
+   however many small keys there are;
 3. a window over that summary -- at most ``n_buckets`` rows per key -- gives
    the aggregate of all earlier ranges of the key;
 4. joined back, a window over each (key, range) finishes the running value.
@@ -33,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_range_no"
+CUT = "_is_cut"
 
 
 @dataclass(frozen=True)
@@ -102,6 +105,24 @@ def with_range(df: DataFrame, order_col: str, splits: list[float], name: str = B
     )
 
 
+def with_key_range(df: DataFrame, keys: list[str], order_col: str, n_buckets: int | None = None) -> DataFrame:
+    """Add the order range of every row within its key, and whether the key is cut into ranges at all.
+
+    A key is cut if it has more rows than the average range, so fewer keys than
+    ranges are, and their list is small enough to broadcast.  All rows of another
+    key are in range 0.  ``keys`` must not be null; without any, the whole table
+    is one key.
+    """
+    rows = df.count()
+    splits = order_splits(df, order_col, n_buckets or max(default_buckets(df), -(-rows // ROWS_PER_RANGE)), rows)
+    ranged = with_range(df, order_col, splits)
+    if not keys or not splits:
+        return ranged.withColumn(CUT, F.lit(bool(splits)))
+    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows / (len(splits) + 1))
+    marked = ranged.join(F.broadcast(large.select(*keys, F.lit(True).alias(CUT))), keys, "left")
+    return marked.withColumns({BUCKET: F.when(F.col(CUT), F.col(BUCKET)).otherwise(0), CUT: F.col(CUT).isNotNull()})
+
+
 def _summary_agg(m: Measure, order: list) -> Column:
     alias = f"_s_{m.name}"
     if m.kind == "count":
@@ -174,17 +195,16 @@ def running(
     the order inside a range.  Rows with equal ``order[0]`` always share a
     range.  Keys may be null; null keys form one group, as in ``groupBy``.
     """
-    splits = order_splits(df, order[0], n_buckets) if n_buckets else auto_splits(df, order[0])
-    ranged = with_range(df, order[0], splits)
     names = [f"_e{i}" for i in range(len(keys))]
-    ranged = ranged.withColumns({name: never_null(df, key) for name, key in zip(names, keys)})
+    named = df.withColumns({name: never_null(df, key) for name, key in zip(names, keys)})
+    ranged = with_key_range(named, names, order[0], n_buckets)
     part = [*names, BUCKET]
 
-    summary = ranged.groupBy(*part).agg(*[_summary_agg(m, order) for m in measures])
+    summary = ranged.where(CUT).groupBy(*part).agg(*[_summary_agg(m, order) for m in measures])
     summary = summary.select(*part, *[_prefix(m, names) for m in measures])
-    joined = ranged.join(summary, part)
+    joined = ranged.join(summary, part, "left")
     out = joined.select("*", *[_finish(m, names, order) for m in measures])
-    return out.drop(*part, *[f"_p_{m.name}" for m in measures])
+    return out.drop(*part, CUT, *[f"_p_{m.name}" for m in measures])
 
 
 def row_numbers(df: DataFrame, keys: list[str], order: list[str], name: str = "row_no",

@@ -1,10 +1,10 @@
 """Per-key state carried along arrival order, as batch operators.
 
 Each function answers "after each row, what does the key's state hold?" for
-the whole table at once.  All of them cut every key into ranges of the
+the whole table at once.  All of them cut large keys into ranges of the
 arrival order (see ``eventide.operators.scan``) so a hot key is spread over
 many tasks; the state carried across range borders is a small summary per
-(key, range).  The streaming forms live in ``eventide.streaming``.
+(large key, range).  The streaming forms live in ``eventide.streaming``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import BUCKET, Measure, auto_splits, never_null, order_splits, running, with_range
+from eventide.operators.scan import BUCKET, CUT, Measure, never_null, running, with_key_range
 from eventide.session import cut_lineage
 
 KEY = "_key_text"
@@ -27,8 +27,7 @@ def jump_alerts(df: DataFrame, key: str, seq: str, value: str, threshold: int) -
 
 def _ranged(df: DataFrame, key: str, seq: str, n_buckets: int | None) -> DataFrame:
     """Rows with their order range and a form of the key that is never null."""
-    splits = order_splits(df, seq, n_buckets) if n_buckets else auto_splits(df, seq)
-    return with_range(df, seq, splits).withColumn(KEY, never_null(df, key))
+    return with_key_range(df.withColumn(KEY, never_null(df, key)), [KEY], seq, n_buckets)
 
 
 def _push(rows: DataFrame, value: str, window: WindowSpec, n: int, carried: bool = False) -> DataFrame:
@@ -63,7 +62,8 @@ def running_top_n(df: DataFrame, key: str, seq: str, value: str, n: int,
     part = [KEY, BUCKET]
     tops = [f"_top{i}" for i in range(n)]
     largest = (
-        ranged.withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy(F.col(value).desc())))
+        ranged.where(CUT)
+        .withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy(F.col(value).desc())))
         .where(F.col("_r") <= n)
     )
     by_range = Window.partitionBy(KEY).orderBy(BUCKET)
@@ -71,7 +71,7 @@ def running_top_n(df: DataFrame, key: str, seq: str, value: str, n: int,
     # Running maxima never fall, so a range's last ones are its largest.
     after = pushed.groupBy(*part).agg(*[F.max(t).alias(t) for t in tops])
     carried = after.select(*part, *[F.lag(t).over(by_range).alias(f"_from{i}") for i, t in enumerate(tops)])
-    joined = ranged.join(carried, part)
+    joined = ranged.join(carried, part, "left")
     out = _push(joined, value, Window.partitionBy(*part).orderBy(seq), n, carried=True)
     return out.select(seq, key, F.array_compact(F.array(*tops)).alias("top"))
 
@@ -90,12 +90,12 @@ def running_distinct(df: DataFrame, key: str, seq: str, value: str,
     ranged = _ranged(cut_lineage(flagged.drop("_first_seq")), key, seq, n_buckets)
     part = [KEY, BUCKET]
     new_value = F.when(F.col("new_level"), F.col(value))
-    summary = ranged.groupBy(*part).agg(F.collect_list(new_value).alias("_range_new"))
+    summary = ranged.where(CUT).groupBy(*part).agg(F.collect_list(new_value).alias("_range_new"))
     ordered = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         *part, F.flatten(F.collect_list("_range_new").over(ordered)).alias("_carried")
     )
-    joined = ranged.join(summary, part)
+    joined = ranged.join(summary, part, "left")
     w = Window.partitionBy(*part).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
     inner = F.collect_list(new_value).over(w)
     return joined.select(
@@ -119,7 +119,8 @@ def recent_history(df: DataFrame, key: str, seq: str, value: str, cap: int,
     boxed = F.struct(F.col(seq).alias("s"), F.col(value).alias("v"))
     w_last = Window.partitionBy(*part).orderBy(F.col(seq).desc())
     tails = (
-        ranged.withColumn("_r", F.row_number().over(w_last))
+        ranged.where(CUT)
+        .withColumn("_r", F.row_number().over(w_last))
         .where(F.col("_r") < cap)
         .groupBy(*part)
         .agg(F.array_sort(F.collect_list(boxed)).alias("_tail"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import hop_starts, tumble_start
-from eventide.operators.scan import BUCKET, Measure, auto_splits, never_null, order_splits, running, with_range
+from eventide.operators.scan import BUCKET, CUT, Measure, never_null, running, with_key_range
 
 
 def assign_tumbling(df: DataFrame, ts: str, size_ms: int) -> DataFrame:
@@ -104,28 +104,27 @@ def sessionize(
     whose consecutive times differ by at most ``gap``.  ``ts`` may be any
     orderable numeric column (milliseconds, microseconds).
 
-    The sort is cut into ranges of ``ts``: inside a range, ``lag`` finds the
-    session starts; a per-(key, range) summary -- first and last time and
+    Large keys are cut into ranges of ``ts``: inside a range, ``lag`` finds the
+    session starts; a summary per (large key, range) -- first and last time and
     the latest start inside -- is small, so a window over it carries starts
     across range borders.  A hot key is thus spread over many tasks.
     """
     order = [ts] + ([seq] if seq else [])
-    splits = order_splits(df, ts, n_buckets) if n_buckets else auto_splits(df, ts)
-    ranged = with_range(df, ts, splits)
     # Keys that are never null, so that windows and join share one exchange.
     names = [f"_e{i}" for i in range(len(keys))]
-    ranged = ranged.withColumns({name: never_null(df, key) for name, key in zip(names, keys)})
+    named = df.withColumns({name: never_null(df, key) for name, key in zip(names, keys)})
+    ranged = with_key_range(named, names, ts, n_buckets)
     part = [*names, BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
     t = F.col(ts)
     prev = F.lag(t, 1).over(w)
     inner = ranged.select(
         "*",
-        F.when(prev.isNotNull() & (t - prev > F.lit(gap)), t).alias("_inner_start"),
+        F.when((prev.isNull() & ~F.col(CUT)) | (t - prev > F.lit(gap)), t).alias("_inner_start"),
     ).withColumn(
         "_inner_running", F.max("_inner_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    summary = inner.groupBy(*part).agg(
+    summary = inner.where(CUT).groupBy(*part).agg(
         F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_inner_start").alias("_inner_max")
     )
     ordered = Window.partitionBy(*names).orderBy(BUCKET)
@@ -145,11 +144,12 @@ def sessionize(
         .over(ordered.rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carried_start"),
     )
-    joined = inner.join(summary, part)
+    joined = inner.join(summary, part, "left")
     return joined.withColumn(
         "session_start", F.greatest("_inner_running", "_range_start", "_carried_start")
     ).drop(
         *part,
+        CUT,
         "_inner_start",
         "_inner_running",
         "_range_start",

@@ -2,8 +2,10 @@
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from eventide.operators.scan import Measure, running
+from eventide.operators.scan import BUCKET, CUT, Measure, row_numbers, running, with_key_range
 from eventide.operators.windows import sessionize
 
 ROWS = st.lists(
@@ -63,3 +65,15 @@ def test_sessions_match_python(spark, times, gap, buckets):
             want.append((user, ts, start))
             prev = ts
     assert got == sorted(want)
+
+
+def test_small_keys_stay_whole(spark):
+    """Only a key with more rows than a range is cut, so the summary does not grow with the number of keys."""
+    rows = spark.range(40_000).select(F.col("id").alias("seq"), F.when(F.col("id") % 4 == 0, -1).otherwise(F.col("id") % 9973).alias("key"))
+    ranged = with_key_range(rows, ["key"], "seq", n_buckets=8)
+    assert ranged.where(CUT).select("key").distinct().collect() == [(-1,)]
+    assert ranged.select("key", BUCKET).distinct().count() == rows.select("key").distinct().count() + 7
+    numbered = row_numbers(rows, ["key"], ["seq"], n_buckets=8)
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("seq"))
+    assert numbered.where(F.col("key") == -1).agg(F.max("row_no"), F.count_distinct("row_no")).first() == (10_000, 10_000)
+    assert numbered.withColumn("plain", plain).where("plain != row_no").count() == 0
