@@ -5,7 +5,7 @@ suffix.  Each level is shrunk towards the one above by a beta-binomial prior
 whose strength is estimated from how much the groups of that level differ, so a
 host with few labelled pages is judged by its domain, and one with many by
 itself.  A page is blocked if even the upper bound of its host's share of good
-pages is too low.  Everything is DataFrame operations; only five numbers per
+pages is below the share over all hosts, or below a limit of the caller's.  Everything is DataFrame operations; only five numbers per
 level reach the driver.
 """
 
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from eventide.session import cut_lineage
 
-#: Common public suffixes of two labels; any other suffix is the last label.
-SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.jp", "ne.jp", "com.br", "com.cn", "co.in", "co.kr", "co.nz", "co.za", "com.mx", "com.tr")
+#: Public suffixes of two labels: a kind of registrant under a country code.  Any other suffix is the last label.
+_PAIR = r"(?:^|\.)((?:ac|co|com|edu|go|gov|mil|ne|net|or|org)\.[a-z]{2})$"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 Rule = tuple[str, str, str]
@@ -62,16 +62,23 @@ def _strength(groups: DataFrame) -> float:
     return float(min(max((1 - share) / share if share > 0 else 1000.0, 1.0), 1000.0))
 
 
+def domain_and_suffix(host: Column) -> tuple[Column, Column]:
+    """Registered domain and public suffix of a host, without its port; an IPv4 address is its own domain and suffix."""
+    name = F.regexp_replace(host, ":[0-9]*$", "")
+    pair, address = F.regexp_extract(name, _PAIR, 1), name.rlike(r"^[0-9.]+$")
+    suffix = F.when(address, name).when(pair != "", pair).otherwise(F.substring_index(name, ".", -1))
+    domain = F.when(address, name).when(pair != "", F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2))
+    return domain, suffix
+
+
 def rate_hosts(pages: DataFrame, deviations: float = 2.0) -> DataFrame:
     """The posterior share of good pages per host, from columns ``host`` and ``good`` (1, 0 or null if unlabelled).
 
-    Returns ``host``, ``labelled``, ``good_share`` and ``upper``, its bound so many
-    ``deviations`` above.
+    Returns ``host``, ``labelled``, ``good_share``, ``upper``, its bound so many
+    ``deviations`` above, and ``overall``, the share over all hosts.
     """
     hosts = pages.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("k"))
-    pair = F.substring_index("host", ".", -2)
-    suffix = F.when(pair.isin(*SUFFIXES), pair).otherwise(F.substring_index("host", ".", -1))
-    domain = F.when(pair.isin(*SUFFIXES), F.substring_index("host", ".", -3)).otherwise(pair)
+    domain, suffix = domain_and_suffix(F.col("host"))
     hosts = cut_lineage(hosts.select("host", domain.alias("domain"), suffix.alias("suffix"), "n", "k"))
     total = lambda frame, *keys: frame.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     domains = total(hosts, "domain", "suffix")
@@ -84,16 +91,18 @@ def rate_hosts(pages: DataFrame, deviations: float = 2.0) -> DataFrame:
     strength = _strength(hosts)
     mean, weight = shrunk(strength, F.col("of_domain")), F.lit(strength) + F.col("n") + 1
     upper = mean + deviations * F.sqrt(mean * (1 - mean) / weight)
-    return hosts.join(domains, "domain").select("host", F.col("n").alias("labelled"), mean.alias("good_share"), upper.alias("upper"))
+    rated = hosts.join(domains, "domain")
+    return rated.select("host", F.col("n").alias("labelled"), mean.alias("good_share"), upper.alias("upper"), F.lit(overall).alias("overall"))
 
 
-def judge_urls(pages: DataFrame, good: Column, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url", least_good: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, good: Column, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url", least_good: float | None = None) -> DataFrame:
     """Allow or block every page by rule, else by its host's reputation.
 
     ``good`` is a page's labelled outcome: 1, 0, or null if unknown.  Returns
     ``id``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict``,
     ``good_share`` and ``upper``.  A host is blocked if ``upper``, the upper bound
-    of its share of good pages, is under ``least_good``.
+    of its share of good pages, is under ``least_good``, by default the share of
+    good pages over all hosts.
 
     Null and malformed URLs share the empty host, which is judged like any other.
     Without any label, nothing is blocked but by rule.  Repeated rows count as
@@ -103,7 +112,7 @@ def judge_urls(pages: DataFrame, good: Column, rules: Sequence[Rule], id_col: st
     parts = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), good.cast("int").alias("good"))
     hosts = rate_hosts(parts)
     judged = parts.join(hosts, "host").withColumn("match", match_rule(F.col("host"), F.col("path"), rules))
-    verdict = F.when(F.col("upper") < least_good, "block").otherwise("allow")
+    verdict = F.when(F.col("upper") < (F.col("overall") if least_good is None else F.lit(least_good)), "block").otherwise("allow")
     return judged.select(
         "id", "host", "path", F.col("match.rule").alias("rule"), F.coalesce("match.verdict", verdict).alias("verdict"), "good_share", "upper"
     )

@@ -78,7 +78,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents; a third of the labels, by a hash of the id, is held out."""
-    held_out = F.crc32(F.col("id").cast("string")) % 3 == 1
+    held_out = F.crc32(F.coalesce(F.col("id").cast("string"), F.lit(""))) % 3 == 1
     scored = quality_classifier.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), train=~held_out)
     return scored.select(
         F.col("id").alias("doc_id"), held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")

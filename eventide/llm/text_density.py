@@ -5,7 +5,8 @@ adjusted for the share of text in links; menus score low, running text high.  An
 element's density sum adds up its children, so it peaks at the element that holds
 the article's paragraphs side by side.  The lowest density on the path from there
 to the body is the threshold that neighbouring parts must reach to belong to the
-article too.  Elements that name themselves as something else (navigation,
+article too.  Lists of links inside the article that are less dense than it are
+menus and go.  Elements that name themselves as something else (navigation,
 adverts, forms, reader comments) count for nothing.  A class or id may also name
 something that the element merely has beside the article ("has-sidebar"), so one
 that holds the article or most of the text stays, with a lower score.
@@ -14,6 +15,7 @@ that holds the article or most of the text stays, with a lower score.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from math import e, log
@@ -22,7 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A comment, declaration or tag.  A quote opens a value only after "="; a tag that never ends takes the rest of the page.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.S
+)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -42,6 +47,10 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "p": _BLOCK}
 #: Where the search for such an element ends.
 _SCOPE = frozenset("ul ol dl table div section article main body td th".split())
+#: Elements that are a menu if they hold little but links.
+_LISTS = frozenset("ul ol dl div section".split())
+#: Fewest links of a menu, and the least share of its text that they hold.
+_MENU_LINKS, _MENU_SHARE = 3, 0.9
 #: Words in a class, id or role that name something other than the article.
 _NAMED = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb"
@@ -76,6 +85,7 @@ class _Page:
         self._named: dict[int, set[str]] = {}
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self._stack, self._block = [0], 0
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)  # where in the stack each tag is open
         at, end = 0, len(html)
         while at < end:
             found = _TOKEN.search(html, at)
@@ -109,13 +119,9 @@ class _Page:
             self.texts.append((element, self._block, text))
 
     def _open(self, tag: str, attributes: str) -> None:
-        for depth in range(len(self._stack) - 1, 0, -1):
-            above = self.tag[self._stack[depth]]
-            if tag in _CLOSED_BY.get(above, ()):
-                del self._stack[depth:]
-                break
-            if above in _SCOPE:
-                break
+        ended = max((self._depth(above) for above, closers in _CLOSED_BY.items() if tag in closers), default=0)
+        if ended and ended >= max(map(self._depth, _SCOPE)):
+            self._cut(ended)
         if tag in _BLOCK:
             self._block += 1
         elif tag == "br":
@@ -128,6 +134,7 @@ class _Page:
             words = _name_words(tag, attributes, self._inside_article())
             if words & _NAMED:
                 self._named[len(self.tag)] = words
+        self._depths[tag].append(len(self._stack))
         self._stack.append(len(self.tag))
         self.tag.append(tag)
         self.parent.append(above)
@@ -163,25 +170,38 @@ class _Page:
                 self.noise[i] = not self.doubted[i]
         self.texts = [part for part in self.texts if not self.noise[part[0]]]
 
+    def _depth(self, tag: str) -> int:
+        """Where in the stack the innermost open element of a tag is, 0 if there is none."""
+        depths = self._depths.get(tag)
+        return depths[-1] if depths else 0
+
+    def _cut(self, depth: int) -> None:
+        """End all elements from ``depth`` on."""
+        while len(self._stack) > depth:
+            depths = self._depths[self.tag[self._stack.pop()]]
+            if depths and depths[-1] == len(self._stack):
+                depths.pop()
+
     def _inside_article(self) -> bool:
-        return any(self.tag[i] in ("article", "main") for i in self._stack)
+        return self._depth("article") > 0 or self._depth("main") > 0
 
     def _close(self, tag: str) -> None:
-        for depth in range(len(self._stack) - 1, 0, -1):
-            if self.tag[self._stack[depth]] == tag:
-                if tag in _BLOCK:
-                    self._block += 1
-                    del self._stack[depth:]
-                else:
-                    # Blocks opened inside an inline element outlive it.
-                    inner = self._stack[depth + 1 :]
-                    del self._stack[depth:]
-                    self._stack += [i for i in inner if self.tag[i] in _BLOCK]
-                return
-
-
-def _densities(page: _Page) -> tuple[list[float], list[float], list[int]]:
-    """Composite density, density sum and characters of every element."""
+        depth = self._depth(tag)
+        if not depth:
+            return
+        if tag in _BLOCK:
+            self._block += 1
+            self._cut(depth)
+            return
+        # Blocks opened inside an inline element outlive it.
+        while len(self._stack) > depth and self.tag[self._stack[-1]] not in _BLOCK:
+            self._cut(len(self._stack) - 1)
+        if len(self._stack) > depth:
+            self._depths[tag].pop()
+
+
+def _densities(page: _Page) -> tuple[list[float], list[float], list[int], list[bool]]:
+    """Composite density, density sum and characters of every element, and whether it looks like a menu."""
     size = len(page.tag)
     chars, tags, link_chars, link_tags = [0] * size, [0] * size, [0] * size, [0] * size
     links = [False] * size
@@ -208,12 +228,21 @@ def _densities(page: _Page) -> tuple[list[float], list[float], list[int]]:
             density[i] = chars[i] / max(tags[i], 1) * log(max(ratio, 1.0) + 1e-9) / max(log(base + 1.0), 1e-9)
         if i and not page.noise[i]:
             sums[page.parent[i]] += density[i]
-    return density, sums, chars
+    menus = [
+        page.tag[i] in _LISTS and link_tags[i] >= _MENU_LINKS and link_chars[i] >= _MENU_SHARE * chars[i] for i in range(size)
+    ]
+    return density, sums, chars, menus
+
 
+def _article(page: _Page) -> tuple[int, list[bool]]:
+    """The element that holds the main text, and which elements are menus, less dense than that."""
+    density, sums, chars, menus = _densities(page)
+    best = _densest(page, density, sums, chars)
+    return best, [menu and density[i] < density[best] for i, menu in enumerate(menus)]
 
-def _article(page: _Page) -> int:
-    """The element that holds the main text."""
-    density, sums, chars = _densities(page)
+
+def _densest(page: _Page, density: list[float], sums: list[float], chars: list[int]) -> int:
+    """The article or main element around the greatest density sum, else its element, widened to parts as dense."""
     scores = [s * _DOUBT if doubted else s for s, doubted in zip(sums, page.doubted, strict=True)]
     best = max(range(len(scores)), key=lambda i: (scores[i], -i)) if any(scores) else 0
     path = [best]
@@ -224,10 +253,12 @@ def _article(page: _Page) -> int:
         return marked[-1]
     threshold = min(density[i] for i in path if chars[i]) if chars[best] else 0.0
     # Widen to the parent while most of what that adds is as dense as the way to the body.
+    on_path, dense = set(path), [0] * len(page.tag)
+    for i in range(1, len(page.tag)):
+        if density[i] >= threshold and i not in on_path and not page.noise[i]:
+            dense[page.parent[i]] += chars[i]
     for above in path[1:]:
-        beside = [i for i in range(above + 1, len(page.tag)) if page.parent[i] == above and i not in path and not page.noise[i]]
-        added = chars[above] - chars[best]
-        if 2 * sum(chars[i] for i in beside if density[i] >= threshold) < added:
+        if 2 * dense[above] < chars[above] - chars[best]:
             break
         best = above
     return best
@@ -238,10 +269,16 @@ def main_text(html: str | None) -> str:
     page = _Page(html or "")
     if not page.texts:
         return ""
-    chosen = _article(page)
+    chosen, menus = _article(page)
+    # An article that consists of links keeps them.
+    return _lines(page, chosen, menus) or _lines(page, chosen, [False] * len(menus))
+
+
+def _lines(page: _Page, chosen: int, left_out: list[bool]) -> str:
+    """The text of an element without the parts left out, one block to a line."""
     inside = [False] * len(page.tag)
     for i in range(len(page.tag)):
-        inside[i] = i == chosen or (i > 0 and inside[page.parent[i]])
+        inside[i] = i == chosen or (i > 0 and inside[page.parent[i]] and not left_out[i])
     blocks: dict[int, list[str]] = {}
     for element, block, text in page.texts:
         if inside[element]:

@@ -1,5 +1,7 @@
 """Main text of invented pages."""
 
+import time
+
 import pytest
 
 from eventide.llm.text_density import extract_text, main_text
@@ -27,6 +29,11 @@ PAGES = {
         f"{PROSE}\nResults\n{PROSE}\nRelated work\nSome.",
     ),
     "empty drawings": ('<article><p>One <svg class="icon"/>two <math/>three</p><svg><text>no</text></svg><p>Four</p></article>', "One two three\nFour"),
+    "stray quotes": (f"<article><p don't>{PROSE}</p><p class=\"a\"\">It's</p><p title='x' \"y>here</p></article>", f"{PROSE}\nIt's\nhere"),
+    "a menu in the article": (f"<main>{MENU}<p>{PROSE}</p><p>{PROSE}</p><ul><li>{PROSE}</li><li><a href=x>One link</a></li></ul></main>", f"{PROSE}\n{PROSE}\n{PROSE}\nOne link"),
+    "nothing but links": (f"<article>{MENU}</article>", "\n".join(f"Entry {i}" for i in range(12))),
+    "a tag that never ends": ("<article><p>One</p><p>two <a href=x", "One\ntwo"),
+    "blocks in inline elements": ("<article><b>One<div>two<i>three</b> four</i></div>five</article>", "One\ntwothree four\nfive"),
     "no markup": ("just  text", "just text"),
     "empty": ("", ""),
     "nothing but a menu": (f"<nav>{MENU}</nav>", ""),
@@ -38,6 +45,16 @@ def test_main_text(name):
     assert main_text(PAGES[name][0]) == PAGES[name][1]
 
 
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<b>", "<pre>", "</i><div>", "<a b='", "<!", '<a ="><a =\''])
+def test_time_grows_with_the_page_only(part):
+    took = []
+    for count in (10_000, 80_000):
+        start = time.process_time()
+        main_text("<article><p>Text</p>" + part * count)
+        took.append(time.process_time() - start)
+    assert took[1] < 30 * took[0] + 0.5
+
+
 def test_pages_as_a_table(spark):
     rows = [(i, "u", html, "x") for i, (html, _) in enumerate(PAGES.values())] + [(50, None, None, None), (None, "u", "<p>a", "x")]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string").repartition(2)).collect()
