@@ -60,20 +60,22 @@ def lateness_audit(df: DataFrame, ts: str, seq: str, delay_ms: int, floor: Colum
     )
 
 
+def lateness_class(before: Column, end: Column, delay_ms: int, allowed_ms: int) -> Column:
+    """Class of a row in a window that ends at ``end``, given the largest time ``before`` the row."""
+    return (
+        F.when(before.isNull() | (before < end + F.lit(delay_ms)), F.lit(ON_TIME))
+        .when(before < end + F.lit(delay_ms + allowed_ms), F.lit(ALLOWED))
+        .otherwise(F.lit(DROPPED))
+    )
+
+
 def classify_lateness(
     df: DataFrame, ts: str, seq: str, size_ms: int, delay_ms: int, allowed_ms: int
 ) -> DataFrame:
     """Add the tumbling window and the lateness class of every row."""
     w = assign_tumbling(df, ts, size_ms)
     m = max_seen_before(w, ts, [seq])
-    e = F.col("window_end")
-    before = F.col("max_before")
-    cls = (
-        F.when(before.isNull() | (before < e + F.lit(delay_ms)), F.lit(ON_TIME))
-        .when(before < e + F.lit(delay_ms + allowed_ms), F.lit(ALLOWED))
-        .otherwise(F.lit(DROPPED))
-    )
-    return m.withColumn("lateness", cls)
+    return m.withColumn("lateness", lateness_class(F.col("max_before"), F.col("window_end"), delay_ms, allowed_ms))
 
 
 def windows_with_lateness(classified: DataFrame, keys: list[str]) -> DataFrame:

@@ -77,10 +77,11 @@ def _regex_literal(s: str) -> str:
 def _json_object(df: DataFrame, value: str) -> DataFrame:
     """Add ``_text`` (valid UTF-8 or null), ``_doc`` (parsed VARIANT or null) and ``_is_object``."""
     staged = df.withColumn("_text", utf8_text(value))
-    # The parser stops after the first value.  Text that is a whole value both as a list item and as a field has nothing after it.
-    item = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "_text", F.lit("]"))), "$[0]", "variant")
-    field = F.try_parse_json(F.concat(F.lit('{"value":'), "_text", F.lit("}")))
-    staged = staged.withColumn("_doc", F.when(field.isNotNull(), item))
+    # The parser stops after the first value.  Only text that is one whole value leaves the mark behind it in second place.
+    mark = F.xxhash64("_text").cast("string")
+    staged = staged.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(',"'), mark, F.lit('"]'))))
+    item = F.try_variant_get("_pair", "$[0]", "variant")
+    staged = staged.withColumn("_doc", F.when(F.try_variant_get("_pair", "$[1]", "string") == mark, item)).drop("_pair")
     return staged.withColumn(
         "_is_object", F.col("_doc").isNotNull() & F.col("_text").rlike(r"^[ \t\n\r]*\{")
     )

@@ -119,6 +119,48 @@ SELECT seq, "user", url, ts, window_start FROM k WHERE cls = 'dropped'
 """
 
 
+def url_views_late_aware(spark: SparkSession, data_dir: str, size_ms: int = 10000, slide_ms: int = 5000,
+                         delay_ms: int = 2000, allowed_ms: int = 5000) -> DataFrame:
+    """Views per URL and sliding window: a first total, then a revised one for each late click still allowed.
+
+    ``revision`` 0 counts the clicks in time; revision k adds the k-th late click,
+    whose ``seq`` it has.  Only late clicks are numbered, which are few.  The stream
+    form is ``streaming.jobs.classify_late`` by URL.
+    """
+    clicks = _clicks(spark, data_dir).where(F.col("url").isNotNull()).select("seq", "url", "ts")
+    seen = W.assign_sliding(L.max_seen_before(clicks, "ts", ["seq"]), "ts", size_ms, slide_ms)
+    kind = L.lateness_class(F.col("max_before"), F.col("window_end"), delay_ms, allowed_ms)
+    classified = seen.withColumn("lateness", kind)
+    window = ["url", "window_start", "window_end"]
+    first = classified.where(F.col("lateness") == L.ON_TIME).groupBy(*window).agg(F.count(F.lit(1)).alias("on_time"))
+    late = classified.where(F.col("lateness") == L.ALLOWED).select(*window, "seq")
+    revised = running(late, ["url", "window_start"], ["seq"], [Measure("revision", "count")]).join(first, window, "left")
+    total = F.coalesce("on_time", F.lit(0)) + F.col("revision")
+    return first.select(
+        *window, F.lit(0).cast("bigint").alias("revision"), F.col("on_time").alias("count"), F.lit(None).cast("bigint").alias("seq")
+    ).unionByName(revised.select(*window, "revision", total.alias("count"), "seq"))
+
+
+URL_VIEWS_LATE_AWARE_SQL = """
+WITH c AS (
+  SELECT seq, url, ts - ((ts % 5000) + 5000) % 5000 AS s,
+         max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM click_log WHERE url IS NOT NULL
+), w AS (
+  SELECT seq, url, m, s AS window_start FROM c UNION ALL SELECT seq, url, m, s - 5000 FROM c
+), k AS (
+  SELECT *, m >= window_start + 12000 AS late, window_start + 10000 AS window_end FROM w WHERE m IS NULL OR m < window_start + 17000
+), n AS (
+  SELECT *, count(*) FILTER (WHERE late) OVER (PARTITION BY url, window_start ORDER BY seq) AS revision,
+         count(*) FILTER (WHERE late IS NOT TRUE) OVER (PARTITION BY url, window_start) AS on_time
+  FROM k
+)
+SELECT url, window_start, window_end, revision, on_time + revision AS count, seq FROM n WHERE late
+UNION ALL
+SELECT DISTINCT url, window_start, window_end, 0, on_time, NULL::BIGINT FROM n WHERE on_time > 0
+"""
+
+
 def click_followup_timers(spark: SparkSession, data_dir: str, delay_ms: int = 5000) -> DataFrame:
     """When each per-user follow-up, due ``delay_ms`` after a click, fires."""
     clicks = _user_clicks(spark, data_dir).select("user", "ts", "seq")

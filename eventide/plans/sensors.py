@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import stateful as S
 from eventide.operators import windows as W
+from eventide.operators.scan import Measure, running
 from eventide.sources.tables import read_table
 
 
@@ -155,3 +156,27 @@ SELECT id, ts - ((ts % 3600000) + 3600000) % 3600000 AS window_start,
        avg(vc) FILTER (WHERE vc <> -1) AS avg_vc
 FROM sensor_readings GROUP BY 1, 2, 3
 """
+
+
+def sensor_silences(spark: SparkSession, data_dir: str, limit_ms: int = 300_000) -> DataFrame:
+    """Times when a sensor sent nothing for more than ``limit_ms``, and when it came back (null if it has not).
+
+    Any reading is a sign of life, faulty ones too.  The end of the data is the latest
+    reading of any sensor.
+    """
+    readings = read_table(spark, data_dir, "sensor_readings").select("id", "ts")
+    # In falling order of time, the previous reading is the next one.
+    times = readings.distinct().withColumn("_back", -F.col("ts"))
+    following = running(times, ["id"], ["_back"], [Measure("back_ts", "prev", "ts")])
+    now = readings.agg(F.max("ts")).scalar()
+    return following.where(F.coalesce("back_ts", now) - F.col("ts") > limit_ms).select(
+        "id", F.col("ts").alias("last_ts"), (F.col("ts") + limit_ms).alias("alert_ts"), "back_ts"
+    )
+
+
+SENSOR_SILENCES_SQL = """
+WITH t AS (SELECT DISTINCT id, ts FROM sensor_readings),
+n AS (SELECT id, ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS back_ts FROM t)
+SELECT id, ts AS last_ts, ts + 300000 AS alert_ts, back_ts
+FROM n WHERE coalesce(back_ts, (SELECT max(ts) FROM t)) - ts > 300000
+"""

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import broker, click_windows, orders, store
+from eventide.plans import broker, click_order, click_windows, orders, sensors, store, visits
 from eventide.sources.tables import read_table
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -15,6 +15,11 @@ CASES = [
     (orders.order_match_exceptions, orders.ORDER_MATCH_EXCEPTIONS_SQL),
     (click_windows.new_visitor_counts, click_windows.NEW_VISITOR_COUNTS_SQL),
     (store.city_traffic, store.CITY_TRAFFIC_SQL),
+    (visits.page_flow, visits.PAGE_FLOW_SQL),
+    (visits.visitor_retention, visits.VISITOR_RETENTION_SQL),
+    (visits.peak_sessions, visits.PEAK_SESSIONS_SQL),
+    (click_order.url_views_late_aware, click_order.URL_VIEWS_LATE_AWARE_SQL),
+    (sensors.sensor_silences, sensors.SENSOR_SILENCES_SQL),
 ]
 
 

@@ -9,10 +9,10 @@ import re
 import pytest
 
 from eventide.operators.windows import sessionize
-from eventide.plans import broker, click_order, click_windows, custom, exports, orders, routing, sensors, store, text
+from eventide.plans import broker, click_order, click_windows, custom, exports, orders, routing, sensors, store, text, visits
 from tests.conftest import data_root
 
-MODULES = [broker, click_order, click_windows, custom, exports, orders, routing, sensors, store, text]
+MODULES = [broker, click_order, click_windows, custom, exports, orders, routing, sensors, store, text, visits]
 
 
 def _queries():
