@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: stages from raw documents to a weighted mix.
 
 Each stage takes the documents that its predecessor kept and all but the last
-return the columns of ``documents``.
+return the columns of ``documents``, whatever their names.  Ids may be null or
+repeat: documents are told apart by all their columns.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -24,14 +25,20 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose statistics are not those of ordinary text."""
+    """Drop documents whose statistics are not those of ordinary text.
+
+    Null, empty and very short texts go.  Equal rows go or stay together.
+    """
     keyed = _keyed(docs)
     judged = flag_outliers(keyed.select("key", "row.text", "row.lang", "row.source"), id_col="key")
     return keyed.join(judged.where("kept").select(F.col("id").alias("key")), "key", "left_semi").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
+    """Keep one document of every group of near copies.
+
+    Null and empty texts are near copies of nothing, but of equal rows only one stays.
+    """
     keyed = _keyed(docs)
     groups = group_similar(keyed.select("key", "row.text"), id_col="key", shingle=5, percent=80)
     first = keyed.join(groups.where("id = component").select(F.col("id").alias("key")), "key", "left_semi")
@@ -41,22 +48,33 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that an earlier document has."""
+    """Cut passages of 50 words or more that an earlier document has.
+
+    Every document stays, if need be with an empty text.  Documents without an id
+    count as the last.
+    """
     found = drop_copied_passages(docs, min_words=50, carry=True)
     changed = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
     return found.select(*(changed.get(c, F.col("row")[c] if c != "text" else None).alias(c) for c in docs.columns))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a test item."""
+    """Drop documents that contain a test item.  Null and empty texts contain none."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
     return match_items(docs, items).where(F.size("matches") == 0).select("row.*")
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How often each document enters the training mix; those that never do are left out."""
-    mixed = mix_sources(docs, cycle_weights, max_epochs=3)
-    return mixed.where("copies > 0").select("row.*", "copies", F.col("size").alias("n_words"), "taken")
+    """How often each document enters the training mix; those that never do are left out.
+
+    Adds ``copies``, ``n_words`` and ``taken``, in place of columns of the documents
+    with these names.  Null and empty texts have no words and come in only with a
+    source that is taken whole.  Equal rows are drawn together.
+    """
+    mixed = mix_sources(docs, cycle_weights, max_epochs=3).where("copies > 0")
+    added = {"copies": F.col("copies"), "n_words": F.col("size"), "taken": F.col("taken")}
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in added]
+    return mixed.select(*kept, *(value.alias(name) for name, value in added.items()))
 
 
 STAGES = [
