@@ -43,15 +43,18 @@ def _shingles(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray
 
 
 class _Items:
-    """A block of test items: their shingle sets and sketches."""
+    """A block of test items: their shingle sets and sketches.
 
-    def __init__(self, ids: list, texts: list, size: int, threshold: float):
-        self.ids, self.sets = [], []
+    With ``whole``, only those that are one shingle long.
+    """
+
+    def __init__(self, ids: list, texts: list, size: int, threshold: float, whole: bool = False):
+        self.ids, self.sets, self.size = [], [], size
         for first, rows, row, runs in _shingles(pa.array(texts, pa.string()), size):
             bounds = np.searchsorted(row, np.arange(rows + 1))
             for i in range(rows):
                 found = np.unique(runs[bounds[i] : bounds[i + 1]])
-                if found.size:
+                if found.size and not (whole and bounds[i + 1] - bounds[i] > 1):
                     self.ids.append(ids[first + i])
                     self.sets.append(found)
         # Items of up to 2^c shingles lack at most (1 - threshold) 2^c of them in a document that counts.
@@ -74,16 +77,19 @@ class _Items:
 
 def _match(shared, size: int, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = _Items(*shared.value, size, threshold)
+        # An item with fewer words than a shingle is one shingle of its own length.
+        sets = [_Items(*shared.value, n, threshold, whole=n < size) for n in range(1, size + 1)]
+        sets = [items for items in sets if items.ids]
         for batch in batches:
             matches: list[list] = batch["matches"].to_pylist()
-            for first, rows, row, runs in _shingles(batch["text"], size) if items.ids else ():
-                bounds = np.searchsorted(row, np.arange(rows + 1))
-                for r, i in items.candidates(row, runs):
-                    wanted = items.sets[i]
-                    share = float(np.isin(wanted, runs[bounds[r] : bounds[r + 1]]).mean())
-                    if share >= threshold:
-                        matches[first + r].append({"item": items.ids[i], "containment": share})
+            for items in sets:
+                for first, rows, row, runs in _shingles(batch["text"], items.size):
+                    bounds = np.searchsorted(row, np.arange(rows + 1))
+                    for r, i in items.candidates(row, runs):
+                        wanted = items.sets[i]
+                        share = float(np.isin(wanted, runs[bounds[r] : bounds[r + 1]]).mean())
+                        if share >= threshold:
+                            matches[first + r].append({"item": items.ids[i], "containment": share})
             kind = pa.list_(pa.struct({"item": pa.int64(), "containment": pa.float64()}))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(matches, kind)], names=batch.schema.names)
 
@@ -108,8 +114,8 @@ def match_items(
     its distinct runs of ``shingle`` words; case and ASCII punctuation don't
     count.  Every text is searched whole, and no match is lost to the sketches.
 
-    Null and empty texts match nothing, as do items with fewer than ``shingle``
-    words.  Repeated items are all reported.  Items go to the tasks in blocks of
+    Null and empty texts match nothing.  An item with fewer than ``shingle`` words is
+    contained if the document has all of them in a row.  Repeated items are all reported.  Items go to the tasks in blocks of
     about ``block_bytes`` of text.
     """
     spark = docs.sparkSession

@@ -12,15 +12,15 @@ def words(text):
     return re.findall(r"[a-z0-9\u0080-￿]+", (text or "").lower())
 
 
-def shingles(text):
+def shingles(text, size=5):
     w = words(text)
-    return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    return {tuple(w[i : i + size]) for i in range(len(w) - size + 1)}
 
 
 def test_matches_equal_exact_containment(spark):
     rng = random.Random(3)
     text = lambda n: " ".join(f"w{rng.randrange(300)}" for _ in range(n))
-    items = [(i, text(rng.randint(3, 70)).capitalize() + ".") for i in range(40)]
+    items = [(i, text(i % 6 + 1 if i < 12 else rng.randint(3, 70)).capitalize() + ".") for i in range(40)]
     docs = []
     for d in range(80):
         parts = [text(rng.randint(0, 900))]
@@ -34,8 +34,12 @@ def test_matches_equal_exact_containment(spark):
     items += [(50, None), (51, ""), (52, items[9][1]), (None, items[9][1])]
     expected = []
     for d in docs:
-        have = shingles(d[1])
-        found = [(i, len(s & have) / len(s)) for i, t in items if (s := shingles(t))]
+        found = []
+        for i, t in items:
+            size = min(5, len(words(t)))
+            if size and d[1]:
+                wanted = shingles(t, size)
+                found.append((i, len(wanted & shingles(d[1], size)) / len(wanted)))
         expected.append((d[0], sorted((repr(x) for x in found if x[1] >= 0.8))))
     frames = spark.createDataFrame(docs, DOCS).repartition(3), spark.createDataFrame(items, ITEMS)
     for block_bytes in (1 << 20, 2000):
