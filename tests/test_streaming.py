@@ -131,6 +131,22 @@ def test_late_windows_match_batch_after_restart(spark):
     assert sorted(tuple(r) for r in held) == [("a", 40000), ("b", 30000), ("b", 40000)]
 
 
+def test_late_url_views_stream_matches_batch(spark):
+    # Made-up clicks, one in each micro-batch; the last one closes all windows before it.
+    times = [("/a", 1000), ("/b", 12000), ("/a", 3000), ("/a", 16999), ("/b", 8000), ("/a", 9000), ("/b", 2000), ("/a", 90000), ("/b", 90001)]
+    rows = [(i, None, url, t) for i, (url, t) in enumerate(times)]
+    root = scratch()
+    drop_files(f"{root}/in", [_clicks_table([r]) for r in rows])
+    views = jobs.classify_late(_stream(spark, f"{root}/in", "click_log"), by="url", slide_ms=5000)
+    run_available_now(views, f"{root}/out", f"{root}/ck")
+    out = spark.read.parquet(f"{root}/out").where("total > 0")
+    got = {(r.url, r.window_start, r.total, r.seq) for r in out.collect()}
+    spark.createDataFrame(rows, "seq long, user string, url string, ts long").write.parquet(f"{root}/tables/click_log.parquet")
+    totals = click_order.url_views_late_aware(spark, f"{root}/tables").where("window_end <= 80000")
+    assert got == {(r.url, r.window_start, r["count"], r.seq) for r in totals.collect()}
+    assert any(seq is not None for *_, seq in got)
+
+
 def test_dedupe_stream_keeps_each_record_once(spark):
     d = os.path.join(data_root(), "odd")
     feed = pq.read_table(os.path.join(d, "feed_messages.parquet"))
