@@ -105,16 +105,18 @@ def with_range(df: DataFrame, order_col: str, splits: list[float], name: str = B
     )
 
 
-def with_key_range(df: DataFrame, keys: list[str], order_col: str, n_buckets: int | None = None) -> DataFrame:
+def with_key_range(df: DataFrame, keys: list[str], order_col: str, n_buckets: int | None = None,
+                   rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add the order range of every row within its key, and whether the key is cut into ranges at all.
 
     A key is cut if it has more rows than the average range, so fewer keys than
     ranges are, and their list is small enough to broadcast.  All rows of another
     key are in range 0.  ``keys`` must not be null; without any, the whole table
-    is one key.
+    is one key.  Unless ``n_buckets`` is given, there are enough ranges for about
+    ``rows_per_range`` rows each at most.
     """
     rows = df.count()
-    splits = order_splits(df, order_col, n_buckets or max(default_buckets(df), -(-rows // ROWS_PER_RANGE)), rows)
+    splits = order_splits(df, order_col, n_buckets or max(default_buckets(df), -(-rows // rows_per_range)), rows)
     ranged = with_range(df, order_col, splits)
     if not keys or not splits:
         return ranged.withColumn(CUT, F.lit(bool(splits)))

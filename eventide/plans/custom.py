@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import udfs as U
-from eventide.operators.scan import BUCKET, auto_splits, with_range
+from eventide.operators.scan import BUCKET, CUT, never_null, with_key_range
+from eventide.operators.stateful import KEY
 from eventide.operators.windows import assign_tumbling
 from eventide.sources.tables import read_table
 from eventide.streaming.processors import JUMP_ALERT_SCHEMA, JumpAlerts
@@ -80,21 +81,23 @@ def keyed_custom_state(spark: SparkSession, data_dir: str, threshold: int = 10,
                        rows_per_range: int = 1_000_000) -> DataFrame:
     """The jump-alert state processor run over all readings (the same code serves streams).
 
-    Each sensor is cut into arrival-order ranges of bounded size; each
-    (sensor, range) group starts from the level its sensor had at the end of
-    the previous range, handed to the processor as initial state.  No group
-    ever holds more than one range of a sensor.
+    A sensor with more rows than a range holds is cut into arrival-order ranges
+    of bounded size; each of its (sensor, range) groups starts from the level
+    the sensor had at the end of the previous range, handed to the processor as
+    initial state.  Every other sensor is one group, since each group costs
+    several calls to the state store, however few rows it has.
     """
     readings = read_table(spark, data_dir, "sensor_readings").where(F.col("vc").isNotNull()).select("seq", "id", "vc")
-    ranged = with_range(readings, "seq", auto_splits(readings, "seq", rows_per_range))
-    last = ranged.groupBy("id", BUCKET).agg(F.max_by("vc", "seq").alias("_last"))
+    ranged = with_key_range(readings.withColumn(KEY, never_null(readings, "id")), [KEY], "seq", rows_per_range=rows_per_range)
+    last = ranged.where(CUT).groupBy("id", BUCKET).agg(F.max_by("vc", "seq").alias("_last"))
     carried = last.select(
         "id", BUCKET, F.lag("_last", 1).over(Window.partitionBy("id").orderBy(BUCKET)).alias("vc")
     ).where(F.col("vc").isNotNull())
     # State stores register with a coordinator that the session's streaming
     # query manager starts; a batch-only session has not created it yet.
     spark.streams.active
-    return ranged.groupBy("id", BUCKET).transformWithStateInPandas(
+    rows = ranged.select("seq", "id", "vc", BUCKET)
+    return rows.groupBy("id", BUCKET).transformWithStateInPandas(
         JumpAlerts(threshold), JUMP_ALERT_SCHEMA, "Append", "None", initialState=carried.groupBy("id", BUCKET)
     )
 
